@@ -90,6 +90,10 @@ def filter_by(lines: DataFrame, predicate: Callable, line_col: str = "line") ->
 
 
 def _python_predicate(fn: Callable[[str], bool]):
+    from eventide.functions.udf import ship_by_value
+
+    ship_by_value()
+
     @F.pandas_udf(BooleanType())
     def run(texts: pd.Series) -> pd.Series:
         return texts.map(lambda s: None if s is None else fn(s)).astype("boolean")

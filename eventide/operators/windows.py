@@ -85,14 +85,17 @@ def _running_panes(panes: DataFrame, keys: Sequence[str], size: int, slide: int,
         ),
         lambda x: x["e"] < hi,
     )
-    deltas = (per_block.select(*keys, "b", F.inline(changes))
-              .groupBy(*keys, "b", "e").agg(F.sum("d").alias("d")))
+    deltas = per_block.select(*keys, "b", F.inline(changes))
+    # A range frame sums all changes up to and including an end; of the rows
+    # sharing an end only the last (whose successor has a later end) is kept,
+    # so no separate aggregation (and shuffle) of the changes is needed.
     w = Window.partitionBy(*keys, "b").orderBy("e")
-    runs = deltas.select(
-        *keys, "b", "e",
-        F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("c"),
-        F.coalesce(F.lead("e").over(w), (F.col("b") + 1) * F.lit(B)).alias("next_e"),
-    ).where(F.col("c") > 0)
+    upto = w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    runs = (deltas.select(*keys, "b", "e", F.sum("d").over(upto).alias("c"),
+                          F.lead("e").over(w).alias("nxt"))
+            .where(F.col("nxt").isNull() | (F.col("nxt") > F.col("e")))
+            .where(F.col("c") > 0)
+            .withColumn("next_e", F.coalesce(F.col("nxt"), (F.col("b") + 1) * F.lit(B))))
     ends = F.sequence(F.col("e"), F.col("next_e") - F.lit(slide), F.lit(slide))
     return runs.select(*keys, F.explode(ends).alias("window_end"), "c")
 

@@ -265,3 +265,13 @@ SELECT make_timestamp((ts_s - ts_s % 3600) * 1000000) AS window_start, count(*)
        count(DISTINCT user_id) AS visitors, count(DISTINCT {BLOOM_POSITION_SQL}) AS visitors_bloom
 FROM user_behavior WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY ALL
 """
+
+
+def hourly_traffic_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The hourly summary written as a table partitioned by UTC day, read back."""
+    from eventide.session import run_dir
+    from eventide.sources import sinks
+    summary = traffic_summary(spark, folder).withColumn("day", F.to_date("window_start"))
+    target = target or run_dir(spark, "hourly_traffic_summary")
+    sinks.write_partitioned(summary, target, "day")
+    return spark.read.parquet(target).select("window_start", "views", "visitors", "visitors_bloom")

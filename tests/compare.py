@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import pandas as pd
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist"):
+    if hasattr(v, "tolist") and not isinstance(v, (pd.Timestamp, datetime.datetime)):
         return _norm(v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        if v.is_integer() and abs(v) < 2 ** 53:
+            return int(v)
+        return float(f"{v:.12g}")
+    if isinstance(v, datetime.datetime):
+        ts = pd.Timestamp(v)
+        return ts.tz_convert("UTC").tz_localize(None) if ts.tzinfo else ts
+    if isinstance(v, datetime.date):
+        return pd.Timestamp(v)
     return v
 
 
