@@ -109,3 +109,9 @@ SELECT key, make_timestamp((ts_ms - ts_ms % 2000) * 1000) AS window_start,
        list_sort(list_distinct(list(ts_ms))) AS ts_list
 FROM ticks WHERE ts_ms IS NOT NULL GROUP BY ALL
 """
+
+# Ticks per key and two-second window when the whole table arrives at once.
+LATE_ROW_WINDOW_COUNT_SQL = """
+SELECT key, make_timestamp((ts_ms - ts_ms % 2000) * 1000) AS window_start, count(*) AS cnt
+FROM ticks WHERE ts_ms IS NOT NULL GROUP BY ALL
+"""

@@ -1,0 +1,194 @@
+"""Event-time state for streaming jobs, on ``applyInPandasWithState``.
+
+Spark hands a key its new rows unsorted, in chunks, once per micro-batch,
+with one event-time timeout per key.  ``ordered_process`` turns that into
+ordered processing: rows are buffered per key until the watermark passes
+them (rows older than the watermark can no longer arrive), then released
+to a handler in a total order.  The timeout is re-armed for the earliest
+buffered row or handler deadline, never behind the watermark, so state
+for quiet keys is released and then dropped as event time moves on.
+
+``sliding_process`` keeps per-key counts per pane (a ``slide``-long
+bucket) instead of copies of rows per window, and emits each window's
+count once the watermark passes the window's end.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Iterator, Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from eventide.functions.udf import ship_by_value
+
+BUFFER_STATE = StructType([StructField("buf", StringType()), StructField("carry", StringType()),
+                           StructField("done", LongType())])
+
+
+class OrderedHandler:
+    """Processes a key's rows in event-time order.
+
+    ``columns`` are kept per buffered row (including ``time_col``, whole
+    seconds); ``order`` sorts released rows (nulls first).  ``release``
+    receives the rows whose time is before ``until`` (the watermark in
+    seconds) and a JSON-able ``carry`` dict, and returns output rows and the
+    new carry.  ``wake`` gives the ``until`` at which the carry needs a call
+    even without new rows (or None); ``idle`` says when the carry can go.
+    """
+
+    columns: list[str]
+    order: list[str]
+    time_col: str = "ts_s"
+    output: StructType
+
+    def release(self, key: tuple, rows: pd.DataFrame, carry: dict, until: int
+                ) -> tuple[pd.DataFrame | None, dict]:
+        raise NotImplementedError
+
+    def wake(self, carry: dict) -> int | None:
+        return None
+
+    def idle(self, carry: dict, until: int) -> bool:
+        return True
+
+
+def _rows_to_json(df: pd.DataFrame) -> str:
+    return df.to_json(orient="split", index=False)
+
+
+def _rows_from_json(text: str | None, columns: list[str]) -> pd.DataFrame:
+    if not text:
+        return pd.DataFrame(columns=columns)
+    data = json.loads(text)
+    return pd.DataFrame(data["data"], columns=data["columns"])
+
+
+def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler) -> DataFrame:
+    """Apply ``handler`` per key in event-time order; the input must carry a watermark."""
+    ship_by_value()
+    cols = list(handler.columns)
+    t = handler.time_col
+    out_cols = handler.output.fieldNames()
+
+    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        until = state.getCurrentWatermarkMs() // 1000
+        if state.exists:
+            buf_text, carry_text, done = state.get
+            buf = _rows_from_json(buf_text, cols)
+            carry = json.loads(carry_text) if carry_text else {}
+        else:
+            buf, carry, done = pd.DataFrame(columns=cols), {}, None
+        parts = [c[cols] for c in chunks if len(c)]
+        if parts:
+            new = pd.concat(parts, ignore_index=True)
+            if done is not None:
+                new = new[new[t] >= done]
+            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
+        ready = buf[buf[t] < until]
+        rest = buf[buf[t] >= until]
+        if len(ready):
+            ready = ready.sort_values(handler.order, na_position="first", kind="stable")
+        out, carry = handler.release(key, ready.reset_index(drop=True), carry, until)
+        done = until if done is None else max(done, until)
+        needs = [int(rest[t].min()) + 1] if len(rest) else []
+        w = handler.wake(carry)
+        if w is not None:
+            needs.append(int(w))
+        if not needs and handler.idle(carry, until):
+            if state.exists:
+                state.remove()
+        else:
+            state.update((_rows_to_json(rest) if len(rest) else None, json.dumps(carry), int(done)))
+            wake_ms = min(needs) * 1000 - 1 if needs else until * 1000 + 86_400_000
+            state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
+        if out is not None and len(out):
+            yield out[out_cols]
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        run, handler.output, BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+SLIDING_STATE = StructType([StructField("panes", StringType()), StructField("done", LongType())])
+
+
+def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide: int,
+                    per_ms: int, count_col: str = "cnt") -> DataFrame:
+    """Hopping-window counts per key on a stream, each window emitted once it closes.
+
+    ``t`` is an integer time with ``per_ms`` units per millisecond of the
+    watermark (1 for milliseconds, 0.001 for seconds given as 1/1000).
+    Output: keys, window_start, window_end (in the unit of ``t``), count.
+    """
+    ship_by_value()
+    keys = list(keys)
+    key_fields = [df.schema[k] for k in keys]
+    out_schema = StructType(key_fields + [StructField("window_start", LongType()),
+                                          StructField("window_end", LongType()),
+                                          StructField(count_col, LongType())])
+
+    def to_unit(ms: int) -> int:
+        return int(ms * per_ms) if per_ms >= 1 else int(ms // int(round(1 / per_ms)))
+
+    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        until = to_unit(state.getCurrentWatermarkMs())
+        if state.exists:
+            panes_text, done = state.get
+            panes: dict[int, int] = {int(k): int(v) for k, v in json.loads(panes_text).items()}
+        else:
+            panes, done = {}, None
+        for c in chunks:
+            if not len(c):
+                continue
+            times = c[t].dropna().astype("int64")
+            if done is not None:
+                times = times[times >= done - size]
+            p = (times - times % slide).value_counts()
+            for pane, n in p.items():
+                panes[int(pane)] = panes.get(int(pane), 0) + int(n)
+        out = None
+        if panes:
+            lo = min(panes)
+            hi = max(panes)
+            first_end = lo + slide if done is None else max(done + slide, lo + slide)
+            last_end = min(until - until % slide, hi + size)
+            if last_end >= first_end:
+                grid = np.arange(lo, hi + slide, slide, dtype=np.int64)
+                dense = np.zeros(len(grid), dtype=np.int64)
+                for pane, n in panes.items():
+                    dense[(pane - lo) // slide] += n
+                csum = np.concatenate([[0], np.cumsum(dense)])
+                ends = np.arange(first_end, last_end + slide, slide, dtype=np.int64)
+                # Panes p with end - size <= p < end, as indexes into grid.
+                upper = np.clip((ends - lo) // slide, 0, len(grid))
+                lower = np.clip((ends - size - lo) // slide, 0, len(grid))
+                counts = csum[upper] - csum[lower]
+                keep = counts > 0
+                if keep.any():
+                    out = pd.DataFrame({"window_start": ends[keep] - size, "window_end": ends[keep],
+                                        count_col: counts[keep]})
+                    for i, k in enumerate(keys):
+                        out.insert(i, k, key[i])
+                done = last_end
+            panes = {p: n for p, n in panes.items() if p >= (done if done is not None else lo) - size + slide}
+        if panes:
+            state.update((json.dumps(panes), done))
+            next_end = max((done if done is not None else min(panes)) + slide, min(panes) + slide)
+            wake_ms = int(next_end / per_ms) if per_ms >= 1 else next_end * int(round(1 / per_ms))
+            state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if out is not None:
+            yield out
+
+    return df.groupBy(*keys).applyInPandasWithState(
+        run, out_schema, SLIDING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def _frame(rows: list[dict[str, Any]], schema: StructType) -> pd.DataFrame | None:
+    return pd.DataFrame(rows, columns=schema.fieldNames()) if rows else None
