@@ -64,13 +64,13 @@ def _watermarked(job: Job, stream: DataFrame, time_col: str, per_second: int, de
 
 # ---------------------------------------------------------------- traffic
 
-def page_views_job(job: Job, behavior: DataFrame, delay_s: int = 0) -> DataFrame:
+def page_views_job(job: Job, behavior: DataFrame, delay_s: int = 0, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     views = data_rows(src, ET, F.col("behavior") == "pv")
     counts = (views.groupBy(F.window(ET, "1 hour")).agg(F.count(F.lit(1)).alias("views"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "views"))
-    drain(job.spark, [job.file_sink(counts, "out")], [ctl])
+    drain(job.spark, [job.file_sink(counts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
@@ -80,7 +80,7 @@ def page_views_stream(spark: SparkSession, folder: str, work: str | None = None)
     return page_views_job(job, stream_table(spark, folder, "user_behavior"))
 
 
-def unique_visitors_job(job: Job, behavior: DataFrame, delay_s: int = 0) -> DataFrame:
+def unique_visitors_job(job: Job, behavior: DataFrame, delay_s: int = 0, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     views = data_rows(src, ET, F.col("behavior") == "pv")
     # Distinct (window, user) pairs leave the state store once their hour
@@ -93,7 +93,7 @@ def unique_visitors_job(job: Job, behavior: DataFrame, delay_s: int = 0) -> Data
             "visitors")
         out.write.mode("overwrite").parquet(f"{job.path('out')}/batch_id={batch_id}")
 
-    drain(job.spark, [job.batch_sink(users, "out", count_users)], [ctl])
+    drain(job.spark, [job.batch_sink(users, "out", count_users)], [ctl], finish)
     return _read_out(job, ["window_start", "window_end", "visitors"],
                      "window_start timestamp, window_end timestamp, visitors bigint")
 
@@ -121,12 +121,14 @@ def _rank_batches(job: Job, key: str, count_col: str, n: int):
     return rank
 
 
-def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0, n: int = 3) -> DataFrame:
+def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0,
+                  n: int = 3, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     views = data_rows(src, ET, F.col("behavior") == "pv")
     counts = views.groupBy(F.window(ET, "1 hour", "5 minutes"), "item_id").agg(
         F.count(F.lit(1)).alias("views"))
-    drain(job.spark, [job.batch_sink(counts, "out", _rank_batches(job, "item_id", "views", n))], [ctl])
+    ranked = _rank_batches(job, "item_id", "views", n)
+    drain(job.spark, [job.batch_sink(counts, "out", ranked)], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "item_id", "views"],
                      "window_end timestamp, rank int, item_id bigint, views bigint")
 
@@ -137,14 +139,14 @@ def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None)
     return hot_items_job(job, stream_table(spark, folder, "user_behavior"))
 
 
-def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5) -> DataFrame:
+def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5, finish: bool = True) -> DataFrame:
     parsed, bad = parse_access_log(lines)
     hits = drop_static_assets(parsed).select("url", F.unix_seconds("ts").alias("t"))
     src, ctl = _watermarked(job, hits, "t", 1, f"{delay_s} seconds")
     counts = data_rows(src, ET).groupBy(F.window(ET, "10 minutes", "5 seconds"), "url").agg(
         F.count(F.lit(1)).alias("hits"))
     drain(job.spark, [job.batch_sink(counts, "out", _rank_batches(job, "url", "hits", n)),
-                      job.file_sink(bad, "quarantine")], [ctl])
+                      job.file_sink(bad, "quarantine")], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "url", "hits"],
                      "window_end timestamp, rank int, url string, hits bigint")
 
@@ -157,12 +159,12 @@ def hot_urls_stream(spark: SparkSession, folder: str, work: str | None = None) -
 
 # -------------------------------------------------------------- marketing
 
-def marketing_job(job: Job, events: DataFrame, delay_ms: int = 0) -> DataFrame:
+def marketing_job(job: Job, events: DataFrame, delay_ms: int = 0, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_ms", 1000, f"{delay_ms} milliseconds")
     kept = data_rows(src, ET, F.col("behavior") != "UNINSTALL")
     counts = sliding_process(kept.select("channel", "behavior", "ts_ms", ET), ["channel", "behavior"],
                              "ts_ms", 3_600_000, 1_000, per_ms=1)
-    drain(job.spark, [job.file_sink(counts, "out")], [ctl])
+    drain(job.spark, [job.file_sink(counts, "out")], [ctl], finish)
     out = job.spark.read.parquet(job.path("out"))
     return out.select(F.timestamp_millis("window_start").alias("window_start"),
                       F.timestamp_millis("window_end").alias("window_end"), "channel", "behavior", "cnt")
@@ -197,9 +199,10 @@ def _capped(job: Job, clicks: DataFrame, delay_s: int, max_clicks: int):
     return job.batch_sink(decided, "passed", route), ctl
 
 
-def ad_click_cap_job(job: Job, clicks: DataFrame, delay_s: int = 0, max_clicks: int = 100) -> DataFrame:
+def ad_click_cap_job(job: Job, clicks: DataFrame, delay_s: int = 0,
+                     max_clicks: int = 100, finish: bool = True) -> DataFrame:
     sink, ctl = _capped(job, clicks, delay_s, max_clicks)
-    drain(job.spark, [sink], [ctl])
+    drain(job.spark, [sink], [ctl], finish)
     return _read_out(job, CLICK_COLUMNS, "user_id bigint, ad_id bigint, province string, city string, "
                      "ts_s bigint, day date, click_no int", "passed")
 
@@ -210,11 +213,12 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = Non
     return ad_click_cap_job(job, stream_table(spark, folder, "ad_clicks"))
 
 
-def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0, max_clicks: int = 100) -> DataFrame:
+def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0,
+               max_clicks: int = 100, finish: bool = True) -> DataFrame:
     """Two chained streams: the cap writes passed clicks to a table in the work
     folder; a second stream reads that table and counts per province."""
     sink, ctl = _capped(job, clicks, delay_s, max_clicks)
-    drain(job.spark, [sink], [ctl])
+    drain(job.spark, [sink], [ctl], finish)
     passed_schema = _ddl_schema(job.spark, "user_id bigint, ad_id bigint, province string, city string, "
                                 "ts_s bigint, day date, click_no int")
     passed = job.spark.readStream.schema(passed_schema).parquet(f"{job.path('passed')}/*")
@@ -223,7 +227,7 @@ def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0, max_clicks: int =
     counts = sliding_process(data_rows(src, ET), ["province"], "ts_s", 3600, 5, per_ms=0.001)
     text = counts.select(F.date_format(F.timestamp_seconds("window_end"), "yyyy/MM/dd-HH:mm:ss")
                          .alias("window_end"), "province", F.col("cnt").alias("clicks"))
-    drain(job.spark, [job.file_sink(text, "out")], [ctl2])
+    drain(job.spark, [job.file_sink(text, "out")], [ctl2], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
@@ -235,10 +239,11 @@ def ad_geo_statistics_stream(spark: SparkSession, folder: str, work: str | None
 
 # ----------------------------------------------------------------- logins
 
-def login_fail_job(job: Job, logins: DataFrame, delay_s: int = 3, within: int = 2) -> DataFrame:
+def login_fail_job(job: Job, logins: DataFrame, delay_s: int = 3,
+                   within: int = 2, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, logins, "ts_s", 1, f"{delay_s} seconds")
     warnings = ordered_process(data_rows(src, ET), ["user_id"], handlers.ConsecutiveFailures(within))
-    drain(job.spark, [job.file_sink(warnings, "out")], [ctl])
+    drain(job.spark, [job.file_sink(warnings, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
@@ -248,11 +253,12 @@ def login_fail_stream(spark: SparkSession, folder: str, work: str | None = None)
     return login_fail_job(job, stream_table(spark, folder, "logins"))
 
 
-def login_burst_job(job: Job, logins: DataFrame, delay_s: int = 3, limit: int = 2) -> DataFrame:
+def login_burst_job(job: Job, logins: DataFrame, delay_s: int = 3,
+                    limit: int = 2, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, logins, "ts_s", 1, f"{delay_s} seconds")
     fails = data_rows(src, ET, F.col("event_type") == "fail")
     alerts = ordered_process(fails, ["user_id"], handlers.FailureBursts(limit))
-    drain(job.spark, [job.file_sink(alerts, "out")], [ctl])
+    drain(job.spark, [job.file_sink(alerts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
@@ -264,12 +270,13 @@ def login_fail_burst_stream(spark: SparkSession, folder: str, work: str | None =
 
 # ----------------------------------------------------------------- orders
 
-def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0, limit: int = 900) -> DataFrame:
+def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
+                   limit: int = 900, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
     rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
     decided = ordered_process(rows, ["order_id"], handlers.PayStatus(limit))
     route = split_batch_writer(job.path("out"), "status", PAY_STATUSES)
-    drain(job.spark, [job.batch_sink(decided, "out", route)], [ctl])
+    drain(job.spark, [job.batch_sink(decided, "out", route)], [ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", PAY_STATUSES,
                      _ddl_schema(job.spark, "order_id bigint, create_ts bigint, pay_ts bigint"))
     return out.select("order_id", "create_ts", "status", "pay_ts")
@@ -281,11 +288,12 @@ def order_pay_status_stream(spark: SparkSession, folder: str, work: str | None =
     return pay_status_job(job, stream_table(spark, folder, "order_events"))
 
 
-def order_timeout_job(job: Job, events: DataFrame, delay_s: int = 0, limit: int = 900) -> DataFrame:
+def order_timeout_job(job: Job, events: DataFrame, delay_s: int = 0,
+                      limit: int = 900, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
     rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
     alerts = ordered_process(rows, ["order_id"], handlers.TimeoutAlert(limit))
-    drain(job.spark, [job.file_sink(alerts, "out")], [ctl])
+    drain(job.spark, [job.file_sink(alerts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
@@ -308,11 +316,11 @@ def tagged_payments(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
 
 
 def reconcile_job(job: Job, order_events: DataFrame, receipts: DataFrame, delay_s: int = 0,
-                  before: int = 900, after: int = 900) -> DataFrame:
+                  before: int = 900, after: int = 900, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, tagged_payments(order_events, receipts), "ts_s", 1, f"{delay_s} seconds")
     decided = ordered_process(data_rows(src, ET), ["tx_id"], handlers.ReceiptMatch(before, after))
     route = split_batch_writer(job.path("out"), "status", TX_STATUSES)
-    drain(job.spark, [job.batch_sink(decided, "out", route)], [ctl])
+    drain(job.spark, [job.batch_sink(decided, "out", route)], [ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", TX_STATUSES, _ddl_schema(
         job.spark, "tx_id string, order_id bigint, pay_ts bigint, receipt_ts bigint, pay_channel string"))
     return out.select("tx_id", "status", "order_id", "pay_ts", "receipt_ts", "pay_channel")
@@ -338,12 +346,12 @@ def keyed_state_udf(spark: SparkSession, folder: str, work: str | None = None) -
 
 # ------------------------------------------------------------------- ticks
 
-def late_rows_job(job: Job, ticks: DataFrame, delay_ms: int = 1000) -> DataFrame:
+def late_rows_job(job: Job, ticks: DataFrame, delay_ms: int = 1000, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, ticks, "ts_ms", 1000, f"{delay_ms} milliseconds")
     counts = (data_rows(src, ET, F.col("ts_ms").isNotNull())
               .groupBy("key", F.window(ET, "2 seconds")).agg(F.count(F.lit(1)).alias("cnt"))
               .select("key", F.col("window.start").alias("window_start"), "cnt"))
-    drain(job.spark, [job.file_sink(counts, "out")], [ctl])
+    drain(job.spark, [job.file_sink(counts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 

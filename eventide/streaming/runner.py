@@ -69,15 +69,19 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def drain(spark: SparkSession, writers: Sequence[Callable[[], DataStreamWriter]],
-          controls: Sequence[Control]) -> None:
+          controls: Sequence[Control], finish: bool = True) -> None:
     """Run queries over the available input, then end the input and run them to the end.
 
     The marker is sent twice: a micro-batch evicts state with the watermark
     of the previous batch, and ``availableNow`` runs no batch without new
     input, so the second marker's batch is the one that closes everything.
+    With ``finish=False`` only the available input is processed, as a live
+    job does before it is stopped; a later run resumes from the checkpoint.
     """
     for make in writers:
         run_available(make())
+    if not finish:
+        return
     for _ in range(2):
         for control in controls:
             end_input(spark, control)
