@@ -46,7 +46,7 @@ t AS (
               THEN TRY_CAST(f[3] AS DOUBLE) END AS temperature, len(f) AS n
   FROM s)
 SELECT kpartition, koffset, id, ts_s, temperature FROM t
-WHERE n = 3 AND id <> '' AND ts_s IS NOT NULL AND temperature IS NOT NULL AND isfinite(temperature)
+WHERE n = 3 AND id <> '' AND id = trim(id) AND ts_s IS NOT NULL AND temperature IS NOT NULL AND isfinite(temperature)
 """
 
 

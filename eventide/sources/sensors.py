@@ -2,7 +2,8 @@
 
 A value is valid when, decoded as UTF-8, it splits at commas into exactly
 three fields: a non-empty id, an integer epoch-second time and a finite
-decimal temperature.  Nothing is trimmed, so padded fields are invalid.
+decimal temperature.  Nothing is trimmed, so padded fields (an id with
+leading or trailing spaces included) are invalid.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ def parse_sensor_messages(records: DataFrame, value_col: str = "value",
     reason = (F.when(F.col("value").isNull(), F.lit("null value"))
               .when(F.col("n_fields") != 3, F.lit("not three fields"))
               .when(F.col("id") == "", F.lit("empty id"))
+              .when(F.col("id") != F.trim(F.col("id")), F.lit("padded id"))
               .when(F.col("ts_s").isNull(), F.lit("bad ts_s"))
               .when(F.col("temperature").isNull() | ~_finite(F.col("temperature")),
                     F.lit("bad temperature")))
