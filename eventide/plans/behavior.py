@@ -144,3 +144,45 @@ def custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     return stats.select("item_id", F.timestamp_seconds("window_end").alias("window_end"),
                         "views", F.timestamp_seconds("first_view").alias("first_view"),
                         F.timestamp_seconds("last_view").alias("last_view"))
+
+
+def behavior_funnel(ub: DataFrame, size: int = 3600) -> DataFrame:
+    """window_start, views, carts, favs, buys, buyers, view_to_buy per tumbling window.
+
+    Behaviours compare exactly ('pv', 'cart', 'fav', 'buy'); rows with null
+    time are left out.  ``buyers`` is distinct users with a 'buy';
+    ``view_to_buy`` is buys / views (null without views).
+    """
+    t = ub.where(F.col("ts_s").isNotNull()).withColumn("window_start", pane_of(F.col("ts_s"), size))
+    b = F.col("behavior")
+
+    def n(value):
+        return F.count(F.when(b == value, F.lit(1))).alias(value)
+
+    out = t.groupBy("window_start").agg(
+        n("pv"), n("cart"), n("fav"), n("buy"),
+        F.count_distinct(F.when(b == "buy", F.col("user_id"))).alias("buyers"))
+    return out.select(
+        F.timestamp_seconds("window_start").alias("window_start"),
+        F.col("pv").alias("views"), F.col("cart").alias("carts"), F.col("fav").alias("favs"),
+        F.col("buy").alias("buys"), "buyers",
+        F.when(F.col("pv") > 0, F.col("buy") / F.col("pv")).alias("view_to_buy"))
+
+
+def hourly_behavior_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Views, carts, favourites and purchases per UTC hour, distinct buyers and the buy ratio."""
+    return behavior_funnel(load(spark, folder, "user_behavior"))
+
+
+HOURLY_BEHAVIOR_FUNNEL_SQL = """
+SELECT make_timestamp((ts_s - ts_s % 3600) * 1000000) AS window_start,
+       count(*) FILTER (WHERE behavior = 'pv') AS views,
+       count(*) FILTER (WHERE behavior = 'cart') AS carts,
+       count(*) FILTER (WHERE behavior = 'fav') AS favs,
+       count(*) FILTER (WHERE behavior = 'buy') AS buys,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buyers,
+       CASE WHEN count(*) FILTER (WHERE behavior = 'pv') > 0
+            THEN count(*) FILTER (WHERE behavior = 'buy') / count(*) FILTER (WHERE behavior = 'pv') END
+         AS view_to_buy
+FROM user_behavior WHERE ts_s IS NOT NULL GROUP BY ALL
+"""

@@ -25,6 +25,7 @@ CASES = [
     (behavior.builtin_aggregates, behavior.BUILTIN_AGGREGATES_SQL),
     (behavior.item_rank_in_category, behavior.ITEM_RANK_IN_CATEGORY_SQL),
     (behavior.user_behavior_ingest, behavior.USER_BEHAVIOR_INGEST_SQL),
+    (behavior.hourly_behavior_funnel, behavior.HOURLY_BEHAVIOR_FUNNEL_SQL),
     (marketing.marketing_total, marketing.MARKETING_TOTAL_SQL),
     (ads.ad_clicks_by_province, ads.AD_CLICKS_BY_PROVINCE_SQL),
     (ads.ad_click_cap, ads.AD_CLICK_CAP_SQL),
