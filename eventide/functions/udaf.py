@@ -26,6 +26,8 @@ from pyspark.sql.types import StructType
 
 from eventide.functions.udf import ship_by_value
 
+MERGE_MIN_ROWS = 100_000
+
 
 class MergeableAggregate:
     """Base class: set the schemas and override the four methods."""
@@ -57,12 +59,20 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], agg: MergeableAggregate) ->
     out_cols = keys + [f.name for f in agg.output.fields]
 
     def fold(frames: Iterator[pd.DataFrame], step) -> pd.DataFrame | None:
-        state = None
+        # Partials are merged into the state only once they outgrow it, so each
+        # accumulator row is merged O(log n) times rather than once per chunk.
+        state, pending, size = None, [], 0
         for frame in frames:
             if frame.empty:
                 continue
             part = step(frame)
-            state = part if state is None else agg.merge(pd.concat([state, part]), keys)
+            pending.append(part)
+            size += len(part)
+            if size >= max(MERGE_MIN_ROWS, 0 if state is None else len(state)):
+                state = agg.merge(pd.concat(([state] if state is not None else []) + pending), keys)
+                pending, size = [], 0
+        if pending:
+            state = agg.merge(pd.concat(([state] if state is not None else []) + pending), keys)
         return state
 
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -76,4 +86,54 @@ def aggregate_by(df: DataFrame, keys: Sequence[str], agg: MergeableAggregate) ->
             yield agg.result(state, keys)[out_cols]
 
     partials = df.mapInPandas(partial, partial_schema)
-    return partials.repartition(*keys).mapInPandas(final, final_schema)
+    return _finish(partials, keys, final, final_schema)
+
+
+def _finish(partials: DataFrame, keys: list[str], final, schema: StructType) -> DataFrame:
+    return partials.repartition(*keys).mapInPandas(final, schema)
+
+
+def aggregate_windows(df: DataFrame, keys: Sequence[str], t: str, size: int, slide: int,
+                      agg: MergeableAggregate) -> DataFrame:
+    """``keys``, ``window_end`` and the aggregate's output per hopping window of integer time ``t``.
+
+    Rows are added once, into one accumulator per key and pane (a
+    ``slide``-long bucket) per task; only accumulators are copied into the
+    ``size / slide`` windows that contain their pane, then merged per key
+    and window.  Python thus sees each row once, not once per window.
+    """
+    from pyspark.sql import functions as F
+
+    from eventide.operators.windows import pane_of
+
+    keys = list(keys)
+    paned = df.where(F.col(t).isNotNull()).withColumn("_pane", pane_of(F.col(t), slide))
+    ship_by_value()
+    pane_keys = keys + ["_pane"]
+    key_fields = [paned.schema[k] for k in pane_keys]
+    acc_fields = list(agg.accumulator.fields)
+    acc_cols = pane_keys + [f.name for f in acc_fields]
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state, pending = None, []
+        for b in batches:
+            if len(b):
+                pending.append(agg.add(b, pane_keys))
+        if pending:
+            state = agg.merge(pd.concat(pending), pane_keys)
+            yield state[acc_cols]
+
+    partials = paned.mapInPandas(partial, StructType(key_fields + acc_fields))
+    ends = F.sequence(F.col("_pane") + F.lit(slide), F.col("_pane") + F.lit(size), F.lit(slide))
+    windowed = partials.select(*keys, F.explode(ends).alias("window_end"),
+                               *[f.name for f in acc_fields])
+    win_keys = keys + ["window_end"]
+    out_schema = StructType([windowed.schema[k] for k in win_keys] + list(agg.output.fields))
+    out_cols = win_keys + [f.name for f in agg.output.fields]
+
+    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        parts = [agg.merge(b, win_keys) for b in batches if len(b)]
+        if parts:
+            yield agg.result(agg.merge(pd.concat(parts), win_keys), win_keys)[out_cols]
+
+    return windowed.repartition(*win_keys).mapInPandas(final, out_schema)

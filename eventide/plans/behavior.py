@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventide.functions.udaf import MergeableAggregate, aggregate_by
+from eventide.functions.udaf import MergeableAggregate, aggregate_windows
 from eventide.operators.windows import pane_of
 
 from eventide.functions.time import utc_day
@@ -127,15 +127,11 @@ class ViewStats(MergeableAggregate):
 def item_view_stats(ub: DataFrame, size: int = 3600, slide: int = 300) -> DataFrame:
     """item_id, window_end, views, first_view, last_view per hopping window, by a user aggregate.
 
-    Windows are assigned with Spark expressions (each view is copied into
-    its size / slide windows); the user aggregate then runs with partial
-    aggregation per task.
+    The user aggregate adds each view once, per item and five-minute pane,
+    and its accumulators are merged into the windows.
     """
-    views = ub.where((F.col("behavior") == "pv") & F.col("ts_s").isNotNull())
-    pane = pane_of(F.col("ts_s"), slide)
-    ends = F.sequence(pane + F.lit(slide), pane + F.lit(size), F.lit(slide))
-    windowed = views.select("item_id", "ts_s", F.explode(ends).alias("window_end"))
-    return aggregate_by(windowed, ["item_id", "window_end"], ViewStats())
+    views = ub.where((F.col("behavior") == "pv") & F.col("ts_s").isNotNull()).select("item_id", "ts_s")
+    return aggregate_windows(views, ["item_id"], "ts_s", size, slide, ViewStats())
 
 
 def custom_aggregate(spark: SparkSession, folder: str) -> DataFrame:
