@@ -7,7 +7,8 @@ woken (a deadline in event time) and when its state can be dropped.
 
 from __future__ import annotations
 
-import pandas as pd
+import datetime as dt
+
 from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType,
 )
@@ -15,6 +16,7 @@ from pyspark.sql.types import (
 from eventide.streaming.state import OrderedHandler
 
 SECONDS_PER_DAY = 86_400
+EPOCH_DAY = dt.date(1970, 1, 1)
 
 
 class ConsecutiveFailures(OrderedHandler):
@@ -39,8 +41,7 @@ class ConsecutiveFailures(OrderedHandler):
             if kind == self.failure and prev_kind == self.failure and t - prev_t < self.within:
                 out.append({"user_id": key[0], "first_fail_ts": prev_t, "second_fail_ts": t, "msg": self.msg})
             prev_kind, prev_t = kind, t
-        return (pd.DataFrame(out, columns=self.output.fieldNames()) if out else None,
-                {"kind": prev_kind, "t": prev_t})
+        return out or None, {"kind": prev_kind, "t": prev_t}
 
     def idle(self, carry, until):
         # A later row is at least ``until``; past the gap the last row cannot pair.
@@ -76,8 +77,7 @@ class FailureBursts(OrderedHandler):
             decided = max(decided if decided is not None else horizon + 1, horizon + 1)
         keep_from = (decided if decided is not None else until) - self.limit
         hist = {s: n for s, n in hist.items() if s >= keep_from}
-        return (pd.DataFrame(out, columns=self.output.fieldNames()) if out else None,
-                {"hist": {str(k): v for k, v in hist.items()}, "decided": decided})
+        return out or None, {"hist": {str(k): v for k, v in hist.items()}, "decided": decided}
 
     def wake(self, carry):
         decided = carry.get("decided")
@@ -115,8 +115,7 @@ class PayStatus(OrderedHandler):
             creates.discard(c)
         floor = min(creates) if creates else until
         pays = {p for p in pays if p >= floor}
-        return (pd.DataFrame(out, columns=self.output.fieldNames()) if out else None,
-                {"creates": sorted(creates), "pays": sorted(pays)})
+        return out or None, {"creates": sorted(creates), "pays": sorted(pays)}
 
     def wake(self, carry):
         creates = carry.get("creates", [])
@@ -155,7 +154,7 @@ class TimeoutAlert(OrderedHandler):
         if c is not None and not decided and until > c + self.limit:
             decided = True
             if p is None or p > c + self.limit:
-                out = pd.DataFrame([{"order_id": key[0], "create_ts": c, "msg": self.msg}])
+                out = [{"order_id": key[0], "create_ts": c, "msg": self.msg}]
         return out, {"create": c, "pay": p, "decided": decided,
                      "last": max(x for x in (c, p, carry.get("last")) if x is not None)
                      if (c is not None or p is not None) else None}
@@ -189,15 +188,19 @@ class ClickCap(OrderedHandler):
         seen = int(carry.get("n", 0))
         if not len(rows):
             return None, carry
-        numbered = rows.copy()
-        numbered["day"] = key[2]
-        numbered["click_no"] = range(seen + 1, seen + 1 + len(rows))
-        passed = numbered[numbered["click_no"] <= self.max + 1].assign(kind="click", msg=None)
-        first_drop = numbered[numbered["click_no"] == self.max + 2].assign(
-            kind="warning", msg=f"Click over {self.max} times today.")
-        out = pd.concat([passed, first_drop], ignore_index=True)
-        day_end = (int(rows["ts_s"].iloc[0]) // SECONDS_PER_DAY + 1) * SECONDS_PER_DAY
-        return (out if len(out) else None), {"n": seen + len(rows), "day_end": day_end}
+        day_number = int(rows["ts_s"][0]) // SECONDS_PER_DAY
+        day = EPOCH_DAY + dt.timedelta(days=day_number)
+        out = []
+        for no, row in enumerate(rows.dicts(), start=seen + 1):
+            if no <= self.max + 1:
+                out.append({**row, "kind": "click", "day": day, "click_no": no, "msg": None})
+            elif no == self.max + 2:
+                out.append({**row, "kind": "warning", "day": day, "click_no": no,
+                            "msg": f"Click over {self.max} times today."})
+            else:
+                break
+        day_end = (day_number + 1) * SECONDS_PER_DAY
+        return out or None, {"n": seen + len(rows), "day_end": day_end}
 
     def wake(self, carry):
         return carry.get("day_end")
@@ -252,7 +255,7 @@ class ReceiptMatch(OrderedHandler):
             if rc is not None:
                 out.append({"tx_id": tx, "status": "unmatched_receipt", "order_id": None, "pay_ts": None,
                             "receipt_ts": rc[0], "pay_channel": rc[1]})
-        return pd.DataFrame(out, columns=self.output.fieldNames()), {}
+        return out, {}
 
     def wake(self, carry):
         return carry.get("deadline")

@@ -22,13 +22,33 @@ from typing import Any
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from eventide.functions.udf import ship_by_value
 
-BUFFER_STATE = StructType([StructField("buf", StringType()), StructField("carry", StringType()),
-                           StructField("done", LongType())])
+# Per bucket: JSON map from a key to [buffered rows, carry, released-until, deadline].
+BUCKET_STATE = StructType([StructField("keys", StringType())])
+
+
+class Rows:
+    """A key's released rows in order, by column: ``rows['ts_s']`` is a list."""
+
+    def __init__(self, records: list[list], columns: list[str]):
+        self.records = records
+        self.columns = columns
+        self._index = {c: i for i, c in enumerate(columns)}
+
+    def __len__(self) -> int:
+        return len(self.records)
+
+    def __getitem__(self, column: str) -> list:
+        i = self._index[column]
+        return [r[i] for r in self.records]
+
+    def dicts(self) -> list[dict]:
+        return [dict(zip(self.columns, r)) for r in self.records]
 
 
 class OrderedHandler:
@@ -37,8 +57,8 @@ class OrderedHandler:
     ``columns`` are kept per buffered row (including ``time_col``, whole
     seconds); ``order`` sorts released rows (nulls first).  ``release``
     receives the rows whose time is before ``until`` (the watermark in
-    seconds) and a JSON-able ``carry`` dict, and returns output rows and the
-    new carry.  ``wake`` gives the ``until`` at which the carry needs a call
+    seconds, as ``Rows``) and a JSON-able ``carry`` dict, and returns output
+    rows (a list of dicts, or None) and the new carry.  ``wake`` gives the ``until`` at which the carry needs a call
     even without new rows (or None); ``idle`` says when the carry can go.
     """
 
@@ -47,8 +67,8 @@ class OrderedHandler:
     time_col: str = "ts_s"
     output: StructType
 
-    def release(self, key: tuple, rows: pd.DataFrame, carry: dict, until: int
-                ) -> tuple[pd.DataFrame | None, dict]:
+    def release(self, key: tuple, rows: Rows, carry: dict, until: int
+                ) -> tuple[list[dict] | None, dict]:
         raise NotImplementedError
 
     def wake(self, carry: dict) -> int | None:
@@ -58,60 +78,92 @@ class OrderedHandler:
         return True
 
 
-def _rows_to_json(df: pd.DataFrame) -> str:
-    return df.to_json(orient="split", index=False)
+def _sort_key(positions: list[int]):
+    def key(row):
+        return tuple((row[i] is not None, row[i] if row[i] is not None else 0) for i in positions)
+    return key
 
 
-def _rows_from_json(text: str | None, columns: list[str]) -> pd.DataFrame:
-    if not text:
-        return pd.DataFrame(columns=columns)
-    data = json.loads(text)
-    return pd.DataFrame(data["data"], columns=data["columns"])
+def _bucket_count(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return buckets
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(4 * partitions, 16)
 
 
-def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler) -> DataFrame:
-    """Apply ``handler`` per key in event-time order; the input must carry a watermark."""
+def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler,
+                    buckets: int | None = None) -> DataFrame:
+    """Apply ``handler`` per key in event-time order; the input must carry a watermark.
+
+    Keys are grouped into ``buckets`` hash buckets (default four per shuffle
+    partition), so one Python call serves many keys: Spark's per-group cost
+    is paid per bucket, while each key keeps its own buffer, carry and
+    deadline inside the bucket's state.  The bucket's timeout is the
+    earliest deadline of its keys.
+    """
     ship_by_value()
+    keys = list(keys)
     cols = list(handler.columns)
-    t = handler.time_col
+    ti = cols.index(handler.time_col)
+    sort_key = _sort_key([cols.index(c) for c in handler.order])
     out_cols = handler.output.fieldNames()
+    n_buckets = _bucket_count(df, buckets)
 
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        until = state.getCurrentWatermarkMs() // 1000
-        if state.exists:
-            buf_text, carry_text, done = state.get
-            buf = _rows_from_json(buf_text, cols)
-            carry = json.loads(carry_text) if carry_text else {}
-        else:
-            buf, carry, done = pd.DataFrame(columns=cols), {}, None
-        parts = [c[cols] for c in chunks if len(c)]
-        if parts:
-            new = pd.concat(parts, ignore_index=True)
+    def step(key: tuple, entry: list | None, new_rows: list, until: int):
+        buf, carry, done = entry if entry else ([], {}, None)
+        if new_rows:
             if done is not None:
-                new = new[new[t] >= done]
-            buf = pd.concat([buf, new], ignore_index=True) if len(buf) else new
-        ready = buf[buf[t] < until]
-        rest = buf[buf[t] >= until]
-        if len(ready):
-            ready = ready.sort_values(handler.order, na_position="first", kind="stable")
-        out, carry = handler.release(key, ready.reset_index(drop=True), carry, until)
+                new_rows = [r for r in new_rows if r[ti] >= done]
+            buf = buf + new_rows
+        ready = sorted((r for r in buf if r[ti] < until), key=sort_key)
+        rest = [r for r in buf if r[ti] >= until]
+        out = None
+        if ready or entry is None or carry:
+            out, carry = handler.release(key, Rows(ready, cols), carry, until)
         done = until if done is None else max(done, until)
-        needs = [int(rest[t].min()) + 1] if len(rest) else []
+        needs = [min(r[ti] for r in rest) + 1] if rest else []
         w = handler.wake(carry)
         if w is not None:
             needs.append(int(w))
         if not needs and handler.idle(carry, until):
-            if state.exists:
-                state.remove()
-        else:
-            state.update((_rows_to_json(rest) if len(rest) else None, json.dumps(carry), int(done)))
-            wake_ms = min(needs) * 1000 - 1 if needs else until * 1000 + 86_400_000
-            state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
-        if out is not None and len(out):
-            yield out[out_cols]
+            return out, None, None
+        return out, [rest, carry, int(done)], (min(needs) if needs else until + 86_400)
 
-    return df.groupBy(*keys).applyInPandasWithState(
-        run, handler.output, BUFFER_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    def run(bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        until = state.getCurrentWatermarkMs() // 1000
+        entries = json.loads(state.get[0]) if state.exists else {}
+        arrived: dict[str, list] = {}
+        for c in chunks:
+            if len(c):
+                data = c[cols].astype(object).where(c[cols].notna(), None).values.tolist()
+                names = c[keys].astype(object).where(c[keys].notna(), None).values.tolist()
+                for k, r in zip(names, data):
+                    arrived.setdefault(json.dumps(k, default=str), []).append(r)
+        outs, kept, wakes = [], {}, []
+        for name in set(entries) | set(arrived):
+            entry = entries.get(name)
+            if name not in arrived and entry is not None and entry[3] > until:
+                kept[name] = entry
+                wakes.append(entry[3])
+                continue
+            out, new_entry, wake = step(tuple(json.loads(name)), entry[:3] if entry else None,
+                                        arrived.get(name, []), until)
+            if out:
+                outs.extend(out)
+            if new_entry is not None:
+                kept[name] = new_entry + [wake]
+                wakes.append(wake)
+        if kept:
+            state.update((json.dumps(kept, default=int),))
+            state.setTimeoutTimestamp(max(min(wakes) * 1000 - 1, state.getCurrentWatermarkMs() + 1))
+        elif state.exists:
+            state.remove()
+        if outs:
+            yield pd.DataFrame(outs, columns=out_cols)
+
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys), F.lit(n_buckets)))
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        run, handler.output, BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 SLIDING_STATE = StructType([StructField("panes", StringType()), StructField("done", LongType())])
