@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventide.functions import time as tf
 from eventide.operators import ads, windows
 from eventide.plans.common import load
+from eventide.session import run_dir
 
 SIZE = 3600
 SLIDE = 5
@@ -71,9 +72,13 @@ def geo_statistics(clicks: DataFrame, max_clicks: int = ads.MAX_CLICKS) -> tuple
 
 
 def ad_geo_statistics(spark: SparkSession, folder: str) -> DataFrame:
-    """Whole ad job: cap clicks, then count passed clicks per province in sliding windows."""
-    counts, _ = geo_statistics(load(spark, folder, "ad_clicks"))
-    return counts
+    """Whole ad job: cap clicks, count passed clicks per province in sliding windows, and
+    write the counts and, as a separate output, the blacklist warnings."""
+    target = run_dir(spark, "ad_geo_statistics")
+    counts, warnings = geo_statistics(load(spark, folder, "ad_clicks"))
+    warnings.write.mode("overwrite").parquet(f"{target}/warnings")
+    counts.write.mode("overwrite").parquet(f"{target}/counts")
+    return spark.read.parquet(f"{target}/counts")
 
 
 AD_GEO_STATISTICS_SQL = f"""

@@ -15,8 +15,14 @@ from eventide.sources import sinks
 
 
 def order_pay_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Per order creation: 'success' if paid within 15 minutes, else 'timeout'."""
-    return orders.pay_status(load(spark, folder, "order_events"))
+    """Per order creation: 'success' if paid within 15 minutes, else 'timeout'.
+
+    Success and timeout rows are written to two outputs (``status=success``
+    and ``status=timeout``); the result is read back from them.
+    """
+    target = run_dir(spark, "order_pay_status")
+    split_by_status(orders.pay_status(load(spark, folder, "order_events")), target)
+    return spark.read.parquet(target).select("order_id", "create_ts", "status", "pay_ts")
 
 
 ORDER_PAY_STATUS_SQL = """
@@ -60,8 +66,16 @@ def reconcile_tables(order_events: DataFrame, receipts: DataFrame, before: int |
 
 
 def tx_reconcile(spark: SparkSession, folder: str) -> DataFrame:
-    """Payments against receipts by tx_id within 15 minutes either way."""
-    return reconcile_tables(load(spark, folder, "order_events"), load(spark, folder, "receipts"))
+    """Payments against receipts by tx_id within 15 minutes either way.
+
+    Matched pairs, unmatched payments and unmatched receipts go to three
+    outputs (one per status); the result is read back from them.
+    """
+    target = run_dir(spark, "tx_reconcile")
+    result = reconcile_tables(load(spark, folder, "order_events"), load(spark, folder, "receipts"))
+    sinks.write_split(result, "status", target)
+    return spark.read.parquet(target).select(
+        "tx_id", "status", "order_id", "pay_ts", "receipt_ts", "pay_channel")
 
 
 TX_RECONCILE_SQL = """

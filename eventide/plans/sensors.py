@@ -28,9 +28,18 @@ def readings(spark: SparkSession, folder: str) -> DataFrame:
     return valid
 
 
+def ingest_sensor_messages(records: DataFrame, target: str) -> DataFrame:
+    """Write typed readings to ``target/readings`` and malformed messages (partition,
+    offset, value and reason) to ``target/quarantine``; returns the readings read back."""
+    valid, bad = parse_sensor_messages(records)
+    valid.write.mode("overwrite").parquet(f"{target}/readings")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return records.sparkSession.read.parquet(f"{target}/readings")
+
+
 def sensor_topic_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Sensor messages to typed readings; malformed messages are set aside."""
-    return readings(spark, folder)
+    """Sensor messages to typed readings; malformed messages are set aside with a reason."""
+    return ingest_sensor_messages(load(spark, folder, "sensor_records"), run_dir(spark, "sensor_topic_ingest"))
 
 
 # A value is valid when it has exactly three comma fields: non-empty id,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators import ranking, visitors, windows
 from eventide.plans.common import load, page_views, seconds_to_ts
+from eventide.session import run_dir
 from eventide.sources.access_log import drop_static_assets, parse_access_log
 
 HOUR = 3600
@@ -149,9 +150,18 @@ FROM t GROUP BY window_end
 """
 
 
+def ingest_access_log(lines: DataFrame, target: str) -> DataFrame:
+    """Write parsed requests to ``target/requests`` and unparsable lines to
+    ``target/quarantine``; returns the requests table read back."""
+    parsed, bad = parse_access_log(lines)
+    parsed.write.mode("overwrite").parquet(f"{target}/requests")
+    bad.write.mode("overwrite").parquet(f"{target}/quarantine")
+    return lines.sparkSession.read.parquet(f"{target}/requests")
+
+
 def access_log_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """Parsed access-log requests; lines that do not parse are left out (see parse_access_log)."""
-    return requests(spark, folder)
+    """Parse raw log lines into a requests table, setting unparsable lines aside."""
+    return ingest_access_log(load(spark, folder, "access_log"), run_dir(spark, "access_log_scan"))
 
 
 def filter_static_assets(spark: SparkSession, folder: str) -> DataFrame:
@@ -269,7 +279,6 @@ FROM user_behavior WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY ALL
 
 def hourly_traffic_summary(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """The hourly summary written as a table partitioned by UTC day, read back."""
-    from eventide.session import run_dir
     from eventide.sources import sinks
     summary = traffic_summary(spark, folder).withColumn("day", F.to_date("window_start"))
     target = target or run_dir(spark, "hourly_traffic_summary")

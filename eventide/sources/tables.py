@@ -31,3 +31,13 @@ def stream_table(spark: SparkSession, folder: str, name: str,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(pattern)
+
+
+def read_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Text files as one row per line (column ``line``), for logs and documents."""
+    return spark.read.text(path).withColumnRenamed("value", column)
+
+
+def stream_lines(spark: SparkSession, path: str, column: str = "line") -> DataFrame:
+    """Text files appearing under ``path`` as a stream of lines."""
+    return spark.readStream.text(path).withColumnRenamed("value", column)

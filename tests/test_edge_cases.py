@@ -303,3 +303,20 @@ def test_empty_input_gives_empty_results(spark):
     assert patterns.consecutive_failures(empty).count() == 0
     clicks = spark.createDataFrame([], schemas.AD_CLICKS)
     assert windows.sliding_count(clicks, "ts_s", ["province"], 3600, 5).count() == 0
+
+
+# ---------------------------------------------------------------- file I/O
+
+def test_text_and_csv_round_trips(spark, tmp_path):
+    from eventide.sources import sinks
+    from eventide.sources.tables import read_lines
+    log = tmp_path / "log.txt"
+    log.write_text("first line\n\nthird  line\n", encoding="utf-8")
+    assert [r.line for r in read_lines(spark, str(log)).collect()] == ["first line", "", "third  line"]
+    df = spark.createDataFrame([("sensor_1", 23.4), ("sensor_2", -3.5), ("sensor_3", 20.0)],
+                               "id string, temperature double")
+    target = str(tmp_path / "csv")
+    sinks.write_csv(df, target)
+    sinks.write_csv(df, target)          # a rerun replaces the folder
+    back = sinks.read_csv(spark, target, df.schema)
+    assert rows(back) == rows(df)
