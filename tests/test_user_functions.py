@@ -97,3 +97,14 @@ def test_behavior_ingest_quarantine_law(spark, folder):
     assert valid.count() + invalid.count() == ub.count()
     reasons = {r.reason for r in invalid.select("reason").distinct().collect()}
     assert reasons <= {f"{c} is null" for c in behavior.FIELDS}
+
+
+def test_behavior_ingest_rerun_replaces_days(spark, folder, tmp_path):
+    from eventide.plans.behavior import ingest_behavior
+    ub = load(spark, folder, "user_behavior")
+    target = str(tmp_path / "ingest")
+    first = ingest_behavior(ub, target).count()
+    second = ingest_behavior(ub, target).count()
+    one_day = ub.where(F.col("ts_s") < 1709596800)           # only 2024-03-04 and earlier
+    ingest_behavior(one_day, target)
+    assert first == second == spark.read.parquet(f"{target}/valid").count()
