@@ -113,3 +113,59 @@ def test_marketing_restart(spark):
                    lambda w: jobs.Job(spark, "marketing_by_channel_stream", w),
                    lambda job, src, fin: jobs.marketing_job(job, src, finish=fin))
     assert_same(out.toPandas(), duck(folder).sql(marketing.MARKETING_BY_CHANNEL_SQL).df())
+
+
+def _disordered_files(spark, folder, table, time_col, parts=4, shift=1, ahead=2):
+    """Files in arrival order with bounded disorder: the last ``shift`` seconds of each
+    time range arrive with the next file, and the first ``ahead`` seconds of the next
+    range arrive early with this one, so rows are at most shift + ahead seconds late."""
+    df = spark.read.schema(TABLES[table]).parquet(f"{folder}/{table}.parquet").where(
+        F.col(time_col).isNotNull())
+    lo, hi = df.agg(F.min(time_col), F.max(time_col)).first()
+    step = (hi - lo) // parts + 1
+    bounds = [lo + i * step for i in range(parts + 1)]
+    out = tempfile.mkdtemp(prefix="disorder-")
+    files = []
+    t = F.col(time_col)
+    for i in range(parts):
+        start = bounds[i] + (ahead if i > 0 else 0)
+        end = bounds[i + 1] - shift if i < parts - 1 else bounds[i + 1]
+        own = (t >= start) & (t < end)
+        early = (t >= bounds[i + 1]) & (t < bounds[i + 1] + ahead) if i < parts - 1 else F.lit(False)
+        late = (t >= bounds[i] - shift) & (t < bounds[i]) if i > 0 else F.lit(False)
+        path = f"{out}/part{i}"
+        df.where(own | early | late).coalesce(1).write.parquet(path)
+        files.append(path)
+    return files
+
+
+def _run_in_batches(spark, table, files, run):
+    live = tempfile.mkdtemp(prefix="live-")
+    for i, f in enumerate(files):
+        spark.read.parquet(f).write.parquet(f"{live}/p{i}")
+    source = spark.readStream.schema(TABLES[table]).option("maxFilesPerTrigger", 1).parquet(f"{live}/*")
+    return run(source)
+
+
+def test_login_fail_sorts_disordered_input(spark):
+    folder = f"{data_root()}/sf0.001"
+    files = _disordered_files(spark, folder, "logins", "ts_s")
+    out = _run_in_batches(spark, "logins", files, lambda src: jobs.login_fail_job(
+        jobs.Job(spark, "login_fail_stream"), src, delay_s=3))
+    assert_same(out.toPandas(), duck(folder).sql(logins.LOGIN_FAIL_CONSECUTIVE_SQL).df())
+
+
+def test_pay_status_sorts_disordered_input(spark):
+    folder = f"{data_root()}/sf0.001"
+    files = _disordered_files(spark, folder, "order_events", "ts_s")
+    out = _run_in_batches(spark, "order_events", files, lambda src: jobs.pay_status_job(
+        jobs.Job(spark, "order_pay_status_stream"), src, delay_s=3))
+    assert_same(out.toPandas(), duck(folder).sql(orders.ORDER_PAY_STATUS_SQL).df())
+
+
+def test_burst_sorts_disordered_input(spark):
+    folder = f"{data_root()}/sf0.001"
+    files = _disordered_files(spark, folder, "logins", "ts_s")
+    out = _run_in_batches(spark, "logins", files, lambda src: jobs.login_burst_job(
+        jobs.Job(spark, "login_fail_burst_stream"), src, delay_s=3))
+    assert_same(out.toPandas(), duck(folder).sql(logins.LOGIN_FAIL_BURST_SQL).df())
