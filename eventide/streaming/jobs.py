@@ -139,13 +139,30 @@ def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None)
     return hot_items_job(job, stream_table(spark, folder, "user_behavior"))
 
 
-def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5, finish: bool = True) -> DataFrame:
+def _rank_pane_batches(job: Job, key: str, count_col: str, n: int):
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.select(F.timestamp_seconds("window_end").alias("window_end"), key,
+                              F.col("cnt").alias(count_col))
+        top = ranking.top_n(counts, ["window_end"], [F.desc(count_col), F.asc(key)], n)
+        (top.select("window_end", F.col("rank").cast("int").alias("rank"), key, count_col)
+         .write.mode("overwrite").parquet(f"{job.path('out')}/batch_id={batch_id}"))
+    return rank
+
+
+def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5,
+                 finish: bool = True) -> DataFrame:
+    """Top URLs per ten-minute window sliding by five seconds on a stream of log lines.
+
+    Counts are kept per URL and five-second pane in state (not 120 copies of
+    each line); all URLs' counts for a window end are emitted in the batch
+    where the watermark passes it and ranked there.
+    """
     parsed, bad = parse_access_log(lines)
     hits = drop_static_assets(parsed).select("url", F.unix_seconds("ts").alias("t"))
     src, ctl = _watermarked(job, hits, "t", 1, f"{delay_s} seconds")
-    counts = data_rows(src, ET).groupBy(F.window(ET, "10 minutes", "5 seconds"), "url").agg(
-        F.count(F.lit(1)).alias("hits"))
-    drain(job.spark, [job.batch_sink(counts, "out", _rank_batches(job, "url", "hits", n)),
+    counts = sliding_process(data_rows(src, ET).select("url", "t", ET), ["url"], "t", 600, 5,
+                             per_ms=0.001)
+    drain(job.spark, [job.batch_sink(counts, "out", _rank_pane_batches(job, "url", "hits", n)),
                       job.file_sink(bad, "quarantine")], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "url", "hits"],
                      "window_end timestamp, rank int, url string, hits bigint")

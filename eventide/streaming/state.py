@@ -166,16 +166,16 @@ def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler,
         run, handler.output, BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
-SLIDING_STATE = StructType([StructField("panes", StringType()), StructField("done", LongType())])
-
-
 def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide: int,
-                    per_ms: int, count_col: str = "cnt") -> DataFrame:
+                    per_ms: float, count_col: str = "cnt", buckets: int | None = None) -> DataFrame:
     """Hopping-window counts per key on a stream, each window emitted once it closes.
 
     ``t`` is an integer time with ``per_ms`` units per millisecond of the
-    watermark (1 for milliseconds, 0.001 for seconds given as 1/1000).
-    Output: keys, window_start, window_end (in the unit of ``t``), count.
+    watermark (1 for milliseconds, 0.001 for seconds).  State holds counts
+    per key and pane (``slide``-long bucket), never copies of rows per
+    window; keys share hash buckets so one Python call serves many keys.
+    Every key's windows ending by the watermark are emitted in the same
+    micro-batch.  Output: keys, window_start, window_end (unit of ``t``), count.
     """
     ship_by_value()
     keys = list(keys)
@@ -183,42 +183,30 @@ def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide
     out_schema = StructType(key_fields + [StructField("window_start", LongType()),
                                           StructField("window_end", LongType()),
                                           StructField(count_col, LongType())])
+    out_cols = out_schema.fieldNames()
+    n_buckets = _bucket_count(df, buckets)
 
     def to_unit(ms: int) -> int:
         return int(ms * per_ms) if per_ms >= 1 else int(ms // int(round(1 / per_ms)))
 
-    def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        until = to_unit(state.getCurrentWatermarkMs())
-        if state.exists:
-            panes_text, done = state.get
-            panes: dict[int, int] = {int(k): int(v) for k, v in json.loads(panes_text).items()}
-        else:
-            panes, done = {}, None
-        for c in chunks:
-            if not len(c):
-                continue
-            times = c[t].dropna().astype("int64")
-            if done is not None:
-                times = times[times >= done - size]
-            p = (times - times % slide).value_counts()
-            for pane, n in p.items():
-                panes[int(pane)] = panes.get(int(pane), 0) + int(n)
+    def to_ms(unit: int) -> int:
+        return int(unit / per_ms) if per_ms >= 1 else unit * int(round(1 / per_ms))
+
+    def step(key: list, panes: dict[int, int], done: int | None, until: int):
         out = None
         if panes:
-            lo = min(panes)
-            hi = max(panes)
+            lo, hi = min(panes), max(panes)
             first_end = lo + slide if done is None else max(done + slide, lo + slide)
             last_end = min(until - until % slide, hi + size)
             if last_end >= first_end:
-                grid = np.arange(lo, hi + slide, slide, dtype=np.int64)
-                dense = np.zeros(len(grid), dtype=np.int64)
+                dense = np.zeros((hi - lo) // slide + 1, dtype=np.int64)
                 for pane, n in panes.items():
                     dense[(pane - lo) // slide] += n
                 csum = np.concatenate([[0], np.cumsum(dense)])
                 ends = np.arange(first_end, last_end + slide, slide, dtype=np.int64)
-                # Panes p with end - size <= p < end, as indexes into grid.
-                upper = np.clip((ends - lo) // slide, 0, len(grid))
-                lower = np.clip((ends - size - lo) // slide, 0, len(grid))
+                # Panes p with end - size <= p < end, as indexes into the dense grid.
+                upper = np.clip((ends - lo) // slide, 0, len(dense))
+                lower = np.clip((ends - size - lo) // slide, 0, len(dense))
                 counts = csum[upper] - csum[lower]
                 keep = counts > 0
                 if keep.any():
@@ -227,19 +215,56 @@ def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide
                     for i, k in enumerate(keys):
                         out.insert(i, k, key[i])
                 done = last_end
-            panes = {p: n for p, n in panes.items() if p >= (done if done is not None else lo) - size + slide}
-        if panes:
-            state.update((json.dumps(panes), done))
-            next_end = max((done if done is not None else min(panes)) + slide, min(panes) + slide)
-            wake_ms = int(next_end / per_ms) if per_ms >= 1 else next_end * int(round(1 / per_ms))
-            state.setTimeoutTimestamp(max(wake_ms, state.getCurrentWatermarkMs() + 1))
+            floor = (done if done is not None else lo) - size + slide
+            panes = {p: n for p, n in panes.items() if p >= floor}
+        if not panes:
+            return out, None
+        next_end = max((done if done is not None else min(panes)) + slide, min(panes) + slide)
+        return out, [{str(p): n for p, n in panes.items()}, done, next_end]
+
+    def run(bucket: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        until = to_unit(state.getCurrentWatermarkMs())
+        entries = json.loads(state.get[0]) if state.exists else {}
+        arrived: dict[str, dict[int, int]] = {}
+        for c in chunks:
+            c = c[c[t].notna()]
+            if not len(c):
+                continue
+            frame = c[keys].astype(object).where(c[keys].notna(), None)
+            frame["_pane"] = (c[t].astype("int64") - c[t].astype("int64") % slide).values
+            frame["_name"] = [json.dumps(k) for k in frame[keys].values.tolist()]
+            for (name, pane), n in frame.groupby(["_name", "_pane"]).size().items():
+                arrived.setdefault(name, {})
+                arrived[name][int(pane)] = arrived[name].get(int(pane), 0) + int(n)
+        outs, kept, wakes = [], {}, []
+        for name in set(entries) | set(arrived):
+            entry = entries.get(name)
+            if name not in arrived and entry is not None and entry[2] > until:
+                kept[name] = entry
+                wakes.append(entry[2])
+                continue
+            panes = {int(p): n for p, n in entry[0].items()} if entry else {}
+            done = entry[1] if entry else None
+            for p, n in arrived.get(name, {}).items():
+                if done is None or p >= done - size:
+                    panes[p] = panes.get(p, 0) + n
+            out, new_entry = step(json.loads(name), panes, done, until)
+            if out is not None:
+                outs.append(out[out_cols])
+            if new_entry is not None:
+                kept[name] = new_entry
+                wakes.append(new_entry[2])
+        if kept:
+            state.update((json.dumps(kept),))
+            state.setTimeoutTimestamp(max(to_ms(min(wakes)), state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
-        if out is not None:
-            yield out
+        if outs:
+            yield pd.concat(outs, ignore_index=True)
 
-    return df.groupBy(*keys).applyInPandasWithState(
-        run, out_schema, SLIDING_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys) if keys else F.lit(0), F.lit(n_buckets)))
+    return bucketed.groupBy("_bucket").applyInPandasWithState(
+        run, out_schema, BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def _frame(rows: list[dict[str, Any]], schema: StructType) -> pd.DataFrame | None:
