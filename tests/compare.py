@@ -40,8 +40,28 @@ def spark_rows(sdf) -> pd.DataFrame:
     return sdf.toPandas()
 
 
+LARGE = 200_000
+
+
+def _same_in_duckdb(actual: pd.DataFrame, expected: pd.DataFrame) -> tuple[int, int]:
+    """Rows only in one side, counted with EXCEPT ALL in DuckDB (for large results)."""
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    con.register("a", actual)
+    con.register("e", expected)
+    only_a = con.execute("SELECT count(*) FROM (SELECT * FROM a EXCEPT ALL SELECT * FROM e)").fetchone()[0]
+    only_e = con.execute("SELECT count(*) FROM (SELECT * FROM e EXCEPT ALL SELECT * FROM a)").fetchone()[0]
+    return only_a, only_e
+
+
 def assert_same(actual: pd.DataFrame, expected: pd.DataFrame, limit: int = 5):
     assert list(actual.columns) == list(expected.columns), (list(actual.columns), list(expected.columns))
+    if len(actual) > LARGE or len(expected) > LARGE:
+        assert len(actual) == len(expected), (len(actual), len(expected))
+        only_a, only_e = _same_in_duckdb(actual, expected)
+        assert only_a == only_e == 0, f"rows differ: {only_a} only in actual, {only_e} only in expected"
+        return
     a = rows_of(actual)
     e = rows_of(expected)
     if a != e:
