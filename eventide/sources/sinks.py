@@ -47,11 +47,6 @@ def save_catalog_table(df: DataFrame, database: str, table: str,
     return name
 
 
-def jdbc_table_ddl(columns: str) -> str:
-    """Column types for a JDBC target created by Spark (``createTableColumnTypes``)."""
-    return columns
-
-
 def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str],
                column_types: str | None = None) -> None:
     """Replace the rows of a relational table, creating it if missing.

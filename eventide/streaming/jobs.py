@@ -19,6 +19,7 @@ from eventide.session import run_dir, use_utc
 from eventide.sources.access_log import drop_static_assets, parse_access_log
 from eventide.sources.sensors import parse_sensor_messages
 from eventide.sources.tables import stream_table
+from eventide.sources.topics import text_values
 from eventide.streaming import handlers
 from eventide.streaming.runner import (
     batch_writer, bounded, data_rows, drain, read_batches, read_split, run_available,
@@ -444,6 +445,6 @@ def word_count_job(job: Job, lines: DataFrame) -> DataFrame:
 def topic_word_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Running word counts over text messages, changed words upserted per micro-batch."""
     job = Job(spark, "topic_word_count", work)
-    lines = stream_table(spark, folder, "text_lines").select(
-        F.col("line").cast("binary").alias("value"))
-    return word_count_job(job, lines.select(F.col("value").cast("string").alias("value")))
+    # The lines play the part of UTF-8 message values, decoded as a topic's would be.
+    messages = stream_table(spark, folder, "text_lines").select(F.col("line").cast("binary").alias("value"))
+    return word_count_job(job, text_values(messages))

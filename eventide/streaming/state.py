@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator, Sequence
-from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -265,7 +264,3 @@ def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide
     bucketed = df.withColumn("_bucket", F.pmod(F.xxhash64(*keys) if keys else F.lit(0), F.lit(n_buckets)))
     return bucketed.groupBy("_bucket").applyInPandasWithState(
         run, out_schema, BUCKET_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
-def _frame(rows: list[dict[str, Any]], schema: StructType) -> pd.DataFrame | None:
-    return pd.DataFrame(rows, columns=schema.fieldNames()) if rows else None
