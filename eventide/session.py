@@ -23,9 +23,9 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job outputs.
 
-    Read from ``spark.checkpoint.dir``.  When it is unset and Spark runs in
-    local mode, a fresh folder is made and recorded in the session so later
-    calls agree; on a cluster an unset value is an error, because a
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    When neither is set and Spark runs in local mode, a fresh folder is made
+    and set as the context's checkpoint folder so later calls agree; on a cluster an unset value is an error, because a
     machine-local folder would not survive the loss of an executor.
     """
     value = spark.conf.get(CHECKPOINT_CONF, None)
@@ -37,10 +37,10 @@ def shared_dir(spark: SparkSession) -> str:
     if not master.startswith("local"):
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    value = tempfile.mkdtemp(prefix="eventide-")
-    spark.conf.set(CHECKPOINT_CONF, value)
-    spark.sparkContext.setCheckpointDir(value)
-    return value
+    # The setting itself cannot change in a running session; the context's
+    # checkpoint folder can, and later calls find it there.
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="eventide-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
