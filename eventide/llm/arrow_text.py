@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -23,24 +23,26 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 
 
-def map_text(df: DataFrame, make: Callable[[], Callable[[pa.Array], Sequence[pa.Array]]],
-             fields: Sequence[StructField], keep: Sequence[str], text: str = "text") -> DataFrame:
-    """Columns ``keep`` of ``df`` plus ``fields`` computed from its text column.
+def map_text(df: DataFrame, make: Callable[[], Callable[..., Sequence[pa.Array]]],
+             fields: Sequence[StructField], keep: Sequence[str], given: Sequence[Column] = ()) -> DataFrame:
+    """Columns ``keep`` of ``df`` plus ``fields`` computed from its column ``text``.
 
-    ``make`` runs once per task and returns a function from a batch's texts
-    to one array per field.  A kept column with a field's name is replaced.
+    ``make`` runs once per task and returns a function from a batch's texts (and
+    the values of ``given``) to one array per field.  A kept column with a
+    field's name is replaced.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     new = [f.name for f in fields]
     keep = [k for k in keep if k not in new]
-    source = df.select(*[F.col(f"`{k}`") for k in keep], F.col(f"`{text}`").alias("_text"))
+    source = df.select(*[F.col(f"`{k}`") for k in keep], F.col("text").alias("_text"),
+                       *[c.alias(f"_given{i}") for i, c in enumerate(given)])
     schema = StructType([df.schema[k] for k in keep] + list(fields))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            made = work(batch.column(len(keep)))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *made], names=keep + new)
+            made = work(*batch.columns[len(keep):])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(keep)], *made], names=keep + new)
 
     return source.mapInArrow(run, schema)
 
@@ -111,7 +113,8 @@ class WordFinder:
             np.cumprod(self.up, out=self.up)
             np.cumprod(self.down, out=self.down)
 
-    def _ranges(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    def ranges(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the values between each start and end."""
         self._powers(len(values) + 1)
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self.up[:len(values)], out=sums[1:])
@@ -130,14 +133,14 @@ class WordFinder:
         start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
         first = np.searchsorted(start, offsets)
         row = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        return Words(row, start, end, self._ranges(self.values[raw], start, end), first)
+        return Words(row, start, end, self.ranges(self.values[raw], start, end), first)
 
     def sequences(self, hashes: np.ndarray, n: int) -> np.ndarray:
         """Hash of each run of ``n`` consecutive values (ignoring row borders)."""
         if len(hashes) < n:
             return np.zeros(0, np.uint64)
         start = np.arange(len(hashes) - n + 1)
-        return self._ranges(hashes, start, start + n)
+        return self.ranges(hashes, start, start + n)
 
 
 def non_space_bytes() -> np.ndarray:

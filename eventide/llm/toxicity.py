@@ -39,7 +39,7 @@ def word_features(finder: WordFinder, raw: np.ndarray, offsets: np.ndarray) -> t
     columns = [words.hash]
     for n in PREFIXES[1:]:
         ends = np.minimum(words.end, words.start + n)
-        columns.append(mix(finder._ranges(finder.values[raw], words.start, ends) + np.uint64(n)))
+        columns.append(mix(finder.ranges(finder.values[raw], words.start, ends) + np.uint64(n)))
     return np.stack([(c & np.uint64(BUCKETS - 1)).astype(np.uint16) for c in columns], 1), words.first
 
 
@@ -258,5 +258,5 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Filter stage: documents that score below ``CUT`` stay."""
     table = spark.read.parquet(f"{folder}/documents.parquet")
-    clean = score(docs.withColumn("_body", F.col("text")), _learn(spark, table, folder), tuple(docs.columns))
-    return clean.where("predicted = 0").select(docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), "text")
+    return score(whole, _learn(spark, table, folder), ("whole",)).where("predicted = 0").select("whole.*")
