@@ -75,6 +75,8 @@ def representatives(words: np.ndarray, row: np.ndarray) -> np.ndarray:
     of its pairs of words.  Both depend on the window's words alone.
     """
     count = len(words)
+    if count < WINDOW:
+        return np.zeros(0, np.uint64)
     place = np.arange(len(words))
     plain = Names(words, row, place, place + 1)
     top = plain.name_runs()
@@ -125,8 +127,9 @@ def _stretches(words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best[start], start, size, known
 
 
-def _ranges(doc: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
-    """One row for each document with its ranges of windows."""
+def _ranges(_: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+    """One row for each document of a bucket with its ranges of windows."""
+    doc, first, size = columns
     order = np.lexsort((first, doc))
     doc, first, size = doc[order], first[order], size[order]
     held, cut = np.unique(doc, return_index=True)
@@ -136,6 +139,15 @@ def _ranges(doc: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.RecordBa
         names=["doc_id", "first", "size"])
 
 
+def _by_document(packed: DataFrame, types: list, meet, buckets: int) -> DataFrame:
+    """Ranges of windows that ``meet`` finds in buckets of equal passages, one row for each document."""
+    def found(bucket: int, columns: list[np.ndarray]) -> pa.RecordBatch:
+        doc, first, size = meet(*columns)
+        return pack(bucket_of(mix(doc.view(np.uint64)), buckets), [doc, first.astype(np.int32), size.astype(np.int32)])
+
+    return by_bucket(by_bucket(packed, types, found, PACKED), [np.int64, np.int32, np.int32], _ranges, RANGES)
+
+
 def _repeated(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by hash (stable), and which places of it continue a group."""
     order = np.argsort(hashes, kind="stable")
@@ -166,22 +178,13 @@ def shared_stretches(docs: DataFrame, buckets: int) -> DataFrame:
             bucket[~asked] = mix(doc[~asked].view(np.uint64)) % np.uint64(buckets)
             yield pack(bucket, [np.where(asked, name, 0).astype(np.uint64), doc, first, size, known])
 
-    def meet(_: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-        name, doc, first, size, known = columns
+    def meet(name, doc, first, size, known) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order, same = _repeated(name)
         shared = known.copy()
         shared[order] |= same | np.append(same[1:], False)
-        return _ranges(doc[shared], first[shared], size[shared])
-
-    types = [np.uint64, np.int64, np.int32, np.int32, bool]
-    return by_bucket(docs.mapInArrow(run, PACKED), types, meet, RANGES)
-
+        return doc[shared], first[shared], size[shared]
 
-def _with_ranges(docs: DataFrame, ranges: DataFrame, how: str) -> DataFrame:
-    """Texts beside all their ranges of windows."""
-    ranges = ranges.groupBy("doc_id").agg(F.flatten(F.collect_list("first")).alias("first"),
-                                          F.flatten(F.collect_list("size")).alias("size"))
-    return docs.join(ranges, "doc_id", how)
+    return _by_document(docs.mapInArrow(run, PACKED), [np.uint64, np.int64, np.int32, np.int32, bool], meet, buckets)
 
 
 def later_windows(candidates: DataFrame, buckets: int) -> DataFrame:
@@ -210,8 +213,7 @@ def later_windows(candidates: DataFrame, buckets: int) -> DataFrame:
             bucket[later] = mix(doc[later].view(np.uint64)) % np.uint64(buckets)
             yield pack(bucket, [np.where(later, 0, name).astype(np.uint64), doc, at, later])
 
-    def meet(_: int, columns: list[np.ndarray]) -> pa.RecordBatch:
-        name, doc, at, later = columns
+    def meet(name, doc, at, later) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         order = np.lexsort((at, doc, name))
         repeat = np.zeros(len(name), bool)
         repeat[order[1:]] = name[order[1:]] == name[order[:-1]]
@@ -221,9 +223,9 @@ def later_windows(candidates: DataFrame, buckets: int) -> DataFrame:
         new = np.ones(len(at), bool)
         new[1:] = (doc[1:] != doc[:-1]) | (at[1:] != at[:-1] + 1)
         start = np.flatnonzero(new)
-        return _ranges(doc[start], at[start], np.diff(start, append=len(at)))
+        return doc[start], at[start], np.diff(start, append=len(at))
 
-    return by_bucket(candidates.mapInArrow(run, PACKED), [np.uint64, np.int64, np.int32, bool], meet, RANGES)
+    return _by_document(candidates.mapInArrow(run, PACKED), [np.uint64, np.int64, np.int32, bool], meet, buckets)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -260,10 +262,10 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     named = docs.where("doc_id IS NOT NULL")
     buckets = bucket_count(text_bytes(docs) / 16, BUCKET)
     shared = scratch.write(shared_stretches(named, buckets))
-    later = scratch.write(later_windows(_with_ranges(named, shared, "inner"), buckets))
+    later = scratch.write(later_windows(named.join(shared, "doc_id"), buckets))
     schema = StructType([StructField("doc_id", LongType()), StructField("n_words", LongType()),
                          StructField("n_removed", LongType()), StructField("kept", StringType())])
-    return _with_ranges(docs, later, "left").mapInArrow(_cut, schema)
+    return docs.join(later, "doc_id", "left").mapInArrow(_cut, schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -239,7 +239,9 @@ def sample(lattice: Lattice, keys: np.ndarray, samples: int) -> tuple[list[Cuts]
         leaving = np.where(others > -np.inf, -np.logaddexp(-score[row], noise - others), -np.inf)
         if k:
             leaving[place <= leave_at[row]] = -np.inf
-        paths.append(Cuts(cuts, place, before, leaving, sums[start[1:]] - sums[start[:-1]]))
+        # Summed row by row, so that neighbours in a slice leave no rounding behind.
+        total = np.where(np.diff(start) > 0, np.add.reduceat(np.append(logs, 0.0), start[:-1]), 0.0)
+        paths.append(Cuts(cuts, place, before, leaving, total))
         present.append(alive.copy())
         taken.append([])
         if k:
