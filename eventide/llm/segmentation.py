@@ -33,7 +33,9 @@ SAMPLES = 2
 # Exponent of the pieces' probabilities: lower ones spread the samples wider.
 SHARPNESS = 0.5
 UNKNOWN = -1
-SLICE = 1 << 20
+SLICE = 2 << 20
+# Slots of a table that rules out most strings that are no piece.
+SLOTS = 1 << 20
 
 
 @dataclass
@@ -42,6 +44,7 @@ class Vocabulary:
 
     hashes: list[np.ndarray]
     ids: list[np.ndarray]
+    likely: np.ndarray
     weights: np.ndarray
     first_byte: int
     text: np.ndarray
@@ -74,10 +77,12 @@ class Vocabulary:
             order = np.argsort(found)
             hashes.append(found[order])
             ids.append(mine[order])
+        likely = np.zeros(SLOTS, bool)
+        likely[np.concatenate(hashes) & np.uint64(SLOTS - 1)] = True
         first_byte = next(i for i in range(len(pieces)) if model.is_byte(i))
         texts = [b"" if model.is_control(i) or model.is_unknown(i) else bytes([i - first_byte]) if model.is_byte(i)
                  else pieces[i].replace(chr(SPACE), " ").encode() for i in range(len(pieces))]
-        return cls(hashes, ids, weights * sharpness, first_byte, np.frombuffer(b"".join(texts), np.uint8),
+        return cls(hashes, ids, likely, weights * sharpness, first_byte, np.frombuffer(b"".join(texts), np.uint8),
                    np.cumsum([0, *map(len, texts)]))
 
     def decode(self, ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,31 +139,37 @@ class Lattice:
         v, n = self.vocabulary, len(values)
         longest = len(v.hashes)
         self.ids = np.full((n, longest), UNKNOWN, np.int32)
-        weights = np.full((n, longest), -np.inf)
+        weights = np.full((n, longest), -np.inf, np.float32)
         weights[:, 0] = v.weights[UNKNOWN]
         for k in range(1, longest + 1):
             place = np.flatnonzero(self.left >= k)
             if not len(place) or not len(v.hashes[k - 1]):
                 continue
             hashes = finder.ranges(values, place, place + k)
+            maybe = v.likely[hashes & np.uint64(SLOTS - 1)]
+            place, hashes = place[maybe], hashes[maybe]
             found = np.minimum(np.searchsorted(v.hashes[k - 1], hashes), len(v.hashes[k - 1]) - 1)
             hit = v.hashes[k - 1][found] == hashes
             ids = v.ids[k - 1][found[hit]]
             self.ids[place[hit], k - 1] = ids
             weights[place[hit], k - 1] = v.weights[ids]
         # Total weight of all endings from each place on, words' last characters first.
-        ending = np.zeros(n + longest)
+        ending, chance = np.zeros(n), np.zeros_like(weights)
         order = np.argsort(self.left, kind="stable")
         cuts = np.searchsorted(self.left[order], np.arange(1, self.left.max(initial=0) + 2))
         for d, (a, b) in enumerate(zip(cuts, cuts[1:]), 1):
             place, reach = order[a:b], min(d, longest)
-            ways = weights[place, :reach] + ending[place[:, None] + np.arange(1, reach + 1)] * (np.arange(1, reach + 1) < d)
+            ways = weights[place, :reach]
+            for k in range(1, min(reach, d - 1) + 1):
+                ways[:, k - 1] += ending[place + k]
             top = ways.max(1)
-            ending[place] = top + np.log(np.exp(ways - top[:, None]).sum(1))
-            weights[place, :reach] = ways - ending[place][:, None]
-        self.chance = np.exp(weights)
+            ways = np.exp(ways - top[:, None])
+            total = ways.sum(1)
+            ending[place] = top + np.log(total)
+            chance[place, :reach] = ways / total[:, None]
+        self.chance = chance
         self.upto = np.cumsum(self.chance, 1)
-        self.upto[:, -1] = 1.0
+        self.upto[:, -1] = 1
 
     def walk(self, place: np.ndarray, end: np.ndarray, noise, cuts: np.ndarray) -> None:
         """From each place draw pieces up to ``end``; ``cuts`` gets each piece's length where it begins."""
@@ -228,13 +239,13 @@ def sample(lattice: Lattice, keys: np.ndarray, samples: int) -> tuple[list[Cuts]
         lattice.walk(lattice.word[word], lattice.word_end[word], lambda p: uniform(p, 8 * k + 2), cuts)
         place = np.flatnonzero(cuts)
         row = lattice.row[place]
-        chance = lattice.chance[lattice.at[place], cuts[place] - 1]
+        chance = lattice.chance[lattice.at[place], cuts[place] - 1].astype(float)
         logs = np.log(chance)
         sums = np.concatenate([[0.0], np.cumsum(logs)])
         start = np.searchsorted(place, first)
         before = sums[:-1] - sums[start[row]]
         with np.errstate(divide="ignore"):
-            others = before + np.log(np.maximum(0, 1 - chance) * (1 - chance > 1e-12))
+            others = before + np.log(np.where(1 - chance > 1e-6, 1 - chance, 0))
         noise = np.log(-np.log(uniform(place, 8 * k + 3)))
         leaving = np.where(others > -np.inf, -np.logaddexp(-score[row], noise - others), -np.inf)
         if k:
@@ -251,7 +262,7 @@ def sample(lattice: Lattice, keys: np.ndarray, samples: int) -> tuple[list[Cuts]
                 at = np.searchsorted(path.place, leave_at[mine])
                 free = free_ways(lattice, paths, taken, np.full(len(mine), j), leave_at[mine])
                 with np.errstate(divide="ignore"):
-                    others = path.before[at] + np.log(free.sum(1) * (free.sum(1) > 1e-12))
+                    others = path.before[at] + np.log(np.where(free.sum(1) > 1e-6, free.sum(1), 0))
                 noise = np.log(-np.log(uniform(leave_at[mine], 8 * k + 4)))
                 path.leaving[at] = np.where(others > -np.inf, -np.logaddexp(-score[mine], noise - others), -np.inf)
         best = np.full(rows, -np.inf)
