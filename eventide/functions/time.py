@@ -19,16 +19,6 @@ def from_seconds(c: Column) -> Column:
     return F.timestamp_seconds(c)
 
 
-def from_millis(c: Column) -> Column:
-    """Epoch milliseconds to a timestamp."""
-    return F.timestamp_millis(c)
-
-
-def to_millis(ts: Column) -> Column:
-    """Timestamp to epoch milliseconds."""
-    return F.unix_millis(ts)
-
-
 def utc_day(epoch_seconds: Column) -> Column:
     """UTC calendar date of an epoch-second time, independent of the session zone."""
     return F.date_from_unix_date(

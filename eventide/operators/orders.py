@@ -67,10 +67,11 @@ def receipt_audit(status: DataFrame, receipts: DataFrame, tolerance: int = LIMIT
     """Add receipt_status to ``pay_status(..., with_tx=True)`` rows.
 
     Null on timeouts; 'matched' when a receipt with the pay's tx_id lies
-    within ``tolerance`` seconds of pay_ts (inclusive), else 'missing'.
+    within ``tolerance`` seconds of pay_ts (inclusive), else 'missing'; an
+    empty tx_id names no transaction.
     Receipts are reduced to distinct (tx_id, ts_s) before the join.
     """
-    rc = (receipts.where(F.col("ts_s").isNotNull())
+    rc = (receipts.where(F.col("ts_s").isNotNull() & (F.col("tx_id") != ""))
           .select(F.col("tx_id").alias("r_tx"), F.col("ts_s").alias("r_ts")).distinct())
     paid = status.where(F.col("status") == "success")
     cond = ((paid["tx_id"] == rc["r_tx"])

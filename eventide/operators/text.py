@@ -72,20 +72,15 @@ def filter_contains(lines: DataFrame, needle: str, line_col: str = "line") -> Da
     return lines.where(F.col(line_col).contains(needle))
 
 
-def filter_by(lines: DataFrame, predicate: Callable, line_col: str = "line") -> DataFrame:
+def filter_by(lines: DataFrame, predicate: Callable[[str], bool] | Column, line_col: str = "line") -> DataFrame:
     """Lines for which a user predicate holds; null lines are never passed to it.
 
-    ``predicate`` is either a Column function (kept inside the JVM) or a plain
-    Python function from text to bool, run as an Arrow-batched pandas UDF.
+    ``predicate`` is a Python function from text to bool, run as an Arrow-batched
+    pandas UDF, or a finished condition on columns, which stays inside the JVM.
     A predicate returning null keeps nothing.
     """
     present = lines.where(F.col(line_col).isNotNull())
-    try:
-        cond = predicate(F.col(line_col))
-    except Exception:
-        cond = None
-    if not isinstance(cond, Column):
-        cond = _python_predicate(predicate)(F.col(line_col))
+    cond = predicate if isinstance(predicate, Column) else _python_predicate(predicate)(F.col(line_col))
     return present.where(F.coalesce(cond, F.lit(False)))
 
 

@@ -28,7 +28,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-EXPLODE_MAX_RATIO = 12
 BLOCK_WINDOWS = 4
 
 
@@ -101,15 +100,15 @@ def _running_panes(panes: DataFrame, keys: Sequence[str], size: int, slide: int,
 
 
 def sliding_count(df: DataFrame, t: str, keys: Sequence[str], size: int, slide: int,
-                  count_col: str = "cnt", method: str | None = None,
+                  count_col: str = "cnt", method: str = "running",
                   block: int | None = None, weight: str | None = None) -> DataFrame:
     """Rows per key and hopping window over integer time column ``t``.
 
     Returns ``*keys, window_start, window_end, <count_col>`` with integer
     bounds in the unit of ``t``; rows with null ``t`` are ignored and null
     keys form their own groups.  ``size`` must be a multiple of ``slide``.
-    ``method`` is 'explode' or 'running'; by default 'explode' is used up to
-    ``EXPLODE_MAX_RATIO`` windows per row.  ``block`` is the time span of a
+    ``method`` is 'running' (sums over changes) or 'explode' (a copy for each
+    window), with equal results.  ``block`` is the time span of a
     running-sum partition (default four window lengths).  ``weight`` sums a
     column instead of counting rows.
     """
@@ -117,7 +116,6 @@ def sliding_count(df: DataFrame, t: str, keys: Sequence[str], size: int, slide:
         raise ValueError("size must be a positive multiple of slide")
     keys = list(keys)
     panes = pane_counts(df, t, keys, slide, weight)
-    method = method or ("explode" if size // slide <= EXPLODE_MAX_RATIO else "running")
     if method == "explode":
         counted = _explode_panes(panes, keys, size, slide)
     elif method == "running":

@@ -46,9 +46,10 @@ FROM user_behavior GROUP BY behavior
 def rank_in_category(ub: DataFrame) -> DataFrame:
     views = (ub.where((F.col("behavior") == "pv") & F.col("category_id").isNotNull())
              .groupBy("category_id", "item_id").agg(F.count(F.lit(1)).alias("views")))
+    by_views = Window.partitionBy("category_id").orderBy(F.desc("views"))
     w = Window.partitionBy("category_id").orderBy(F.desc("views"), F.asc("item_id"))
     return views.select("category_id", "item_id", "views",
-                        F.rank().over(w).cast("int").alias("rnk"),
+                        F.rank().over(by_views).cast("int").alias("rnk"),
                         F.row_number().over(w).cast("int").alias("row_num"))
 
 
@@ -86,7 +87,7 @@ def ingest_behavior(ub: DataFrame, target: str) -> DataFrame:
     sinks.write_partitioned(valid, f"{target}/valid", "day")
     invalid.write.mode("overwrite").parquet(f"{target}/quarantine")
     spark = ub.sparkSession
-    return spark.read.parquet(f"{target}/valid").select(*FIELDS, "day")
+    return spark.read.schema(valid.schema).parquet(f"{target}/valid").select(*FIELDS, "day")
 
 
 def user_behavior_ingest(spark: SparkSession, folder: str) -> DataFrame:

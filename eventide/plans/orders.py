@@ -21,8 +21,9 @@ def order_pay_status(spark: SparkSession, folder: str) -> DataFrame:
     and ``status=timeout``); the result is read back from them.
     """
     target = run_dir(spark, "order_pay_status")
-    split_by_status(orders.pay_status(load(spark, folder, "order_events")), target)
-    return spark.read.parquet(target).select("order_id", "create_ts", "status", "pay_ts")
+    result = orders.pay_status(load(spark, folder, "order_events"))
+    split_by_status(result, target)
+    return spark.read.schema(result.schema).parquet(target).select("order_id", "create_ts", "status", "pay_ts")
 
 
 ORDER_PAY_STATUS_SQL = """
@@ -74,7 +75,7 @@ def tx_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     target = run_dir(spark, "tx_reconcile")
     result = reconcile_tables(load(spark, folder, "order_events"), load(spark, folder, "receipts"))
     sinks.write_split(result, "status", target)
-    return spark.read.parquet(target).select(
+    return spark.read.schema(result.schema).parquet(target).select(
         "tx_id", "status", "order_id", "pay_ts", "receipt_ts", "pay_channel")
 
 
@@ -178,7 +179,7 @@ t AS (
   FROM s)
 SELECT order_id, create_ts, status, pay_ts, tx_id,
        CASE WHEN status = 'timeout' THEN NULL
-            WHEN EXISTS (SELECT 1 FROM receipts r WHERE r.tx_id = t.tx_id
+            WHEN EXISTS (SELECT 1 FROM receipts r WHERE r.tx_id = t.tx_id AND r.tx_id <> ''
                          AND r.ts_s BETWEEN t.pay_ts - 900 AND t.pay_ts + 900) THEN 'matched'
             ELSE 'missing' END AS receipt_status
 FROM t

@@ -283,4 +283,4 @@ def hourly_traffic_summary(spark: SparkSession, folder: str, target: str | None
     summary = traffic_summary(spark, folder).withColumn("day", F.to_date("window_start"))
     target = target or run_dir(spark, "hourly_traffic_summary")
     sinks.write_partitioned(summary, target, "day")
-    return spark.read.parquet(target).select("window_start", "views", "visitors", "visitors_bloom")
+    return spark.read.schema(summary.schema).parquet(target).select("window_start", "views", "visitors", "visitors_bloom")

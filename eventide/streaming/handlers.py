@@ -219,6 +219,7 @@ class ReceiptMatch(OrderedHandler):
     """
 
     columns = ["tx_id", "side", "ts_s", "order_id", "pay_channel"]
+    whole = True
     order = ["ts_s", "side", "order_id", "pay_channel"]
     output = StructType([
         StructField("tx_id", StringType()), StructField("status", StringType()),

@@ -1,8 +1,9 @@
 """Streaming jobs.  Each reads its tables as file streams, runs until the
-input is consumed (then closes its windows with the end-of-input marker)
-and returns its sink read back.  ``work`` is the job's folder in the
-shared folder: checkpoints, control streams and sinks live there, so a
-rerun with the same ``work`` resumes from the checkpoint without loss or
+input is consumed and returns its sink read back.  ``work`` is the job's
+folder in the shared folder: checkpoints, control streams and sinks live
+there.  Without ``work`` a run is a replay: it ends its input and closes all
+windows.  With ``work`` the log is taken to grow: windows stay open, and the
+next call with the same ``work`` goes on from the checkpoint without loss or
 repeats.  Library functions take source frames so live topics or folders
 can be passed instead of the tables.
 """
@@ -60,7 +61,8 @@ def _watermarked(job: Job, stream: DataFrame, time_col: str, per_second: int, de
                  control: str = "control"):
     src, ctl = bounded(job.spark, stream, job.path(control), time_col, per_second)
     unit = F.timestamp_seconds if per_second == 1 else F.timestamp_millis
-    return src.withColumn(ET, unit(F.col(time_col))).withWatermark(ET, delay), ctl
+    # Spark drops rows at the watermark, too; a row exactly ``delay`` behind is not late.
+    return src.withColumn(ET, unit(F.col(time_col))).withWatermark(ET, f"{delay} 1 millisecond"), ctl
 
 
 # ---------------------------------------------------------------- traffic
@@ -78,7 +80,7 @@ def page_views_job(job: Job, behavior: DataFrame, delay_s: int = 0, finish: bool
 def page_views_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Page views per hour from a growing behaviour log, one final row per closed hour."""
     job = Job(spark, "page_views_stream", work)
-    return page_views_job(job, stream_table(spark, folder, "user_behavior"))
+    return page_views_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
 def unique_visitors_job(job: Job, behavior: DataFrame, delay_s: int = 0, finish: bool = True) -> DataFrame:
@@ -110,7 +112,7 @@ def _ddl_schema(spark: SparkSession, ddl: str) -> StructType:
 def unique_visitors_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Exact hourly distinct page-view users from a growing behaviour log."""
     job = Job(spark, "unique_visitors_stream", work)
-    return unique_visitors_job(job, stream_table(spark, folder, "user_behavior"))
+    return unique_visitors_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
 def _rank_batches(job: Job, key: str, count_col: str, n: int):
@@ -137,7 +139,7 @@ def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0,
 def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Top 3 items per one-hour window sliding by five minutes, each window published once closed."""
     job = Job(spark, "hot_items_stream", work)
-    return hot_items_job(job, stream_table(spark, folder, "user_behavior"))
+    return hot_items_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
 def _rank_pane_batches(job: Job, key: str, count_col: str, n: int):
@@ -172,7 +174,7 @@ def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5,
 def hot_urls_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Top 5 non-asset URLs per ten-minute window sliding by five seconds, from streamed log lines."""
     job = Job(spark, "hot_urls_stream", work)
-    return hot_urls_job(job, stream_table(spark, folder, "access_log"))
+    return hot_urls_job(job, stream_table(spark, folder, "access_log"), finish=work is None)
 
 
 # -------------------------------------------------------------- marketing
@@ -191,7 +193,7 @@ def marketing_job(job: Job, events: DataFrame, delay_ms: int = 0, finish: bool =
 def marketing_by_channel_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Marketing actions per channel and behavior, one hour sliding by one second, from a stream."""
     job = Job(spark, "marketing_by_channel_stream", work)
-    return marketing_job(job, stream_table(spark, folder, "marketing_events"))
+    return marketing_job(job, stream_table(spark, folder, "marketing_events"), finish=work is None)
 
 
 # -------------------------------------------------------------------- ads
@@ -228,7 +230,7 @@ def ad_click_cap_job(job: Job, clicks: DataFrame, delay_s: int = 0,
 def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Click-fraud cap on a click stream; warnings go to their own sink."""
     job = Job(spark, "ad_click_cap_stream", work)
-    return ad_click_cap_job(job, stream_table(spark, folder, "ad_clicks"))
+    return ad_click_cap_job(job, stream_table(spark, folder, "ad_clicks"), finish=work is None)
 
 
 def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0,
@@ -252,7 +254,7 @@ def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0,
 def ad_geo_statistics_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Whole ad job on a click stream: cap, province counts in sliding windows, warnings aside."""
     job = Job(spark, "ad_geo_statistics_stream", work)
-    return ad_geo_job(job, stream_table(spark, folder, "ad_clicks"))
+    return ad_geo_job(job, stream_table(spark, folder, "ad_clicks"), finish=work is None)
 
 
 # ----------------------------------------------------------------- logins
@@ -268,7 +270,7 @@ def login_fail_job(job: Job, logins: DataFrame, delay_s: int = 3,
 def login_fail_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Consecutive failures under two seconds apart on a login stream with three seconds of disorder."""
     job = Job(spark, "login_fail_stream", work)
-    return login_fail_job(job, stream_table(spark, folder, "logins"))
+    return login_fail_job(job, stream_table(spark, folder, "logins"), finish=work is None)
 
 
 def login_burst_job(job: Job, logins: DataFrame, delay_s: int = 3,
@@ -283,7 +285,7 @@ def login_burst_job(job: Job, logins: DataFrame, delay_s: int = 3,
 def login_fail_burst_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Failure-burst alerts on a login stream with three seconds of disorder."""
     job = Job(spark, "login_fail_burst_stream", work)
-    return login_burst_job(job, stream_table(spark, folder, "logins"))
+    return login_burst_job(job, stream_table(spark, folder, "logins"), finish=work is None)
 
 
 # ----------------------------------------------------------------- orders
@@ -303,14 +305,18 @@ def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
 def order_pay_status_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Paid-in-time or timed-out per creation on an order-event stream; outputs split by status."""
     job = Job(spark, "order_pay_status_stream", work)
-    return pay_status_job(job, stream_table(spark, folder, "order_events"))
+    return pay_status_job(job, stream_table(spark, folder, "order_events"), finish=work is None)
 
 
 def order_timeout_job(job: Job, events: DataFrame, delay_s: int = 0,
-                      limit: int = 900, finish: bool = True) -> DataFrame:
+                      limit: int = 900, retention: int = 86_400, finish: bool = True) -> DataFrame:
+    """Alerts; an order's state is kept ``retention`` seconds after its last event and the limit.
+
+    An order created again later than that can alert again.
+    """
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
     rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
-    alerts = ordered_process(rows, ["order_id"], handlers.TimeoutAlert(limit))
+    alerts = ordered_process(rows, ["order_id"], handlers.TimeoutAlert(limit, retention))
     drain(job.spark, [job.file_sink(alerts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
@@ -318,27 +324,33 @@ def order_timeout_job(job: Job, events: DataFrame, delay_s: int = 0,
 def order_timeout_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """One alert per created order left unpaid 15 minutes after creation, on a stream."""
     job = Job(spark, "order_timeout_stream", work)
-    return order_timeout_job(job, stream_table(spark, folder, "order_events"))
+    return order_timeout_job(job, stream_table(spark, folder, "order_events"), finish=work is None)
 
 
-def tagged_payments(order_events: DataFrame, receipts: DataFrame) -> DataFrame:
-    """Pays and receipts as one keyed input: tx_id, side, ts_s, order_id, pay_channel."""
-    pays = (order_events.where((F.col("event_type") == "pay") & (F.col("tx_id") != "")
+def payment_side(order_events: DataFrame) -> DataFrame:
+    """Pays as one side of a keyed input: tx_id, side, ts_s, order_id, pay_channel."""
+    return (order_events.where((F.col("event_type") == "pay") & (F.col("tx_id") != "")
                                & F.col("ts_s").isNotNull())
             .select("tx_id", F.lit("pay").alias("side"), "ts_s", "order_id",
                     F.lit(None).cast("string").alias("pay_channel")))
-    rcs = (receipts.where((F.col("tx_id") != "") & F.col("ts_s").isNotNull())
-           .select("tx_id", F.lit("receipt").alias("side"), "ts_s",
-                   F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
-    return pays.unionByName(rcs)
+
+
+def receipt_side(receipts: DataFrame) -> DataFrame:
+    """Receipts as the other side, with the same columns."""
+    return (receipts.where((F.col("tx_id") != "") & F.col("ts_s").isNotNull())
+            .select("tx_id", F.lit("receipt").alias("side"), "ts_s",
+                    F.lit(None).cast("bigint").alias("order_id"), "pay_channel"))
 
 
 def reconcile_job(job: Job, order_events: DataFrame, receipts: DataFrame, delay_s: int = 0,
                   before: int = 900, after: int = 900, finish: bool = True) -> DataFrame:
-    src, ctl = _watermarked(job, tagged_payments(order_events, receipts), "ts_s", 1, f"{delay_s} seconds")
-    decided = ordered_process(data_rows(src, ET), ["tx_id"], handlers.ReceiptMatch(before, after))
+    # A row is late only by its own input's time, however far the other input is ahead.
+    pays, pay_ctl = _watermarked(job, payment_side(order_events), "ts_s", 1, f"{delay_s} seconds", "control_pays")
+    rcs, receipt_ctl = _watermarked(job, receipt_side(receipts), "ts_s", 1, f"{delay_s} seconds", "control_receipts")
+    rows = data_rows(pays, ET).unionByName(data_rows(rcs, ET))
+    decided = ordered_process(rows, ["tx_id"], handlers.ReceiptMatch(before, after))
     route = split_batch_writer(job.path("out"), "status", TX_STATUSES)
-    drain(job.spark, [job.batch_sink(decided, "out", route)], [ctl], finish)
+    drain(job.spark, [job.batch_sink(decided, "out", route)], [pay_ctl, receipt_ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", TX_STATUSES, _ddl_schema(
         job.spark, "tx_id string, order_id bigint, pay_ts bigint, receipt_ts bigint, pay_channel string"))
     return out.select("tx_id", "status", "order_id", "pay_ts", "receipt_ts", "pay_channel")
@@ -348,7 +360,7 @@ def tx_reconcile_stream(spark: SparkSession, folder: str, work: str | None = Non
     """Payments against receipts by tx_id within 15 minutes, on two streams; three outputs by status."""
     job = Job(spark, "tx_reconcile_stream", work)
     return reconcile_job(job, stream_table(spark, folder, "order_events"),
-                         stream_table(spark, folder, "receipts"))
+                         stream_table(spark, folder, "receipts"), finish=work is None)
 
 
 def keyed_state_udf(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
@@ -359,7 +371,7 @@ def keyed_state_udf(spark: SparkSession, folder: str, work: str | None = None) -
     """
     job = Job(spark, "keyed_state_udf", work)
     return reconcile_job(job, stream_table(spark, folder, "order_events"),
-                         stream_table(spark, folder, "receipts"))
+                         stream_table(spark, folder, "receipts"), finish=work is None)
 
 
 # ------------------------------------------------------------------- ticks
@@ -376,7 +388,7 @@ def late_rows_job(job: Job, ticks: DataFrame, delay_ms: int = 1000, finish: bool
 def late_row_window_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
     """Ticks per key in two-second windows, tolerating one second of disorder."""
     job = Job(spark, "late_row_window_count", work)
-    return late_rows_job(job, stream_table(spark, folder, "ticks"))
+    return late_rows_job(job, stream_table(spark, folder, "ticks"), finish=work is None)
 
 
 # ---------------------------------------------------------------- sensors

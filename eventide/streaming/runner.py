@@ -8,6 +8,8 @@ row with a far-future event time is written there: it moves the
 watermark past every window and is filtered out (``_eoi``) before any
 computation (it is sent twice, see ``drain``).  Queries are run with ``availableNow`` triggers and
 checkpoints in the shared folder, so a rerun resumes where it stopped.
+The marker ends a log for good: rows that follow would all be late, so going
+on after it is an error.
 """
 
 from __future__ import annotations
@@ -40,11 +42,18 @@ def _with_flag(schema: StructType) -> StructType:
     return StructType(fields + [StructField(EOI, BooleanType(), True)])
 
 
+def _exists(spark: SparkSession, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path)
+
+
 def bounded(spark: SparkSession, stream: DataFrame, folder: str, time_col: str,
             per_second: int = 1) -> tuple[DataFrame, Control]:
     """``stream`` plus an ``_eoi`` flag, unioned with the control stream in ``folder``."""
     schema = stream.schema
     flagged = _with_flag(schema)
+    if _exists(spark, folder) and not spark.read.schema(flagged).parquet(folder).where(EOI).isEmpty():
+        raise RuntimeError(f"the input recorded in {folder} has ended; start a new replay in a new work folder")
     spark.createDataFrame([], flagged).write.mode("append").parquet(folder)
     control = spark.readStream.schema(flagged).parquet(folder)
     data = stream.withColumn(EOI, F.lit(False))

@@ -28,6 +28,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from eventide.functions.udf import ship_by_value
 
 # Per bucket: JSON map from a key to [buffered rows, carry, released-until, deadline].
+# Hash buckets that keys share.  A checkpoint's state is found by bucket, so the
+# number must not follow settings that may change between runs.
+STATE_BUCKETS = 128
 BUCKET_STATE = StructType([StructField("keys", StringType())])
 
 
@@ -57,12 +60,14 @@ class OrderedHandler:
     seconds); ``order`` sorts released rows (nulls first).  ``release``
     receives the rows whose time is before ``until`` (the watermark in
     seconds, as ``Rows``) and a JSON-able ``carry`` dict, and returns output
-    rows (a list of dicts, or None) and the new carry.  ``wake`` gives the ``until`` at which the carry needs a call
+    rows (a list of dicts, or None) and the new carry.  With ``whole``, ``until`` stays 0
+    while later rows of the key wait, so that nothing is decided before them.  ``wake`` gives the ``until`` at which the carry needs a call
     even without new rows (or None); ``idle`` says when the carry can go.
     """
 
     columns: list[str]
     order: list[str]
+    whole: bool = False
     time_col: str = "ts_s"
     output: StructType
 
@@ -83,19 +88,12 @@ def _sort_key(positions: list[int]):
     return key
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return buckets
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(4 * partitions, 16)
-
-
 def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler,
-                    buckets: int | None = None) -> DataFrame:
+                    buckets: int = STATE_BUCKETS) -> DataFrame:
     """Apply ``handler`` per key in event-time order; the input must carry a watermark.
 
-    Keys are grouped into ``buckets`` hash buckets (default four per shuffle
-    partition), so one Python call serves many keys: Spark's per-group cost
+    Keys are grouped into ``buckets`` hash buckets (the same in every run
+    of a checkpoint), so one Python call serves many keys: Spark's per-group cost
     is paid per bucket, while each key keeps its own buffer, carry and
     deadline inside the bucket's state.  The bucket's timeout is the
     earliest deadline of its keys.
@@ -106,7 +104,7 @@ def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler,
     ti = cols.index(handler.time_col)
     sort_key = _sort_key([cols.index(c) for c in handler.order])
     out_cols = handler.output.fieldNames()
-    n_buckets = _bucket_count(df, buckets)
+    n_buckets = buckets
 
     def step(key: tuple, entry: list | None, new_rows: list, until: int):
         buf, carry, done = entry if entry else ([], {}, None)
@@ -118,11 +116,11 @@ def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler,
         rest = [r for r in buf if r[ti] >= until]
         out = None
         if ready or entry is None or carry:
-            out, carry = handler.release(key, Rows(ready, cols), carry, until)
+            out, carry = handler.release(key, Rows(ready, cols), carry, 0 if handler.whole and rest else until)
         done = until if done is None else max(done, until)
         needs = [min(r[ti] for r in rest) + 1] if rest else []
         w = handler.wake(carry)
-        if w is not None:
+        if w is not None and not (handler.whole and rest):
             needs.append(int(w))
         if not needs and handler.idle(carry, until):
             return out, None, None
@@ -166,7 +164,7 @@ def ordered_process(df: DataFrame, keys: Sequence[str], handler: OrderedHandler,
 
 
 def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide: int,
-                    per_ms: float, count_col: str = "cnt", buckets: int | None = None) -> DataFrame:
+                    per_ms: float, count_col: str = "cnt", buckets: int = STATE_BUCKETS) -> DataFrame:
     """Hopping-window counts per key on a stream, each window emitted once it closes.
 
     ``t`` is an integer time with ``per_ms`` units per millisecond of the
@@ -183,7 +181,7 @@ def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide
                                           StructField("window_end", LongType()),
                                           StructField(count_col, LongType())])
     out_cols = out_schema.fieldNames()
-    n_buckets = _bucket_count(df, buckets)
+    n_buckets = buckets
 
     def to_unit(ms: int) -> int:
         return int(ms * per_ms) if per_ms >= 1 else int(ms // int(round(1 / per_ms)))
@@ -255,7 +253,7 @@ def sliding_process(df: DataFrame, keys: Sequence[str], t: str, size: int, slide
                 wakes.append(new_entry[2])
         if kept:
             state.update((json.dumps(kept),))
-            state.setTimeoutTimestamp(max(to_ms(min(wakes)), state.getCurrentWatermarkMs() + 1))
+            state.setTimeoutTimestamp(max(to_ms(min(wakes)) - 1, state.getCurrentWatermarkMs() + 1))
         elif state.exists:
             state.remove()
         if outs:
