@@ -66,16 +66,17 @@ def trigram_features(raw: np.ndarray, offsets: np.ndarray, folded: np.ndarray) -
     return counts / np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-9)
 
 
-def linear_svm(x: np.ndarray, positive: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
-    """Weights (the last one the bias) that minimise squared hinge loss, both classes weighing the same."""
-    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
-    y = np.where(positive, 1, -1).astype(np.float32)
-    share = np.where(positive, 0.5 / max(1, positive.sum()), 0.5 / max(1, (~positive).sum())).astype(np.float32)
-    w = look = np.zeros(x.shape[1], np.float32)
+def linear_svm(x: np.ndarray, side: np.ndarray, penalty: float = 1e-4, steps: int = 150) -> np.ndarray:
+    """Weights (the last one the bias) that minimise squared hinge loss.
+
+    ``side`` is 1 or -1, and 0 for rows that take no part; both sides weigh the same.
+    """
+    y = side.astype(np.float32)
+    share = np.where(y > 0, 0.5 / max(1, (y > 0).sum()), np.where(y < 0, 0.5 / max(1, (y < 0).sum()), 0)).astype(np.float32)
+    w = look = np.zeros(x.shape[1] + 1, np.float32)
     for step in range(steps):
-        slack = np.maximum(0, 1 - y * (x @ look))
-        gradient = penalty * look - 2 * (share * y * slack) @ x
-        new = look - gradient / 4
+        pull = 2 * share * y * np.maximum(0, 1 - y * (x @ look[:-1] + look[-1]))
+        new = look - (penalty * look - np.append(pull @ x, pull.sum())) / 4
         look = new + step / (step + 3) * (new - w)
         w = new
     return w
@@ -130,17 +131,20 @@ def fit(texts: DataFrame, label: str = "lang") -> LanguageModel | None:
     rows = map_text(texts, make, [StructField("features", BinaryType())], [label]).collect()
     if not rows:
         return None
-    x = [np.frombuffer(r.features, np.float16).reshape(-1, BUCKETS) for r in rows]
     names = sorted({r[label] for r in rows})
-    y = np.repeat([names.index(r[label]) for r in rows], [len(f) for f in x])
-    x = np.concatenate(x).astype(np.float32)
+    size = [len(r.features) // (2 * BUCKETS) for r in rows]
+    y = np.repeat([names.index(r[label]) for r in rows], size)
+    x = np.empty((len(y), BUCKETS), np.float32)
+    for end in np.cumsum(size)[::-1].tolist():
+        part = np.frombuffer(rows.pop().features, np.float16).reshape(-1, BUCKETS)
+        x[end - len(part):end] = part
     known = [[names.index(m) for m in members if m in names] for members in FAMILIES.values()]
     alone = [[i] for i in range(len(names)) if not any(i in f for f in known)]
     families = [f for f in known if f] + alone
     family_of = np.array([next(k for k, f in enumerate(families) if i in f) for i in range(len(names))])
-    family_weights = np.stack([linear_svm(x, family_of[y] == k) for k in range(len(families))], 1)
+    family_weights = np.stack([linear_svm(x, np.where(family_of[y] == k, 1, -1)) for k in range(len(families))], 1)
     pairs = [p for f in families for p in combinations(f, 2)]
-    pair_weights = [linear_svm(x[(y == a) | (y == b)], y[(y == a) | (y == b)] == a) for a, b in pairs]
+    pair_weights = [linear_svm(x, (y == a).astype(int) - (y == b)) for a, b in pairs]
     return LanguageModel(names, families, family_weights, pairs, np.stack(pair_weights, 1) if pairs else np.zeros((1, 0)))
 
 
