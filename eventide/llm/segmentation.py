@@ -33,7 +33,7 @@ SAMPLES = 2
 # Exponent of the pieces' probabilities: lower ones spread the samples wider.
 SHARPNESS = 0.5
 UNKNOWN = -1
-SLICE = 2 << 20
+SLICE = 5 << 18
 # Slots of a table that rules out most strings that are no piece.
 SLOTS = 1 << 20
 
