@@ -113,13 +113,21 @@ class WordFinder:
             np.cumprod(self.up, out=self.up)
             np.cumprod(self.down, out=self.down)
 
-    def ranges(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-        """Hash of the values between each start and end."""
+    def sums(self, values: np.ndarray) -> np.ndarray:
+        """Weighted prefix sums, from which ``between`` takes hashes."""
         self._powers(len(values) + 1)
         sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * self.up[:len(values)], out=sums[1:])
+        return sums
+
+    def between(self, sums: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the summed values between each start and end."""
         return mix((sums[end] - sums[start]) * self.down[start])
 
+    def ranges(self, values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the values between each start and end."""
+        return self.between(self.sums(values), start, end)
+
     def find(self, raw: np.ndarray, offsets: np.ndarray) -> Words:
         """Words of the texts whose bytes are ``raw`` and which begin at ``offsets``."""
         inside = np.zeros(len(raw) + 2, bool)

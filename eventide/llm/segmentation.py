@@ -141,11 +141,12 @@ class Lattice:
         self.ids = np.full((n, longest), UNKNOWN, np.int32)
         weights = np.full((n, longest), -np.inf, np.float32)
         weights[:, 0] = v.weights[UNKNOWN]
+        sums = finder.sums(values)
         for k in range(1, longest + 1):
             place = np.flatnonzero(self.left >= k)
             if not len(place) or not len(v.hashes[k - 1]):
                 continue
-            hashes = finder.ranges(values, place, place + k)
+            hashes = finder.between(sums, place, place + k)
             maybe = v.likely[hashes & np.uint64(SLOTS - 1)]
             place, hashes = place[maybe], hashes[maybe]
             found = np.minimum(np.searchsorted(v.hashes[k - 1], hashes), len(v.hashes[k - 1]) - 1)
