@@ -16,7 +16,8 @@ MAX_CLICKS = 100
 GROUP = ["user_id", "ad_id", "day"]
 
 
-def _numbered(clicks: DataFrame, limit: int) -> DataFrame:
+def number_clicks(clicks: DataFrame, limit: int) -> DataFrame:
+    """The first ``limit`` clicks per (user, ad, UTC day) with ``day`` and ``click_no``."""
     order = [F.col("ts_s").asc_nulls_first(), F.col("province").asc_nulls_first(),
              F.col("city").asc_nulls_first()]
     w = Window.partitionBy(*GROUP).orderBy(*order)
@@ -25,10 +26,20 @@ def _numbered(clicks: DataFrame, limit: int) -> DataFrame:
             .where(F.col("click_no") <= limit))
 
 
+def split_clicks(numbered: DataFrame, max_clicks: int = MAX_CLICKS) -> tuple[DataFrame, DataFrame]:
+    """(passed clicks, warnings) of clicks numbered up to ``max_clicks + 2`` at least."""
+    n = F.col("click_no")
+    passed = numbered.where(n <= max_clicks + 1).select(
+        "user_id", "ad_id", "province", "city", "ts_s", "day", "click_no")
+    warnings = numbered.where(n == max_clicks + 2).select(
+        "user_id", "ad_id", "day", F.col("ts_s").alias("first_dropped_ts"),
+        F.lit(f"Click over {max_clicks} times today.").alias("msg"))
+    return passed, warnings
+
+
 def cap_clicks(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
     """Passed clicks: the first ``max_clicks + 1`` per (user, ad, UTC day), with day and click_no."""
-    return _numbered(clicks, max_clicks + 1).select(
-        "user_id", "ad_id", "province", "city", "ts_s", "day", "click_no")
+    return split_clicks(number_clicks(clicks, max_clicks + 1), max_clicks)[0]
 
 
 def blacklist(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
@@ -36,8 +47,4 @@ def blacklist(clicks: DataFrame, max_clicks: int = MAX_CLICKS) -> DataFrame:
 
     first_dropped_ts is the time of click number ``max_clicks + 2``.
     """
-    msg = f"Click over {max_clicks} times today."
-    return (_numbered(clicks, max_clicks + 2)
-            .where(F.col("click_no") == max_clicks + 2)
-            .select("user_id", "ad_id", "day", F.col("ts_s").alias("first_dropped_ts"),
-                    F.lit(msg).alias("msg")))
+    return split_clicks(number_clicks(clicks, max_clicks + 2), max_clicks)[1]

@@ -65,20 +65,27 @@ FROM ({_NUMBERED_SQL}) WHERE click_no = 102
 """
 
 
-def geo_statistics(clicks: DataFrame, max_clicks: int = ads.MAX_CLICKS) -> tuple[DataFrame, DataFrame]:
-    """(province counts over passed clicks, blacklist warnings)."""
-    passed = ads.cap_clicks(clicks, max_clicks)
-    return clicks_by_province(passed), ads.blacklist(clicks, max_clicks)
+def geo_statistics(clicks: DataFrame, target: str, max_clicks: int = ads.MAX_CLICKS) -> tuple[DataFrame, DataFrame]:
+    """Write (province counts over passed clicks, blacklist warnings) under ``target`` and read them back.
+
+    Clicks are numbered once; both outputs are made from the written numbers.
+    """
+    spark = clicks.sparkSession
+    numbered = ads.number_clicks(clicks, max_clicks + 2)
+    numbered.write.mode("overwrite").parquet(f"{target}/numbered")
+    passed, warnings = ads.split_clicks(
+        spark.read.schema(numbered.schema).parquet(f"{target}/numbered"), max_clicks)
+    outputs = {"counts": clicks_by_province(passed), "warnings": warnings}
+    for name, rows in outputs.items():
+        rows.write.mode("overwrite").parquet(f"{target}/{name}")
+    return tuple(spark.read.schema(rows.schema).parquet(f"{target}/{name}") for name, rows in outputs.items())
 
 
 def ad_geo_statistics(spark: SparkSession, folder: str) -> DataFrame:
     """Whole ad job: cap clicks, count passed clicks per province in sliding windows, and
     write the counts and, as a separate output, the blacklist warnings."""
-    target = run_dir(spark, "ad_geo_statistics")
-    counts, warnings = geo_statistics(load(spark, folder, "ad_clicks"))
-    warnings.write.mode("overwrite").parquet(f"{target}/warnings")
-    counts.write.mode("overwrite").parquet(f"{target}/counts")
-    return spark.read.parquet(f"{target}/counts")
+    counts, _ = geo_statistics(load(spark, folder, "ad_clicks"), run_dir(spark, "ad_geo_statistics"))
+    return counts
 
 
 AD_GEO_STATISTICS_SQL = f"""

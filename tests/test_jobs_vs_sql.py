@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import ads, behavior, logins, marketing, orders, sensors, text, traffic
+from eventide.plans import ads, behavior, customers, logins, marketing, orders, sensors, text, traffic
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -32,6 +32,12 @@ CASES = [
     (ads.ad_blacklist, ads.AD_BLACKLIST_SQL),
     (ads.ad_geo_statistics, ads.AD_GEO_STATISTICS_SQL),
     (ads.time_conversions, ads.TIME_CONVERSIONS_SQL),
+    (customers.ad_purchase_attribution, customers.AD_PURCHASE_ATTRIBUTION_SQL),
+    (customers.items_bought_together, customers.ITEMS_BOUGHT_TOGETHER_SQL),
+    (customers.user_profile_table, customers.USER_PROFILE_TABLE_SQL),
+    (customers.item_conversion_funnel, customers.ITEM_CONVERSION_FUNNEL_SQL),
+    (customers.channel_retention, customers.CHANNEL_RETENTION_SQL),
+    (customers.ad_click_sessions, customers.AD_CLICK_SESSIONS_SQL),
     (logins.login_fail_burst, logins.LOGIN_FAIL_BURST_SQL),
     (logins.login_fail_consecutive, logins.LOGIN_FAIL_CONSECUTIVE_SQL),
     (logins.login_fail_pattern, logins.LOGIN_FAIL_PATTERN_SQL),
