@@ -73,14 +73,11 @@ def receipt_audit(status: DataFrame, receipts: DataFrame, tolerance: int = LIMIT
     """
     rc = (receipts.where(F.col("ts_s").isNotNull() & (F.col("tx_id") != ""))
           .select(F.col("tx_id").alias("r_tx"), F.col("ts_s").alias("r_ts")).distinct())
-    paid = status.where(F.col("status") == "success")
-    cond = ((paid["tx_id"] == rc["r_tx"])
-            & (rc["r_ts"] >= paid["pay_ts"] - tolerance)
-            & (rc["r_ts"] <= paid["pay_ts"] + tolerance))
-    confirmed = paid.join(rc, cond, "left_semi").select("order_id", "create_ts",
-                                                         F.lit(True).alias("ok"))
-    return (status.join(confirmed, ["order_id", "create_ts"], "left")
-            .select(*status.columns,
-                    F.when(F.col("status") == "success",
-                           F.when(F.col("ok"), F.lit("matched")).otherwise(F.lit("missing")))
-                    .alias("receipt_status")))
+    near = ((F.col("tx_id") == F.col("r_tx"))
+            & F.col("r_ts").between(F.col("pay_ts") - tolerance, F.col("pay_ts") + tolerance))
+    rest = [c for c in status.columns if c not in ("order_id", "create_ts")]
+    audited = (status.join(rc, near, "left").groupBy("order_id", "create_ts")
+               .agg(*[F.first(c).alias(c) for c in rest], F.max("r_ts").alias("r_ts")))
+    return audited.select(*status.columns, F.when(
+        F.col("status") == "success",
+        F.when(F.col("r_ts").isNotNull(), F.lit("matched")).otherwise(F.lit("missing"))).alias("receipt_status"))

@@ -2,8 +2,9 @@
 and a general adjacent-step pattern.
 
 All three order a user's rows by event time with a tie-break, so results do
-not depend on arrival order.  Identical rows are first collapsed with a
-multiplicity; the per-user sort then handles distinct rows only.
+not depend on arrival order.  A user's rows are sorted apart in blocks of
+time, each of which also sees the end of the block before, so that one busy
+user is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -13,6 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.windows import pane_of
+
+BLOCK = 86_400
+
 
 def failure_bursts(events: DataFrame, user: str = "user_id", t: str = "ts_s",
                    is_failure: Column | None = None, limit: int = 2) -> DataFrame:
@@ -34,6 +39,18 @@ def failure_bursts(events: DataFrame, user: str = "user_id", t: str = "ts_s",
         .select(user, t, "failures"))
 
 
+def _in_blocks(events: DataFrame, t: str, within: int) -> DataFrame:
+    """Add ``_block`` and repeat the last ``within`` of each block in the next one.
+
+    Repeated rows have ``_block`` after their own time; they are context for
+    the rows that follow and give no match of their own.
+    """
+    size = max(BLOCK, within)
+    block = pane_of(F.col(t), size)
+    return events.withColumn("_block", F.explode(
+        F.when(F.col(t) > block + size - within, F.array(block, block + size)).otherwise(F.array(block))))
+
+
 def _order_cols(t: str, order: Sequence[str]) -> list[Column]:
     return [F.col(t).asc()] + [F.col(c).asc_nulls_first() for c in order]
 
@@ -51,12 +68,12 @@ def consecutive_failures(events: DataFrame, user: str = "user_id", t: str = "ts_
     """
     cols = [user, t] + [c for c in order if c not in (user, t)]
     distinct = events.groupBy(*cols).agg(F.count(F.lit(1)).alias("m"))
-    w = Window.partitionBy(user).orderBy(*_order_cols(t, [c for c in cols[2:]]))
-    prev = distinct.select(
-        user, t, kind, "m",
+    w = Window.partitionBy(user, "_block").orderBy(*_order_cols(t, cols[2:]))
+    prev = _in_blocks(distinct, t, within).select(
+        user, t, kind, "m", "_block",
         F.lag(kind).over(w).alias("prev_kind"),
         F.lag(t).over(w).alias("prev_t"),
-    ).where(F.col(kind) == failure)
+    ).where((F.col(kind) == failure) & (F.col(t) >= F.col("_block")))
     with_prev = ((F.col("prev_kind") == failure)
                  & (F.col(t) - F.col("prev_t") < within)).cast("int")
     self_pairs = F.col("m") - 1 if within > 0 else F.lit(0)
@@ -88,13 +105,13 @@ def adjacent_pattern(events: DataFrame, steps: Sequence[Column], within: int,
     if k < 1:
         raise ValueError("a pattern needs at least one step")
     flags = {f"_s{i}": s for i, s in enumerate(steps)}
-    w = Window.partitionBy(user).orderBy(*_order_cols(t, order))
-    staged = events.withColumns(flags)
+    w = Window.partitionBy(user, "_block").orderBy(*_order_cols(t, order))
+    staged = _in_blocks(events, t, within).withColumns(flags)
     lagged = {f"_m{i}": F.lag(f"_s{i}", k - 1 - i).over(w) for i in range(k - 1)}
     lagged["first_ts"] = F.lag(t, k - 1).over(w) if k > 1 else F.col(t)
     staged = staged.withColumns(lagged)
     cond = F.col(f"_s{k - 1}")
     for i in range(k - 1):
         cond = cond & F.coalesce(F.col(f"_m{i}"), F.lit(False))
-    cond = cond & (F.col(t) - F.col("first_ts") < within)
+    cond = cond & (F.col(t) - F.col("first_ts") < within) & (F.col(t) >= F.col("_block"))
     return staged.where(cond).select(*events.columns, "first_ts")

@@ -69,3 +69,11 @@ LOGIN_FAIL_PATTERN_SQL = f"""
 SELECT user_id, ip, event_type, ts_s, prev_ts AS first_ts
 FROM ({_ORDERED_SQL}) WHERE event_type = 'fail' AND prev_type = 'fail' AND ts_s - prev_ts < 2
 """
+
+
+LOGIN_TAKEOVER_SQL = """
+WITH l AS (SELECT *, lag(event_type) OVER w AS k2, lag(event_type, 2) OVER w AS k1, lag(ts_s, 2) OVER w AS t1
+           FROM logins WINDOW w AS (PARTITION BY user_id ORDER BY ts_s, event_type, ip NULLS FIRST))
+SELECT user_id, t1 AS first_fail_ts, ts_s AS success_ts, ip FROM l
+WHERE k1 = 'fail' AND k2 = 'fail' AND event_type = 'success' AND ts_s - t1 < 10
+"""

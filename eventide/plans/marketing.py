@@ -104,3 +104,10 @@ def window_function_udf(spark: SparkSession, folder: str, size_ms: int = SIZE_MS
                       seconds_to_ts("window_end", 1000).alias("window_end"),
                       "cnt", "users", seconds_to_ts("first_ms", 1000).alias("first_time"),
                       seconds_to_ts("last_ms", 1000).alias("last_time"))
+
+
+APP_USERS_SQL = """
+WITH m AS (SELECT *, max(ts_ms) OVER (PARTITION BY user_id) AS last_ms FROM marketing_events)
+SELECT user_id, last_ms, min(channel) AS channel FROM m WHERE ts_ms = last_ms
+GROUP BY ALL HAVING NOT coalesce(bool_or(behavior = 'UNINSTALL'), false)
+"""

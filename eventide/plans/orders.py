@@ -211,3 +211,12 @@ SELECT order_id, event_type, event_type = 'pay' AS is_pay, tx_id = '' AS tx_blan
        NOT (event_type = 'pay') AS not_pay
 FROM order_events
 """
+
+
+ORDER_STATUS_COUNTS_SQL = """
+WITH o AS (SELECT order_id, min(ts_s) FILTER (event_type = 'create') AS t, bool_or(event_type = 'pay') AS paid
+           FROM order_events WHERE event_type IN ('create', 'pay') GROUP BY ALL)
+SELECT CAST(make_timestamp(t * 1000000) AS DATE) AS day, CASE WHEN paid THEN 'paid' ELSE 'unpaid' END AS status,
+       count(*) AS orders
+FROM o WHERE t IS NOT NULL GROUP BY ALL
+"""

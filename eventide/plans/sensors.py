@@ -238,3 +238,10 @@ WITH h AS (
 m AS (SELECT id, (h * 10) % 4294967296 AS u FROM h)
 SELECT id, CAST(CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END AS INTEGER) AS hash FROM m
 """
+
+
+SENSOR_SILENCE_SQL = f"""
+WITH r AS (SELECT DISTINCT id, ts_s FROM ({SENSOR_TOPIC_INGEST_SQL})),
+n AS (SELECT id, ts_s, lead(ts_s) OVER (PARTITION BY id ORDER BY ts_s) AS next, max(ts_s) OVER () AS latest FROM r)
+SELECT id, ts_s AS last_ts FROM n WHERE latest > ts_s + 600 AND coalesce(next > ts_s + 600, true)
+"""

@@ -263,3 +263,59 @@ class ReceiptMatch(OrderedHandler):
 
     def idle(self, carry, until):
         return not carry
+
+
+class AdjacentSteps(OrderedHandler):
+    """Matches of caller-supplied steps on adjacent rows of a key, spanning less than ``within``.
+
+    ``steps`` are functions from a row (a dict of ``columns``) to true or
+    false, one for each row of a match; matches may overlap.  ``emit`` turns
+    the matching rows into an output row.
+    """
+
+    def __init__(self, steps, within: int, columns: list[str], order: list[str], output: StructType, emit):
+        self.steps, self.within, self.emit = list(steps), within, emit
+        self.columns, self.order, self.output = columns, order, output
+
+    def release(self, key, rows, carry, until):
+        k = len(self.steps)
+        last = [dict(zip(self.columns, r)) for r in carry.get("last", [])]
+        out = []
+        for row in rows.dicts():
+            last = [*last, row][-k:]
+            if (len(last) == k and last[-1][self.time_col] - last[0][self.time_col] < self.within
+                    and all(step(r) for step, r in zip(self.steps, last))):
+                out.append(self.emit(last))
+        keep = last[1 - k:] if k > 1 else []
+        return out or None, {"last": [[r[c] for c in self.columns] for r in keep]}
+
+    def idle(self, carry, until):
+        last = carry.get("last")
+        return not last or until - last[-1][self.columns.index(self.time_col)] >= self.within
+
+
+class KeyedFunction(OrderedHandler):
+    """A user function with state and a timer per key.
+
+    ``function(key, rows, state, until)`` gets a key's new rows in order (dicts
+    of ``columns``), the state it returned last (None at first) and the time
+    up to which all rows are known.  It returns output rows, a JSON-able state
+    (None drops the key) and the time at which it wants to be called again even
+    without new rows (or None).
+    """
+
+    def __init__(self, function, columns: list[str], order: list[str], output: StructType):
+        self.function, self.columns, self.order, self.output = function, columns, order, output
+
+    def release(self, key, rows, carry, until):
+        timer = carry.get("timer")
+        if not len(rows) and (timer is None or until < timer):
+            return None, carry
+        out, state, timer = self.function(key, rows.dicts(), carry.get("state"), until)
+        return out or None, {} if state is None else {"state": state, "timer": timer}
+
+    def wake(self, carry):
+        return carry.get("timer")
+
+    def idle(self, carry, until):
+        return not carry

@@ -4,15 +4,19 @@ folder in the shared folder: checkpoints, control streams and sinks live
 there.  Without ``work`` a run is a replay: it ends its input and closes all
 windows.  With ``work`` the log is taken to grow: windows stay open, and the
 next call with the same ``work`` goes on from the checkpoint without loss or
-repeats.  Library functions take source frames so live topics or folders
+repeats.  With ``every``, a trigger interval such as ``"10 seconds"``, a job keeps
+running and takes up rows as they arrive, until one of its queries is stopped.  Library functions take source frames so live topics or folders
 can be passed instead of the tables.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from eventide.functions.time import utc_day
 from eventide.operators import ranking
@@ -22,11 +26,11 @@ from eventide.sources.sensors import parse_sensor_messages
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import text_values
 from eventide.streaming import handlers
+from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.runner import (
-    batch_writer, bounded, data_rows, drain, read_batches, read_split, run_available,
-    split_batch_writer,
+    FAR_FUTURE_S, batch_writer, bounded, data_rows, drain, read_batches, read_split, split_batch_writer,
 )
-from eventide.streaming.state import ordered_process, sliding_process
+from eventide.streaming.state import OrderedHandler, ordered_process, sliding_process
 
 ET = "event_time"
 PAY_STATUSES = ["success", "timeout"]
@@ -36,10 +40,29 @@ TX_STATUSES = ["matched", "unmatched_pay", "unmatched_receipt"]
 class Job:
     """Paths of one streaming job's run."""
 
-    def __init__(self, spark: SparkSession, name: str, work: str | None = None):
+    def __init__(self, spark: SparkSession, name: str, work: str | None = None, every: str | None = None):
         use_utc(spark)
         self.spark = spark
         self.work = work or run_dir(spark, name)
+        self.every = every
+        self.queries: list[StreamingQuery] = []
+
+    def run(self, writers, controls=(), finish: bool = False, wait: bool = True,
+            at: int = FAR_FUTURE_S) -> None:
+        """Process the available input, or with ``every`` go on until a query is stopped or fails."""
+        if self.every is None:
+            drain(self.spark, writers, controls, finish, at)
+            return
+        self.queries += [make().trigger(processingTime=self.every).start() for make in writers]
+        if not wait:
+            return
+        while all(q.isActive for q in self.queries):
+            self.queries[0].awaitTermination(1)
+        for query in self.queries:
+            query.stop()
+        for query in self.queries:
+            if query.exception() is not None:
+                raise query.exception()
 
     def path(self, name: str) -> str:
         return f"{self.work}/{name}"
@@ -73,13 +96,14 @@ def page_views_job(job: Job, behavior: DataFrame, delay_s: int = 0, finish: bool
     counts = (views.groupBy(F.window(ET, "1 hour")).agg(F.count(F.lit(1)).alias("views"))
               .select(F.col("window.start").alias("window_start"),
                       F.col("window.end").alias("window_end"), "views"))
-    drain(job.spark, [job.file_sink(counts, "out")], [ctl], finish)
+    job.run([job.file_sink(counts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
-def page_views_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def page_views_stream(spark: SparkSession, folder: str, work: str | None = None,
+                      every: str | None = None) -> DataFrame:
     """Page views per hour from a growing behaviour log, one final row per closed hour."""
-    job = Job(spark, "page_views_stream", work)
+    job = Job(spark, "page_views_stream", work, every)
     return page_views_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
@@ -96,7 +120,7 @@ def unique_visitors_job(job: Job, behavior: DataFrame, delay_s: int = 0, finish:
             "visitors")
         out.write.mode("overwrite").parquet(f"{job.path('out')}/batch_id={batch_id}")
 
-    drain(job.spark, [job.batch_sink(users, "out", count_users)], [ctl], finish)
+    job.run([job.batch_sink(users, "out", count_users)], [ctl], finish)
     return _read_out(job, ["window_start", "window_end", "visitors"],
                      "window_start timestamp, window_end timestamp, visitors bigint")
 
@@ -109,9 +133,10 @@ def _ddl_schema(spark: SparkSession, ddl: str) -> StructType:
     return spark.createDataFrame([], ddl).schema
 
 
-def unique_visitors_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def unique_visitors_stream(spark: SparkSession, folder: str, work: str | None = None,
+                           every: str | None = None) -> DataFrame:
     """Exact hourly distinct page-view users from a growing behaviour log."""
-    job = Job(spark, "unique_visitors_stream", work)
+    job = Job(spark, "unique_visitors_stream", work, every)
     return unique_visitors_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
@@ -131,14 +156,15 @@ def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0,
     counts = views.groupBy(F.window(ET, "1 hour", "5 minutes"), "item_id").agg(
         F.count(F.lit(1)).alias("views"))
     ranked = _rank_batches(job, "item_id", "views", n)
-    drain(job.spark, [job.batch_sink(counts, "out", ranked)], [ctl], finish)
+    job.run([job.batch_sink(counts, "out", ranked)], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "item_id", "views"],
                      "window_end timestamp, rank int, item_id bigint, views bigint")
 
 
-def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None,
+                     every: str | None = None) -> DataFrame:
     """Top 3 items per one-hour window sliding by five minutes, each window published once closed."""
-    job = Job(spark, "hot_items_stream", work)
+    job = Job(spark, "hot_items_stream", work, every)
     return hot_items_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
@@ -165,15 +191,16 @@ def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5,
     src, ctl = _watermarked(job, hits, "t", 1, f"{delay_s} seconds")
     counts = sliding_process(data_rows(src, ET).select("url", "t", ET), ["url"], "t", 600, 5,
                              per_ms=0.001)
-    drain(job.spark, [job.batch_sink(counts, "out", _rank_pane_batches(job, "url", "hits", n)),
+    job.run([job.batch_sink(counts, "out", _rank_pane_batches(job, "url", "hits", n)),
                       job.file_sink(bad, "quarantine")], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "url", "hits"],
                      "window_end timestamp, rank int, url string, hits bigint")
 
 
-def hot_urls_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def hot_urls_stream(spark: SparkSession, folder: str, work: str | None = None,
+                    every: str | None = None) -> DataFrame:
     """Top 5 non-asset URLs per ten-minute window sliding by five seconds, from streamed log lines."""
-    job = Job(spark, "hot_urls_stream", work)
+    job = Job(spark, "hot_urls_stream", work, every)
     return hot_urls_job(job, stream_table(spark, folder, "access_log"), finish=work is None)
 
 
@@ -184,18 +211,48 @@ def marketing_job(job: Job, events: DataFrame, delay_ms: int = 0, finish: bool =
     kept = data_rows(src, ET, F.col("behavior") != "UNINSTALL")
     counts = sliding_process(kept.select("channel", "behavior", "ts_ms", ET), ["channel", "behavior"],
                              "ts_ms", 3_600_000, 1_000, per_ms=1)
-    drain(job.spark, [job.file_sink(counts, "out")], [ctl], finish)
+    job.run([job.file_sink(counts, "out")], [ctl], finish)
     out = job.spark.read.parquet(job.path("out"))
     return out.select(F.timestamp_millis("window_start").alias("window_start"),
                       F.timestamp_millis("window_end").alias("window_end"), "channel", "behavior", "cnt")
 
 
-def marketing_by_channel_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def marketing_by_channel_stream(spark: SparkSession, folder: str, work: str | None = None,
+                                every: str | None = None) -> DataFrame:
     """Marketing actions per channel and behavior, one hour sliding by one second, from a stream."""
-    job = Job(spark, "marketing_by_channel_stream", work)
+    job = Job(spark, "marketing_by_channel_stream", work, every)
     return marketing_job(job, stream_table(spark, folder, "marketing_events"), finish=work is None)
 
 
+def app_users_job(job: Job, events: DataFrame) -> DataFrame:
+    """user_id, last_ms, channel of users whose latest action is no uninstall.
+
+    Users who left stay in the stored table, marked ``gone`` and without a
+    channel, so that an older action that arrives late doesn't bring them back.
+    """
+    table = KeyedTable(job.spark, job.path("users"), "user_id bigint, last_ms bigint, gone boolean, channel string")
+
+    def latest(users: DataFrame) -> DataFrame:
+        # Per user and time first; the latest time then decides.
+        times = users.groupBy("user_id", "last_ms").agg(F.max("gone").alias("gone"), F.min("channel").alias("channel"))
+        last = times.groupBy("user_id").agg(F.max(F.struct("last_ms", "gone", "channel")).alias("last"))
+        return last.select("user_id", "last.last_ms", "last.gone",
+                           F.when(~F.col("last.gone"), F.col("last.channel")).alias("channel"))
+
+    rows = events.select("user_id", F.col("ts_ms").alias("last_ms"),
+                         F.coalesce(F.col("behavior") == "UNINSTALL", F.lit(False)).alias("gone"), "channel")
+    merge = table.merger(lambda users, batch: latest(users.unionByName(batch)))
+    job.run([job.batch_sink(rows, "users", merge)])
+    return table.read().where(~F.col("gone")).drop("gone")
+
+
+def app_users_table_stream(spark: SparkSession, folder: str, work: str | None = None,
+                           every: str | None = None) -> DataFrame:
+    """Stored table of current app users: actions insert or update a user, an uninstall deletes them."""
+    job = Job(spark, "app_users_table_stream", work, every)
+    return app_users_job(job, stream_table(spark, folder, "marketing_events"))
+
+
 # -------------------------------------------------------------------- ads
 
 CLICK_COLUMNS = ["user_id", "ad_id", "province", "city", "ts_s", "day", "click_no"]
@@ -222,14 +279,15 @@ def _capped(job: Job, clicks: DataFrame, delay_s: int, max_clicks: int):
 def ad_click_cap_job(job: Job, clicks: DataFrame, delay_s: int = 0,
                      max_clicks: int = 100, finish: bool = True) -> DataFrame:
     sink, ctl = _capped(job, clicks, delay_s, max_clicks)
-    drain(job.spark, [sink], [ctl], finish)
+    job.run([sink], [ctl], finish)
     return _read_out(job, CLICK_COLUMNS, "user_id bigint, ad_id bigint, province string, city string, "
                      "ts_s bigint, day date, click_no int", "passed")
 
 
-def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = None,
+                        every: str | None = None) -> DataFrame:
     """Click-fraud cap on a click stream; warnings go to their own sink."""
-    job = Job(spark, "ad_click_cap_stream", work)
+    job = Job(spark, "ad_click_cap_stream", work, every)
     return ad_click_cap_job(job, stream_table(spark, folder, "ad_clicks"), finish=work is None)
 
 
@@ -238,22 +296,24 @@ def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0,
     """Two chained streams: the cap writes passed clicks to a table in the work
     folder; a second stream reads that table and counts per province."""
     sink, ctl = _capped(job, clicks, delay_s, max_clicks)
-    drain(job.spark, [sink], [ctl], finish)
-    passed_schema = _ddl_schema(job.spark, "user_id bigint, ad_id bigint, province string, city string, "
-                                "ts_s bigint, day date, click_no int")
+    job.run([sink], [ctl], finish, wait=False)
+    # Reading the passed clicks once makes their folder, which the second stream may find before any click passed.
+    passed_schema = _read_out(job, CLICK_COLUMNS, "user_id bigint, ad_id bigint, province string, city string, "
+                              "ts_s bigint, day date, click_no int", "passed").schema
     passed = job.spark.readStream.schema(passed_schema).parquet(f"{job.path('passed')}/*")
     src, ctl2 = _watermarked(job, passed.select("province", "ts_s"), "ts_s", 1, f"{delay_s} seconds",
                              control="control_counts")
     counts = sliding_process(data_rows(src, ET), ["province"], "ts_s", 3600, 5, per_ms=0.001)
     text = counts.select(F.date_format(F.timestamp_seconds("window_end"), "yyyy/MM/dd-HH:mm:ss")
                          .alias("window_end"), "province", F.col("cnt").alias("clicks"))
-    drain(job.spark, [job.file_sink(text, "out")], [ctl2], finish)
+    job.run([job.file_sink(text, "out")], [ctl2], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
-def ad_geo_statistics_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def ad_geo_statistics_stream(spark: SparkSession, folder: str, work: str | None = None,
+                             every: str | None = None) -> DataFrame:
     """Whole ad job on a click stream: cap, province counts in sliding windows, warnings aside."""
-    job = Job(spark, "ad_geo_statistics_stream", work)
+    job = Job(spark, "ad_geo_statistics_stream", work, every)
     return ad_geo_job(job, stream_table(spark, folder, "ad_clicks"), finish=work is None)
 
 
@@ -263,13 +323,14 @@ def login_fail_job(job: Job, logins: DataFrame, delay_s: int = 3,
                    within: int = 2, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, logins, "ts_s", 1, f"{delay_s} seconds")
     warnings = ordered_process(data_rows(src, ET), ["user_id"], handlers.ConsecutiveFailures(within))
-    drain(job.spark, [job.file_sink(warnings, "out")], [ctl], finish)
+    job.run([job.file_sink(warnings, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
-def login_fail_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def login_fail_stream(spark: SparkSession, folder: str, work: str | None = None,
+                      every: str | None = None) -> DataFrame:
     """Consecutive failures under two seconds apart on a login stream with three seconds of disorder."""
-    job = Job(spark, "login_fail_stream", work)
+    job = Job(spark, "login_fail_stream", work, every)
     return login_fail_job(job, stream_table(spark, folder, "logins"), finish=work is None)
 
 
@@ -278,16 +339,42 @@ def login_burst_job(job: Job, logins: DataFrame, delay_s: int = 3,
     src, ctl = _watermarked(job, logins, "ts_s", 1, f"{delay_s} seconds")
     fails = data_rows(src, ET, F.col("event_type") == "fail")
     alerts = ordered_process(fails, ["user_id"], handlers.FailureBursts(limit))
-    drain(job.spark, [job.file_sink(alerts, "out")], [ctl], finish)
+    job.run([job.file_sink(alerts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
-def login_fail_burst_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def login_fail_burst_stream(spark: SparkSession, folder: str, work: str | None = None,
+                            every: str | None = None) -> DataFrame:
     """Failure-burst alerts on a login stream with three seconds of disorder."""
-    job = Job(spark, "login_fail_burst_stream", work)
+    job = Job(spark, "login_fail_burst_stream", work, every)
     return login_burst_job(job, stream_table(spark, folder, "logins"), finish=work is None)
 
 
+TAKEOVER = [lambda r: r["event_type"] == "fail", lambda r: r["event_type"] == "fail",
+            lambda r: r["event_type"] == "success"]
+TAKEOVER_ALERT = StructType([StructField("user_id", LongType()), StructField("first_fail_ts", LongType()),
+                             StructField("success_ts", LongType()), StructField("ip", StringType())])
+
+
+def login_steps_job(job: Job, logins: DataFrame, steps=TAKEOVER, within: int = 10, delay_s: int = 3,
+                    finish: bool = True) -> DataFrame:
+    """Alerts for adjacent logins of a user that satisfy ``steps`` one after the other within ``within`` seconds."""
+    src, ctl = _watermarked(job, logins, "ts_s", 1, f"{delay_s} seconds")
+    matches = ordered_process(data_rows(src, ET, F.col("ts_s").isNotNull()), ["user_id"], handlers.AdjacentSteps(
+        steps, within, ["user_id", "ts_s", "event_type", "ip"], ["ts_s", "event_type", "ip"], TAKEOVER_ALERT,
+        lambda rows: {"user_id": rows[-1]["user_id"], "first_fail_ts": rows[0]["ts_s"],
+                      "success_ts": rows[-1]["ts_s"], "ip": rows[-1]["ip"]}))
+    job.run([job.file_sink(matches, "out")], [ctl], finish)
+    return job.spark.read.schema(TAKEOVER_ALERT).parquet(job.path("out"))
+
+
+def login_takeover_stream(spark: SparkSession, folder: str, work: str | None = None,
+                          every: str | None = None) -> DataFrame:
+    """Alert when two failed logins in a row are directly followed by a success: a guessed password."""
+    job = Job(spark, "login_takeover_stream", work, every)
+    return login_steps_job(job, stream_table(spark, folder, "logins"), finish=work is None)
+
+
 # ----------------------------------------------------------------- orders
 
 def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
@@ -296,15 +383,16 @@ def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
     rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
     decided = ordered_process(rows, ["order_id"], handlers.PayStatus(limit))
     route = split_batch_writer(job.path("out"), "status", PAY_STATUSES)
-    drain(job.spark, [job.batch_sink(decided, "out", route)], [ctl], finish)
+    job.run([job.batch_sink(decided, "out", route)], [ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", PAY_STATUSES,
                      _ddl_schema(job.spark, "order_id bigint, create_ts bigint, pay_ts bigint"))
     return out.select("order_id", "create_ts", "status", "pay_ts")
 
 
-def order_pay_status_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def order_pay_status_stream(spark: SparkSession, folder: str, work: str | None = None,
+                            every: str | None = None) -> DataFrame:
     """Paid-in-time or timed-out per creation on an order-event stream; outputs split by status."""
-    job = Job(spark, "order_pay_status_stream", work)
+    job = Job(spark, "order_pay_status_stream", work, every)
     return pay_status_job(job, stream_table(spark, folder, "order_events"), finish=work is None)
 
 
@@ -317,13 +405,14 @@ def order_timeout_job(job: Job, events: DataFrame, delay_s: int = 0,
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
     rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
     alerts = ordered_process(rows, ["order_id"], handlers.TimeoutAlert(limit, retention))
-    drain(job.spark, [job.file_sink(alerts, "out")], [ctl], finish)
+    job.run([job.file_sink(alerts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
-def order_timeout_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def order_timeout_stream(spark: SparkSession, folder: str, work: str | None = None,
+                         every: str | None = None) -> DataFrame:
     """One alert per created order left unpaid 15 minutes after creation, on a stream."""
-    job = Job(spark, "order_timeout_stream", work)
+    job = Job(spark, "order_timeout_stream", work, every)
     return order_timeout_job(job, stream_table(spark, folder, "order_events"), finish=work is None)
 
 
@@ -350,28 +439,93 @@ def reconcile_job(job: Job, order_events: DataFrame, receipts: DataFrame, delay_
     rows = data_rows(pays, ET).unionByName(data_rows(rcs, ET))
     decided = ordered_process(rows, ["tx_id"], handlers.ReceiptMatch(before, after))
     route = split_batch_writer(job.path("out"), "status", TX_STATUSES)
-    drain(job.spark, [job.batch_sink(decided, "out", route)], [pay_ctl, receipt_ctl], finish)
+    job.run([job.batch_sink(decided, "out", route)], [pay_ctl, receipt_ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", TX_STATUSES, _ddl_schema(
         job.spark, "tx_id string, order_id bigint, pay_ts bigint, receipt_ts bigint, pay_channel string"))
     return out.select("tx_id", "status", "order_id", "pay_ts", "receipt_ts", "pay_channel")
 
 
-def tx_reconcile_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def tx_reconcile_stream(spark: SparkSession, folder: str, work: str | None = None,
+                        every: str | None = None) -> DataFrame:
     """Payments against receipts by tx_id within 15 minutes, on two streams; three outputs by status."""
-    job = Job(spark, "tx_reconcile_stream", work)
+    job = Job(spark, "tx_reconcile_stream", work, every)
     return reconcile_job(job, stream_table(spark, folder, "order_events"),
                          stream_table(spark, folder, "receipts"), finish=work is None)
 
 
-def keyed_state_udf(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def keyed_state_job(job: Job, inputs: list[DataFrame], keys: list[str], handler: OrderedHandler,
+                    delay_s: int = 0, finish: bool = True) -> DataFrame:
+    """Run ``handler`` with state and event-time timers per key over one or more inputs of like columns.
+
+    ``handlers.KeyedFunction`` makes a handler of a plain function.  Each input
+    has a watermark of its own on ``handler.time_col`` (whole seconds).
+    """
+    sources = [_watermarked(job, df, handler.time_col, 1, f"{delay_s} seconds", f"control_{i}")
+               for i, df in enumerate(inputs)]
+    rows = reduce(DataFrame.unionByName, [data_rows(src, ET) for src, _ in sources])
+    out = ordered_process(rows, keys, handler)
+    job.run([job.file_sink(out, "out")], [ctl for _, ctl in sources], finish)
+    return job.spark.read.schema(handler.output).parquet(job.path("out"))
+
+
+def keyed_state_udf(spark: SparkSession, folder: str, work: str | None = None,
+                    every: str | None = None) -> DataFrame:
     """A user handler with per-key state and event-time timers over two keyed inputs.
 
     The handler (``handlers.ReceiptMatch``) keeps the latest pay and receipt
     of each tx_id and decides when its timer, set past the tolerance, fires.
     """
-    job = Job(spark, "keyed_state_udf", work)
-    return reconcile_job(job, stream_table(spark, folder, "order_events"),
-                         stream_table(spark, folder, "receipts"), finish=work is None)
+    job = Job(spark, "keyed_state_udf", work, every)
+    inputs = [payment_side(stream_table(spark, folder, "order_events")),
+              receipt_side(stream_table(spark, folder, "receipts"))]
+    return keyed_state_job(job, inputs, ["tx_id"], handlers.ReceiptMatch(), finish=work is None)
+
+
+def order_counts_job(job: Job, events: DataFrame) -> DataFrame:
+    """Orders per creation day and payment status, published as retractions and additions.
+
+    Each micro-batch is merged into a table of orders; only the days and
+    statuses whose number changes are published, to ``changes``.  Returns the
+    numbers left after all changes.
+    """
+    spark = job.spark
+    orders = KeyedTable(spark, job.path("orders"), "order_id bigint, create_ts bigint, paid boolean")
+    counts = KeyedTable(spark, job.path("counts"), "day date, status string, orders bigint")
+    kind = F.col("event_type")
+    group = [utc_day(F.col("create_ts")).alias("day"),
+             F.when(F.col("paid"), F.lit("paid")).otherwise(F.lit("unpaid")).alias("status")]
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.groupBy("order_id").agg(F.min(F.when(kind == "create", F.col("ts_s"))).alias("create_ts"),
+                                             F.max(kind == "pay").alias("paid"))
+        before = orders.read(batch_id)
+        after = before.unionByName(seen).groupBy("order_id").agg(F.min("create_ts").alias("create_ts"),
+                                                                 F.max("paid").alias("paid"))
+        orders.replace(after, batch_id)
+        after = orders.read(batch_id + 1)
+        moved = (after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
+                 .where(F.col("create_ts").isNotNull()).groupBy(*group).agg(F.sum("n").alias("n")))
+        old = counts.read(batch_id)
+        new = (old.select("day", "status", F.col("orders").alias("old"), F.col("orders").alias("new"))
+               .unionByName(moved.select("day", "status", F.lit(0).cast("bigint").alias("old"), F.col("n").alias("new")))
+               .groupBy("day", "status").agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
+        changes = new.where(F.col("old") != F.col("new")).select("day", "status", F.inline(F.array(
+            F.struct(F.lit(0).alias("step"), F.lit(False).alias("is_add"), F.col("old").alias("orders")),
+            F.struct(F.lit(1).alias("step"), F.lit(True).alias("is_add"), F.col("new").alias("orders")))))
+        (changes.where(F.col("orders") > 0).orderBy("day", "status", "step").drop("step")
+         .write.mode("overwrite").parquet(f"{job.path('changes')}/batch_id={batch_id}"))
+        counts.replace(new.where(F.col("new") > 0).select("day", "status", F.col("new").alias("orders")), batch_id)
+
+    rows = events.where(kind.isin("create", "pay"))
+    job.run([job.batch_sink(rows, "changes", lambda b, i: None if b.isEmpty() else publish(b, i))])
+    return counts.read()
+
+
+def order_status_counts_stream(spark: SparkSession, folder: str, work: str | None = None,
+                               every: str | None = None) -> DataFrame:
+    """Live number of paid and unpaid orders per creation day, as a change stream and its result."""
+    job = Job(spark, "order_status_counts_stream", work, every)
+    return order_counts_job(job, stream_table(spark, folder, "order_events"))
 
 
 # ------------------------------------------------------------------- ticks
@@ -381,13 +535,14 @@ def late_rows_job(job: Job, ticks: DataFrame, delay_ms: int = 1000, finish: bool
     counts = (data_rows(src, ET, F.col("ts_ms").isNotNull())
               .groupBy("key", F.window(ET, "2 seconds")).agg(F.count(F.lit(1)).alias("cnt"))
               .select("key", F.col("window.start").alias("window_start"), "cnt"))
-    drain(job.spark, [job.file_sink(counts, "out")], [ctl], finish)
+    job.run([job.file_sink(counts, "out")], [ctl], finish)
     return job.spark.read.parquet(job.path("out"))
 
 
-def late_row_window_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def late_row_window_count(spark: SparkSession, folder: str, work: str | None = None,
+                          every: str | None = None) -> DataFrame:
     """Ticks per key in two-second windows, tolerating one second of disorder."""
-    job = Job(spark, "late_row_window_count", work)
+    job = Job(spark, "late_row_window_count", work, every)
     return late_rows_job(job, stream_table(spark, folder, "ticks"), finish=work is None)
 
 
@@ -409,39 +564,54 @@ def sensor_filter_job(job: Job, records: DataFrame, sensor: str = "sensor_1",
         writers.append(lambda: (messages.writeStream.format("kafka")
                                 .option("kafka.bootstrap.servers", servers).option("topic", topic)
                                 .option("checkpointLocation", job.checkpoint("topic"))))
-    for make in writers:
-        run_available(make())
+    job.run(writers)
     return job.spark.read.schema(ID_TEMPERATURE).csv(job.path("csv"))
 
 
-def sensor_filter_stream(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def sensor_filter_stream(spark: SparkSession, folder: str, work: str | None = None,
+                         every: str | None = None) -> DataFrame:
     """One sensor's readings from the topic stream, delivered to a CSV folder (and a topic)."""
-    job = Job(spark, "sensor_filter_stream", work)
+    job = Job(spark, "sensor_filter_stream", work, every)
     return sensor_filter_job(job, stream_table(spark, folder, "sensor_records"))
 
 
-def upsert_writer(path: str):
-    """``foreachBatch`` upsert of changed keys: each batch's rows land in ``batch_id=N``."""
-    return batch_writer(path)
+SILENCE = "id string, last_ts bigint"
+
+
+def sensor_silence_job(job: Job, records: DataFrame, limit: int = 600, delay_s: int = 0) -> DataFrame:
+    """id, last_ts: a sensor's last reading before more than ``limit`` seconds without one.
+
+    A sensor's readings form a session that stays open for ``limit`` seconds;
+    the alert is the session's end, as soon as readings of any sensor are later.
+    """
+    readings, _ = parse_sensor_messages(records)
+    src, ctl = _watermarked(job, readings.select("id", "ts_s"), "ts_s", 1, f"{delay_s} seconds")
+    active = data_rows(src, ET).groupBy("id", F.session_window(ET, f"{limit} seconds 1 millisecond").alias("s"))
+    silent = active.agg(F.max("ts_s").alias("last_ts")).select("id", "last_ts")
+    # An old marker starts the batch that publishes sessions already over, and ends none.
+    job.run([job.file_sink(silent, "out")], [ctl], finish=True, at=0)
+    return job.spark.read.schema(SILENCE).parquet(job.path("out"))
 
 
-def read_upserts(spark: SparkSession, path: str, key: str, value: str, schema: str) -> DataFrame:
-    """The keyed table: per key, the value of its latest upsert."""
-    read_batches(spark, path, _ddl_schema(spark, schema))
-    batches = spark.read.parquet(path).select(key, value, "batch_id")
-    return batches.groupBy(key).agg(F.max_by(value, "batch_id").alias(value))
+def sensor_silence_stream(spark: SparkSession, folder: str, work: str | None = None,
+                          every: str | None = None) -> DataFrame:
+    """Alert each time a sensor has sent no valid reading for more than ten minutes."""
+    job = Job(spark, "sensor_silence_stream", work, every)
+    return sensor_silence_job(job, stream_table(spark, folder, "sensor_records"))
 
 
 def sensor_upsert_job(job: Job, records: DataFrame) -> DataFrame:
     readings, _ = parse_sensor_messages(records)
     counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
-    run_available(job.batch_sink(counts, "table", upsert_writer(job.path("table")), mode="update")())
-    return read_upserts(job.spark, job.path("table"), "id", "cnt", "id string, cnt bigint")
+    table = KeyedTable(job.spark, job.path("table"), counts.schema)
+    job.run([job.batch_sink(counts, "table", table.upserts("id"), mode="update")])
+    return table.read()
 
 
-def sensor_count_upsert(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def sensor_count_upsert(spark: SparkSession, folder: str, work: str | None = None,
+                        every: str | None = None) -> DataFrame:
     """Keyed table of reading counts per sensor, upserted from a stream each micro-batch."""
-    job = Job(spark, "sensor_count_upsert", work)
+    job = Job(spark, "sensor_count_upsert", work, every)
     return sensor_upsert_job(job, stream_table(spark, folder, "sensor_records"))
 
 
@@ -450,13 +620,15 @@ def word_count_job(job: Job, lines: DataFrame) -> DataFrame:
 
     words = lines.where(F.col("value").isNotNull()).select(F.explode(tokens(F.col("value"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    run_available(job.batch_sink(counts, "table", upsert_writer(job.path("table")), mode="update")())
-    return read_upserts(job.spark, job.path("table"), "word", "cnt", "word string, cnt bigint")
+    table = KeyedTable(job.spark, job.path("table"), counts.schema)
+    job.run([job.batch_sink(counts, "table", table.upserts("word"), mode="update")])
+    return table.read()
 
 
-def topic_word_count(spark: SparkSession, folder: str, work: str | None = None) -> DataFrame:
+def topic_word_count(spark: SparkSession, folder: str, work: str | None = None,
+                     every: str | None = None) -> DataFrame:
     """Running word counts over text messages, changed words upserted per micro-batch."""
-    job = Job(spark, "topic_word_count", work)
+    job = Job(spark, "topic_word_count", work, every)
     # The lines play the part of UTF-8 message values, decoded as a topic's would be.
     messages = stream_table(spark, folder, "text_lines").select(F.col("line").cast("binary").alias("value"))
     return word_count_job(job, text_values(messages))

@@ -52,7 +52,8 @@ def bounded(spark: SparkSession, stream: DataFrame, folder: str, time_col: str,
     """``stream`` plus an ``_eoi`` flag, unioned with the control stream in ``folder``."""
     schema = stream.schema
     flagged = _with_flag(schema)
-    if _exists(spark, folder) and not spark.read.schema(flagged).parquet(folder).where(EOI).isEmpty():
+    if _exists(spark, folder) and not spark.read.schema(flagged).parquet(folder).where(
+            F.col(EOI) & (F.col(time_col) >= FAR_FUTURE_S * per_second)).isEmpty():
         raise RuntimeError(f"the input recorded in {folder} has ended; start a new replay in a new work folder")
     spark.createDataFrame([], flagged).write.mode("append").parquet(folder)
     control = spark.readStream.schema(flagged).parquet(folder)
@@ -60,10 +61,15 @@ def bounded(spark: SparkSession, stream: DataFrame, folder: str, time_col: str,
     return data.unionByName(control), Control(folder, schema, time_col, per_second)
 
 
-def end_input(spark: SparkSession, control: Control) -> None:
-    """Append the end-of-input marker to a control stream."""
+def end_input(spark: SparkSession, control: Control, at: int = FAR_FUTURE_S) -> None:
+    """Append a marker row to a control stream.
+
+    By default its time is past every event and ends the input.  With an old
+    time (``at=0``) it only starts one more micro-batch, which publishes what
+    the watermark has passed already.
+    """
     row = {f.name: None for f in control.schema.fields}
-    row[control.time_col] = FAR_FUTURE_S * control.per_second
+    row[control.time_col] = at * control.per_second
     row[EOI] = True
     spark.createDataFrame([row], _with_flag(control.schema)).write.mode("append").parquet(control.folder)
 
@@ -78,7 +84,7 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def drain(spark: SparkSession, writers: Sequence[Callable[[], DataStreamWriter]],
-          controls: Sequence[Control], finish: bool = True) -> None:
+          controls: Sequence[Control], finish: bool = True, at: int = FAR_FUTURE_S) -> None:
     """Run queries over the available input, then end the input and run them to the end.
 
     The marker is sent twice: a micro-batch evicts state with the watermark
@@ -86,6 +92,7 @@ def drain(spark: SparkSession, writers: Sequence[Callable[[], DataStreamWriter]]
     input, so the second marker's batch is the one that closes everything.
     With ``finish=False`` only the available input is processed, as a live
     job does before it is stopped; a later run resumes from the checkpoint.
+    ``at`` is the marker's time, see ``end_input``.
     """
     for make in writers:
         run_available(make())
@@ -93,7 +100,7 @@ def drain(spark: SparkSession, writers: Sequence[Callable[[], DataStreamWriter]]
         return
     for _ in range(2):
         for control in controls:
-            end_input(spark, control)
+            end_input(spark, control, at)
         for make in writers:
             run_available(make())
 

@@ -31,6 +31,10 @@ CASES = [
     (jobs.sensor_filter_stream, sensors.SENSOR_SQL_FILTER_SQL),
     (jobs.sensor_count_upsert, sensors.SENSOR_COUNT_JDBC_SQL),
     (jobs.topic_word_count, text.WORD_COUNT_SQL),
+    (jobs.app_users_table_stream, marketing.APP_USERS_SQL),
+    (jobs.login_takeover_stream, logins.LOGIN_TAKEOVER_SQL),
+    (jobs.order_status_counts_stream, orders.ORDER_STATUS_COUNTS_SQL),
+    (jobs.sensor_silence_stream, sensors.SENSOR_SILENCE_SQL),
 ]
 
 
