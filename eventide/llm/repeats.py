@@ -112,14 +112,15 @@ def _stretches(words: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarr
     new[1:] = (best[1:] != best[:-1]) | (row[1:len(best)] != row[:len(best) - 1]) | (whole[1:] != whole[:-1])
     start = np.flatnonzero(new & whole)
     size = np.diff(np.append(np.flatnonzero(new), len(best)))[whole[new]]
-    # In periodic text one representative serves windows that equal each other.
+    # In periodic text one representative serves windows that equal each other.  Windows that do not
+    # overlap share one only if it occurs in both, so long stretches are always compared whole.
     periodic = np.zeros(len(words), bool)
     for p in range(1, WINDOW):
         periodic[p:] |= words[p:] == words[:-p]
     sums = np.concatenate([[0], np.cumsum(periodic)])
     full = np.concatenate([[0], np.cumsum(sums[WINDOW:] - sums[:-WINDOW] == WINDOW)])
-    within = np.flatnonzero(full[start + size] > full[start])
-    known = np.zeros(len(start), bool)
+    known = size > WINDOW
+    within = np.flatnonzero(~known & (full[start + size] > full[start]))
     for i in within:
         part = words[start[i]:start[i] + size[i] + WINDOW - 1]
         windows = np.lib.stride_tricks.sliding_window_view(part, WINDOW)

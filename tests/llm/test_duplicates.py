@@ -92,9 +92,20 @@ def test_contamination_matches_brute_force(spark):
             len(words), len(hit), sorted(found), bool(hit)), i
 
 
-def test_repeats_match_brute_force(spark):
-    seen, got = set(), {r.doc_id: r for r in repeats.remove_repeats(documents(spark)).collect()}
-    for i, text in enumerate(texts()):
+def refrains() -> list[str]:
+    """Made up: a phrase that recurs every few words, between verses that recur later."""
+    made = []
+    for i in range(60):
+        phrase, *verses = (" ".join(f"d{i}{part}{j}" for j in range(n)) for part, n in (("p", 4 + i % 9), ("v", 3 + i % 7), ("w", 5 + i % 5)))
+        made.append(" ".join([phrase, verses[0], phrase, verses[1]] * 2))
+    return made
+
+
+@pytest.mark.parametrize("made", [texts, refrains])
+def test_repeats_match_brute_force(spark, made):
+    docs = spark.createDataFrame(list(enumerate(made())), "doc_id long, text string")
+    seen, got = set(), {r.doc_id: r for r in repeats.remove_repeats(docs).collect()}
+    for i, text in enumerate(made()):
         words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
         gone = [False] * len(words)
         for j in range(len(words) - 19):
