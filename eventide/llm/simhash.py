@@ -99,7 +99,7 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int, tile: int) -> Ite
     """Links within each bucket of a sorted stream (choice, key, part, fingerprint, doc_id).
 
     Members of a bucket above ``tile`` come out unlinked with the number of
-    their part, for the caller to deal out.
+    their part, for the caller to deal out.  No part has more than ``tile``.
     """
     kept: list[np.ndarray] = []
     part, open_bucket = 0, None
@@ -137,7 +137,10 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int, tile: int) -> Ite
         if open_bucket:
             mine = int((rows[:, :3] == np.array(open_bucket)).all(1).sum())
             if mine < len(rows):
-                yield out(rows[:mine, 3], rows[:mine, 4], open_bucket[:2], part)
+                for i in range(0, mine, tile):
+                    end = min(i + tile, mine)
+                    yield out(rows[i:end, 3], rows[i:end, 4], open_bucket[:2], part)
+                    part += 1
                 rows, open_bucket, part = rows[mine:], None, 0
         last = tuple(rows[-1, :3].tolist())
         cut = int(np.flatnonzero((rows[:, :3] != rows[-1, :3]).any(1)).max(initial=-1)) + 1
@@ -150,7 +153,7 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int, tile: int) -> Ite
         kept = [rows] if len(rows) else []
     if kept:
         rows = np.concatenate(kept)
-        if open_bucket:
+        if open_bucket == tuple(rows[0, :3].tolist()):
             yield out(rows[:, 3], rows[:, 4], open_bucket[:2], part)
         else:
             yield from close(rows)
@@ -183,7 +186,7 @@ def links(prints: DataFrame, scratch: Scratch, max_bits: int = MAX_BITS, tile: i
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("choice", "key", (F.least("part", "other") * F.col("parts") + F.greatest("part", "other")).alias("part"),
                      F.col("a").alias("fingerprint"), F.col("b").alias("doc_id")))
-    return near.union(scratch.write(compared(tiles, 2 * tile + 1)).select("a", "b"))
+    return near.union(scratch.write(compared(tiles, 2 * tile + 1)).where("choice < 0").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:

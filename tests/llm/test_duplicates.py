@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -54,6 +55,32 @@ def test_links_join_all_close_fingerprints_however_buckets_are_split(spark, tile
     assert {i: got.get(i, i) for i in range(len(values))} == expected
 
 
+@pytest.mark.parametrize("batch", [3, 7])
+def test_large_buckets_are_cut_into_whole_parts_across_batches(spark, batch):
+    tile, sizes = 8, [*range(1, 40), 8, 3]
+    rows = np.array([(0, key, 0, i, 100 * key + i) for key, size in enumerate(sizes) for i in range(size)])
+    stream = [pa.RecordBatch.from_arrays([pa.array(c) for c in rows[i:i + batch].T], names=list("ckpfd"))
+              for i in range(0, len(rows), batch)]
+    parts = {}
+    for r in pa.Table.from_batches(simhash._compare(iter(stream), 3, tile)).to_pylist():
+        if r["choice"] >= 0:
+            parts.setdefault((r["key"], r["part"]), []).append(r["b"])
+    assert max(map(len, parts.values())) <= tile
+    for key in {k for k, _ in parts}:
+        assert sorted(i for (k, _), ids in parts.items() if k == key for i in ids) == [100 * key + i for i in range(sizes[key])]
+    # Made up: fingerprints that are negative as signed numbers, in one chain of small steps.
+    chain = [(-(1 << 40) + (i ^ i >> 1), i) for i in range(60)]
+    scratch = Scratch(spark, "test")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(batch))
+    try:
+        frame = spark.createDataFrame(chain, "fingerprint long, doc_id long")
+        got = {r.node: r.component for r in components(simhash.links(frame, scratch, tile=tile), scratch).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert [got.get(i, i) for i in range(60)] == [0] * 60
+
+
 def test_one_of_each_group_stays_and_rows_keep_their_columns(spark):
     docs = documents(spark)
     kept = simhash.keep_one(docs)
