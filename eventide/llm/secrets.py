@@ -41,8 +41,14 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"[0-9a-f]{32,}", least=32),
 )
+# A key runs to its END line if no other line of dashes comes first.  Without one it runs through its
+# header fields and base64 lines; the last line may be short.
+_BREAK = r"""(?:[\s"',;>#*|]|\\[nrt]|\+\s)++"""
+_KEY_TO_END = r"[^-]*+(?:-(?!----)[^-]*+)*+-----END [A-Z ]{0,20}PRIVATE KEY-----"
+_KEY_LINES = (rf"(?:(?:{_BREAK}[A-Za-z-]+:\x20[^\s\\]++)*+"
+              rf"(?:{_BREAK}[A-Za-z0-9+/]{{16,}}+={{0,2}})++(?:{_BREAK}[A-Za-z0-9+/]++={{0,2}})?)?")
 EXTRA_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{_KEY_TO_END}|{_KEY_LINES})"),
     Rule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),

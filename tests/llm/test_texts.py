@@ -31,6 +31,21 @@ def test_secrets_match_plain_expressions(spark):
     assert [r.text for r in secrets.redact(docs).where("doc_id IN (0, 6)").orderBy("doc_id").collect()] == ["x [secret]' y", None]
 
 
+def test_private_keys_are_masked_whole(spark):
+    # Made up: random base64 lines, no real key.
+    rng = np.random.default_rng(4)
+    lines = ["".join(rng.choice(list("ABCDEFGHabcdefgh0123456789+/"), n)) for n in (64, 64, 64, 21)]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0123456789ABCDEF", ""]
+    cases = [(f"é {gap.join([begin, *more, *lines, *last])}{after}", f"é [secret]{after}")
+             for gap in ("\n", "\r\n", "\\n", " ", "\n    ") for more in ([], fields)
+             for last, after in (([end], "\nmore text"), ([], ""), ([], ".\nmore text"), ([], "\n-----\nmore text"))]
+    cases += [(f"{begin}, a header alone", "[secret], a header alone"),
+              (f"{begin}\n{lines[0]}\n\n{begin}\n{lines[1]}\n{end} x", "[secret]\n\n[secret] x")]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    assert [r.text for r in secrets.redact(docs).orderBy("doc_id").collect()] == [clean for _, clean in cases]
+
+
 def test_trigram_queries():
     assert secrets.query_of(secrets.Rule("k", "AKIA[A-Z]+")) == ("and", (b"aki", b"kia"))
     assert secrets.query_of(secrets.Rule("k", "[0-9a-f]{32,}")) is True
