@@ -81,6 +81,17 @@ def test_scores_match_exact_counts(spark, monkeypatch, common):
     assert got[1].score > got[1].base_score
 
 
+def test_scores_do_not_depend_on_the_size_that_a_filter_may_have(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BUCKET", 1 << 10)
+    docs = documents(spark)
+    score = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, docs.where("doc_id % 3 > 0")).collect()}
+    whole = score()
+    monkeypatch.setattr(language_model, "MOST_BITS", 1 << 10)
+    for bits in (1 << 10, 1 << 16):
+        monkeypatch.setattr(language_model, "SHARD_BITS", bits, raising=False)
+        assert score() == pytest.approx(whole)
+
+
 def test_empty_training_and_empty_input(spark):
     got = language_model.score_texts(documents(spark), no_documents(spark)).collect()
     assert len(got) == len(texts()) and all(r.n_known == 0 and r.train_tokens == 0 for r in got)
