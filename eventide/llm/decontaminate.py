@@ -118,8 +118,8 @@ def _slot_bitmap(items: DataFrame) -> tuple[np.ndarray, list[int]]:
     return bits.ravel(), sorted({s for r in rows for s in r.sizes if s < WINDOW})
 
 
-def document_fingerprints(docs: DataFrame, bitmap: np.ndarray, short: list[int]) -> DataFrame:
-    """``doc_id``, ``n_words`` and those fingerprints that may also be an item's."""
+def document_fingerprints(docs: DataFrame, bitmap: np.ndarray, short: list[int], keep: str = "doc_id") -> DataFrame:
+    """Column ``keep``, ``n_words`` and those fingerprints that may also be an item's."""
     shared = docs.sparkSession.sparkContext.broadcast(bitmap)
 
     def make():
@@ -150,7 +150,7 @@ def document_fingerprints(docs: DataFrame, bitmap: np.ndarray, short: list[int])
             return [pa.concat_arrays(counts), pa.concat_arrays(prints)]
         return work
 
-    return map_text(docs, make, _FIELDS, ["doc_id"])
+    return map_text(docs, make, _FIELDS, [keep])
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,10 +173,10 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["row"].take(hit), batch["item_id"].take(hit), start, stop], names=["row", "item_id", "start", "end"])
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, keep: str = "doc_id") -> DataFrame:
     """For every document, how many of its words lie in benchmark windows, and of which items.
 
-    Columns ``doc_id``, ``n_words``, ``n_hit``, ``n_items``, ``items`` (ids as
+    Columns ``keep``, ``n_words``, ``n_hit``, ``n_items``, ``items`` (ids as
     sorted strings) and ``contaminated``.  Words are letters and digits, A-Z
     folded.  Null texts have no words.  Rows are told apart by position, so
     repeated and null doc_ids keep their own results; items without an id are
@@ -185,7 +185,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "contamination")
     items = scratch.write(item_fingerprints(benchmark.where("item_id IS NOT NULL")))
     bitmap, short = _slot_bitmap(items)
-    scanned = scratch.write(document_fingerprints(docs, bitmap, short)
+    scanned = scratch.write(document_fingerprints(docs, bitmap, short, keep)
                             .withColumn("row", F.monotonically_increasing_id()))
     meetings = (scanned.select("row", F.explode("prints").alias("p")).select("row", "p.*")
                 .join(items, ["h", "size"]).select("row", "item_id", "at", "size", "words", "item_words"))
@@ -197,8 +197,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                          s.n + greatest(0, x.end - greatest(s.upto, x.start)) AS n), s -> s.n)""")
     found = hits.groupBy("row").agg(covered.alias("n_hit"),
                                     F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
-    return (scanned.select("row", "doc_id", "n_words").join(found, "row", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+    return (scanned.select("row", keep, "n_words").join(found, "row", "left")
+            .select(keep, "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
                     F.coalesce(F.size("items"), F.lit(0)).cast("long").alias("n_items"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     F.col("n_hit").isNotNull().alias("contaminated")))
@@ -213,6 +213,6 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Filter stage: documents without any benchmark window stay."""
-    bad = contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    """Filter stage: documents without any benchmark window stay, whatever their doc_id."""
+    whole = docs.select(F.struct(*docs.columns).alias("whole"), "text")
+    return contamination(whole, benchmark, "whole").where("NOT contaminated").select("whole.*")

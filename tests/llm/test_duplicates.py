@@ -119,6 +119,15 @@ def test_contamination_matches_brute_force(spark):
             len(words), len(hit), sorted(found), bool(hit)), i
 
 
+def test_contaminated_rows_go_whatever_their_id(spark):
+    rows = [(None, prose(5, 30)), (None, prose(6, 30)), (1, prose(5, 30)), (1, prose(7, 30)), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([(1, prose(5, 30))], "item_id long, text string")
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[1], rows[3], rows[4]], key=str)
+
+
 def refrains() -> list[str]:
     """Made up: a phrase that recurs every few words, between verses that recur later."""
     made = []
