@@ -106,7 +106,7 @@ class WordFinder:
 
     def _powers(self, n: int) -> None:
         if n > len(self.up):
-            n = max(n, SLICE_BYTES + 1)
+            n = max(n, 2 * len(self.up), 1 << 16)
             self.up = np.full(n, _BASE)
             self.down = np.full(n, _INVERSE)
             self.up[0] = self.down[0] = 1

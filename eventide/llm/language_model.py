@@ -37,6 +37,8 @@ BITS_PER_ENTRY = 14
 PROBES = 2
 # Words whose exact counts every task holds; the others' are joined.
 COMMON_WORDS = 1 << 19
+# Text scored at once.
+SCORED_BYTES = 1 << 19
 PSEUDO_COUNT = 0.1
 # Weight of the word's own probability beside the counts of pairs.
 BACKING = 2.0
@@ -339,7 +341,7 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: tuple[str, ...] = ("
 
         def work(texts: pa.Array) -> list[pa.Array]:
             out = [[] for _ in range(5)]
-            for _, _, raw, offsets in slices(texts):
+            for _, _, raw, offsets in slices(texts, SCORED_BYTES):
                 token, before, first = tokens(finder.find(raw, offsets))
                 rows = len(first) - 1
                 codes, unique = pd.factorize(token)

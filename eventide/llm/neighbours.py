@@ -22,6 +22,8 @@ from eventide.llm.scratch import Scratch
 GROUP = 8
 BITS = 7
 BLOCK = 2048
+# Queries compared with a block at once, and the relative error of a rough distance.
+ASKED, ROUNDING = 64, 1e-12
 # Vectors on which the curves' ranges and the window are fitted, and queries among them.
 SAMPLE, SAMPLE_QUERIES = 8192, 300
 RECALL = 0.96
@@ -106,17 +108,19 @@ def _nearest(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBat
                 vectors = np.concatenate([vectors, rows[a:b]])[first]
                 continue
             squares = (vectors ** 2).sum(1)
-            for i in range(a, b, 256):
-                asked, who = rows[i:min(b, i + 256)], names[i:min(b, i + 256)]
+            for i in range(a, b, ASKED):
+                asked, who = rows[i:min(b, i + ASKED)], names[i:min(b, i + ASKED)]
                 rough = squares - 2 * asked @ vectors.T
                 rough[who[:, None] == ids] = np.inf
-                most = min(k + 4, len(ids))
-                top = np.argpartition(rough, most - 1, 1)[:, :most]
-                exact = np.sqrt(((vectors[top] - asked[:, None]) ** 2).sum(2))
-                order = np.lexsort((ids[top], exact), axis=1)[:, :k]
-                top, exact = np.take_along_axis(top, order, 1), np.take_along_axis(exact, order, 1)
-                keep = ids[top] != who[:, None]
-                found.append((np.repeat(who, keep.sum(1)), ids[top][keep], exact[keep]))
+                last = np.partition(rough, min(k, len(ids)) - 1, 1)[:, min(k, len(ids)) - 1]
+                # Whatever may tie with the last one is ranked exactly.
+                unsure = ROUNDING * (squares.max() + (asked ** 2).sum(1))
+                query, near = np.nonzero((rough <= (last + unsure)[:, None]) & (rough < np.inf))
+                exact = np.sqrt(((vectors[near] - asked[query]) ** 2).sum(1))
+                order = np.lexsort((ids[near], exact, query))
+                query = query[order]
+                first = np.arange(len(query)) - np.searchsorted(query, query) < k
+                found.append((who[query[first]], ids[near[order[first]]], exact[order[first]]))
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate([f[i] for f in found])) for i in range(3)],
                                              names=["query", "near", "score"])
@@ -128,7 +132,8 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 10) -> DataFrame:
     ``vectors`` has vec_id and embedding.  Nearness is Euclidean distance in
     double precision, ties go to the smaller vec_id.  Null and zero vectors,
     those with a null or non-finite component, without a vec_id or of another
-    length than most take no part.  Equal vectors are searched for once.
+    length than most take no part.  Equal vectors are searched for once, and
+    repeated rows count once.
     """
     spark = vectors.sparkSession
     scratch = Scratch(spark, "nearest")
@@ -144,7 +149,7 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 10) -> DataFrame:
     order = Window.partitionBy("vector").orderBy("vec_id")
     groups = scratch.write(sound.withColumn("n", F.row_number().over(order)).where(F.col("n") <= k + 1)
                            .groupBy("vector").agg(F.min("vec_id").alias("id"), F.sort_array(F.collect_set("vec_id")).alias("ids")))
-    asked = scratch.write(sound.where(queries).join(groups.select("vector", "id"), "vector").select("vec_id", "id"))
+    asked = scratch.write(sound.where(queries).join(groups.select("vector", "id"), "vector").select("vec_id", "id").distinct())
     count = groups.count()
     sample = groups.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
     sample = np.stack(sample.vector.to_numpy())
@@ -179,7 +184,7 @@ def nearest(vectors: DataFrame, queries: F.Column, k: int = 10) -> DataFrame:
                .select("query", "score", F.explode("ids").alias("other")))
     rank = Window.partitionBy("query_id").orderBy("score", "other")
     return (asked.select(F.col("vec_id").alias("query_id"), F.col("id").alias("query")).join(members, "query")
-            .where("other <> query_id").withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
+            .where("other <> query_id").groupBy("query_id", "other").agg(F.min("score").alias("score")).withColumn("rank", F.row_number().over(rank)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("other").alias("vec_id"), "score"))
 
 

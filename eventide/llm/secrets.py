@@ -184,11 +184,12 @@ def _scanner(rules: Sequence[Rule]):
             index.build(raw, offsets)
             for number, (rule, query, expression) in enumerate(zip(rules, queries, compiled)):
                 for i in index.texts(query, end - first).tolist():
-                    text = data[offsets[i]:offsets[i + 1]]
+                    text, upto, chars = data[offsets[i]:offsets[i + 1]], 0, 0
                     for m in expression.finditer(text):
                         if m.end(rule.group) - m.start(rule.group) >= rule.least:
-                            start = len(text[:m.start()].decode())
-                            spans[first + i].append((start, number, start + len(m[0].decode())))
+                            start = chars + len(text[upto:m.start()].decode())
+                            upto, chars = m.end(), start + len(m[0].decode())
+                            spans[first + i].append((start, number, chars))
         return [sorted(s) for s in spans]
 
     return scan

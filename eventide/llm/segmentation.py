@@ -33,7 +33,7 @@ SAMPLES = 2
 # Exponent of the pieces' probabilities: lower ones spread the samples wider.
 SHARPNESS = 0.5
 UNKNOWN = -1
-SLICE = 5 << 18
+SLICE = 1 << 19
 # Slots of a table that rules out most strings that are no piece.
 SLOTS = 1 << 20
 
@@ -154,9 +154,10 @@ class Lattice:
             ids = v.ids[k - 1][found[hit]]
             self.ids[place[hit], k - 1] = ids
             weights[place[hit], k - 1] = v.weights[ids]
-        # Total weight of all endings from each place on, words' last characters first.
-        ending, chance = np.zeros(n), np.zeros_like(weights)
-        order = np.argsort(self.left, kind="stable")
+        # Total weight of all endings from each place on, words' last characters first.  A place's chances take the
+        # place of its weights, which are not read again.
+        ending = np.zeros(n)
+        order = np.argsort(self.left.astype(np.uint16) if n and self.left.max() < 1 << 16 else self.left, kind="stable")
         cuts = np.searchsorted(self.left[order], np.arange(1, self.left.max(initial=0) + 2))
         for d, (a, b) in enumerate(zip(cuts, cuts[1:]), 1):
             place, reach = order[a:b], min(d, longest)
@@ -167,16 +168,26 @@ class Lattice:
             ways = np.exp(ways - top[:, None])
             total = ways.sum(1)
             ending[place] = top + np.log(total)
-            chance[place, :reach] = ways / total[:, None]
-        self.chance = chance
-        self.upto = np.cumsum(self.chance, 1)
-        self.upto[:, -1] = 1
+            weights[place, :reach] = ways / total[:, None]
+        self.chance = np.maximum(weights, 0, out=weights)
+
+    def draw(self, at: np.ndarray, noise: np.ndarray) -> np.ndarray:
+        """Length of the piece that ``noise`` (0 to 1) picks at each of the distinct words' places ``at``."""
+        size = np.ones(len(at), np.int64)
+        upto, open_ = self.chance[at, 0], np.arange(len(at))
+        for k in range(1, self.chance.shape[1]):
+            more = np.flatnonzero(upto <= noise)
+            if not len(more):
+                break
+            at, noise, open_ = at[more], noise[more], open_[more]
+            size[open_] = k + 1
+            upto = upto[more] + self.chance[at, k]
+        return size
 
     def walk(self, place: np.ndarray, end: np.ndarray, noise, cuts: np.ndarray) -> None:
         """From each place draw pieces up to ``end``; ``cuts`` gets each piece's length where it begins."""
         while len(place):
-            size = (self.upto[self.at[place]] <= noise(place)[:, None]).sum(1) + 1
-            size = np.minimum(size, end - place)
+            size = np.minimum(self.draw(self.at[place], noise(place)), end - place)
             cuts[place] = size
             place = place + size
             more = place < end

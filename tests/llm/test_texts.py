@@ -137,3 +137,30 @@ def test_hilbert_keys_visit_neighbouring_cells():
     keys = neighbours.hilbert_keys(cells, 3)
     assert sorted(keys) == list(range(512))
     assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(1) == 1).all()
+
+
+def _nearest(spark, vectors, k=10):
+    frame = spark.createDataFrame(vectors, "vec_id long, embedding array<float>")
+    rows = neighbours.nearest(frame, F.col("vec_id") % 100 == 0, k).orderBy("query_id", "rank").collect()
+    return [(r.query_id, r["rank"], r.vec_id) for r in rows]
+
+
+def test_few_vectors_give_all_their_neighbours(spark):
+    rng = np.random.default_rng(1)
+    vectors = [(i, rng.normal(size=8).tolist()) for i in range(100, 112)]
+    far = {i: np.linalg.norm(np.float32(v).astype(float) - np.float32(vectors[0][1])) for i, v in vectors[1:]}
+    expected = [(100, n, i) for n, i in enumerate(sorted(far, key=far.get)[:10], 1)]
+    assert _nearest(spark, vectors) == _nearest(spark, vectors + vectors[:3]) == expected
+
+
+def test_equally_near_vectors_go_by_id(spark):
+    """62 vectors at the same distance from the query, in whole numbers so that it is exact."""
+    signs = [[int(b) * 2 - 1 for b in f"{i:06b}"] for i in range(1, 63)]
+    vectors = [(0, [0.0] * 6 + [5.0])] + [(i, [float(x) for x in s] + [5.0]) for i, s in enumerate(signs, 1)]
+    assert _nearest(spark, vectors) == [(0, n, n) for n in range(1, 11)]
+
+
+def test_positions_of_many_secrets(spark):
+    text = "é " + f"{'ab' * 16} ü " * 5000
+    [row] = secrets.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"), secrets.BASE_RULES).collect()
+    assert [(s.start, s.end) for s in row.secrets] == [(2 + 35 * i, 34 + 35 * i) for i in range(5000)]
