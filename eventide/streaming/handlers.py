@@ -13,7 +13,7 @@ from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType,
 )
 
-from eventide.streaming.state import OrderedHandler
+from eventide.streaming.keyed import OrderedHandler
 
 SECONDS_PER_DAY = 86_400
 EPOCH_DAY = dt.date(1970, 1, 1)

@@ -30,7 +30,7 @@ from eventide.streaming.keyed_table import KeyedTable
 from eventide.streaming.runner import (
     FAR_FUTURE_S, batch_writer, bounded, data_rows, drain, read_batches, read_split, split_batch_writer,
 )
-from eventide.streaming.state import OrderedHandler, ordered_process, sliding_process
+from eventide.streaming.keyed import OrderedHandler, ordered_process, rocksdb, sliding_counts
 
 ET = "event_time"
 PAY_STATUSES = ["success", "timeout"]
@@ -50,10 +50,11 @@ class Job:
     def run(self, writers, controls=(), finish: bool = False, wait: bool = True,
             at: int = FAR_FUTURE_S) -> None:
         """Process the available input, or with ``every`` go on until a query is stopped or fails."""
-        if self.every is None:
-            drain(self.spark, writers, controls, finish, at)
-            return
-        self.queries += [make().trigger(processingTime=self.every).start() for make in writers]
+        with rocksdb(self.spark):
+            if self.every is None:
+                drain(self.spark, writers, controls, finish, at)
+                return
+            self.queries += [make().trigger(processingTime=self.every).start() for make in writers]
         if not wait:
             return
         while all(q.isActive for q in self.queries):
@@ -153,8 +154,10 @@ def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0,
                   n: int = 3, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     views = data_rows(src, ET, F.col("behavior") == "pv")
-    counts = views.groupBy(F.window(ET, "1 hour", "5 minutes"), "item_id").agg(
-        F.count(F.lit(1)).alias("views"))
+    # Closed five-minute counts feed the hours, so that no row is copied into its twelve windows.
+    parts = views.groupBy(F.window(ET, "5 minutes").alias("part"), "item_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = parts.groupBy(F.window(F.window_time("part"), "1 hour", "5 minutes"), "item_id").agg(
+        F.sum("n").alias("views"))
     ranked = _rank_batches(job, "item_id", "views", n)
     job.run([job.batch_sink(counts, "out", ranked)], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "item_id", "views"],
@@ -182,15 +185,14 @@ def hot_urls_job(job: Job, lines: DataFrame, delay_s: int = 1, n: int = 5,
                  finish: bool = True) -> DataFrame:
     """Top URLs per ten-minute window sliding by five seconds on a stream of log lines.
 
-    Counts are kept per URL and five-second pane in state (not 120 copies of
-    each line); all URLs' counts for a window end are emitted in the batch
-    where the watermark passes it and ranked there.
+    Lines are counted per URL and five seconds first (not copied into 120
+    windows); all URLs' counts for a window end are emitted in the batch where
+    the watermark passes it and ranked there.
     """
     parsed, bad = parse_access_log(lines)
     hits = drop_static_assets(parsed).select("url", F.unix_seconds("ts").alias("t"))
     src, ctl = _watermarked(job, hits, "t", 1, f"{delay_s} seconds")
-    counts = sliding_process(data_rows(src, ET).select("url", "t", ET), ["url"], "t", 600, 5,
-                             per_ms=0.001)
+    counts = sliding_counts(data_rows(src, ET), ET, ["url"], 600, 5)
     job.run([job.batch_sink(counts, "out", _rank_pane_batches(job, "url", "hits", n)),
                       job.file_sink(bad, "quarantine")], [ctl], finish)
     return _read_out(job, ["window_end", "rank", "url", "hits"],
@@ -209,8 +211,7 @@ def hot_urls_stream(spark: SparkSession, folder: str, work: str | None = None,
 def marketing_job(job: Job, events: DataFrame, delay_ms: int = 0, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_ms", 1000, f"{delay_ms} milliseconds")
     kept = data_rows(src, ET, F.col("behavior") != "UNINSTALL")
-    counts = sliding_process(kept.select("channel", "behavior", "ts_ms", ET), ["channel", "behavior"],
-                             "ts_ms", 3_600_000, 1_000, per_ms=1)
+    counts = sliding_counts(kept, ET, ["channel", "behavior"], 3_600_000, 1_000, per_second=1000)
     job.run([job.file_sink(counts, "out")], [ctl], finish)
     out = job.spark.read.parquet(job.path("out"))
     return out.select(F.timestamp_millis("window_start").alias("window_start"),
@@ -264,24 +265,24 @@ def _capped(job: Job, clicks: DataFrame, delay_s: int, max_clicks: int):
     rows = data_rows(src, ET).withColumn("day", utc_day(F.col("ts_s")))
     decided = ordered_process(rows, ["user_id", "ad_id", "day"], handlers.ClickCap(max_clicks))
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        (batch.where(F.col("kind") == "click").select(*CLICK_COLUMNS)
-         .write.mode("overwrite").parquet(f"{job.path('passed')}/batch_id={batch_id}"))
-        (batch.where(F.col("kind") == "warning")
-         .select("user_id", "ad_id", "day", F.col("ts_s").alias("first_dropped_ts"), "msg")
-         .write.mode("overwrite").parquet(f"{job.path('warnings')}/batch_id={batch_id}"))
-        batch.unpersist()
+    # The file sink logs which files hold committed rows; whoever reads the folder sees each click once.
+    return lambda: job.file_sink(decided, "capped")().partitionBy("kind"), ctl
+
+
+def _capped_rows(job: Job, kind: str) -> DataFrame:
+    return job.spark.read.schema(handlers.ClickCap.output).parquet(job.path("capped")).where(F.col("kind") == kind)
+
 
-    return job.batch_sink(decided, "passed", route), ctl
+def ad_click_warnings(job: Job) -> DataFrame:
+    """The warnings of a job that capped clicks."""
+    return _capped_rows(job, "warning").withColumnRenamed("ts_s", "first_dropped_ts").select(*WARNING_COLUMNS)
 
 
 def ad_click_cap_job(job: Job, clicks: DataFrame, delay_s: int = 0,
                      max_clicks: int = 100, finish: bool = True) -> DataFrame:
     sink, ctl = _capped(job, clicks, delay_s, max_clicks)
     job.run([sink], [ctl], finish)
-    return _read_out(job, CLICK_COLUMNS, "user_id bigint, ad_id bigint, province string, city string, "
-                     "ts_s bigint, day date, click_no int", "passed")
+    return _capped_rows(job, "click").select(*CLICK_COLUMNS)
 
 
 def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = None,
@@ -294,16 +295,13 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = Non
 def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0,
                max_clicks: int = 100, finish: bool = True) -> DataFrame:
     """Two chained streams: the cap writes passed clicks to a table in the work
-    folder; a second stream reads that table and counts per province."""
+    folder; a second stream follows that table's log and counts per province."""
     sink, ctl = _capped(job, clicks, delay_s, max_clicks)
     job.run([sink], [ctl], finish, wait=False)
-    # Reading the passed clicks once makes their folder, which the second stream may find before any click passed.
-    passed_schema = _read_out(job, CLICK_COLUMNS, "user_id bigint, ad_id bigint, province string, city string, "
-                              "ts_s bigint, day date, click_no int", "passed").schema
-    passed = job.spark.readStream.schema(passed_schema).parquet(f"{job.path('passed')}/*")
+    passed = job.spark.readStream.schema(handlers.ClickCap.output).parquet(job.path("capped")).where(F.col("kind") == "click")
     src, ctl2 = _watermarked(job, passed.select("province", "ts_s"), "ts_s", 1, f"{delay_s} seconds",
                              control="control_counts")
-    counts = sliding_process(data_rows(src, ET), ["province"], "ts_s", 3600, 5, per_ms=0.001)
+    counts = sliding_counts(data_rows(src, ET), ET, ["province"], 3600, 5)
     text = counts.select(F.date_format(F.timestamp_seconds("window_end"), "yyyy/MM/dd-HH:mm:ss")
                          .alias("window_end"), "province", F.col("cnt").alias("clicks"))
     job.run([job.file_sink(text, "out")], [ctl2], finish)
