@@ -183,3 +183,23 @@ SELECT make_timestamp((ts_s - ts_s % 3600) * 1000000) AS window_start,
          AS view_to_buy
 FROM user_behavior WHERE ts_s IS NOT NULL GROUP BY ALL
 """
+
+
+BUYER_FREQUENCY_SQL = """
+SELECT purchases, count(*) AS users FROM (
+    SELECT user_id, count(*) AS purchases FROM user_behavior WHERE behavior = 'buy' GROUP BY user_id)
+GROUP BY purchases
+"""
+
+SHOPPING_PATH_SQL = """
+WITH b AS (SELECT DISTINCT user_id, item_id, behavior, ts_s FROM user_behavior WHERE ts_s IS NOT NULL),
+     c AS (SELECT v.user_id, v.item_id, v.ts_s AS view_ts, min(c.ts_s) AS cart_ts
+           FROM b v LEFT JOIN b c ON c.user_id = v.user_id AND c.item_id = v.item_id AND c.behavior = 'cart'
+                AND c.ts_s >= v.ts_s AND c.ts_s < v.ts_s + 86400
+           WHERE v.behavior = 'pv' GROUP BY ALL)
+SELECT c.user_id, c.item_id, view_ts, cart_ts, min(p.ts_s) AS buy_ts,
+       CASE WHEN min(p.ts_s) IS NULL THEN 'timeout' ELSE 'complete' END AS status
+FROM c LEFT JOIN b p ON p.user_id = c.user_id AND p.item_id = c.item_id AND p.behavior = 'buy'
+     AND p.ts_s >= cart_ts AND p.ts_s < view_ts + 86400
+GROUP BY ALL
+"""

@@ -284,3 +284,9 @@ def hourly_traffic_summary(spark: SparkSession, folder: str, target: str | None
     target = target or run_dir(spark, "hourly_traffic_summary")
     sinks.write_partitioned(summary, target, "day")
     return spark.read.schema(summary.schema).parquet(target).select("window_start", "views", "visitors", "visitors_bloom")
+
+
+TRAFFIC_BOARD_SQL = """
+SELECT make_timestamp((ts_s - ts_s % 3600) * 1000000) AS window_start, count(*) AS views, count(DISTINCT user_id) AS visitors
+FROM user_behavior WHERE behavior = 'pv' AND ts_s IS NOT NULL GROUP BY 1
+"""

@@ -8,6 +8,7 @@ woken (a deadline in event time) and when its state can be dropped.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType,
@@ -88,41 +89,64 @@ class FailureBursts(OrderedHandler):
         return not carry.get("hist")
 
 
-class PayStatus(OrderedHandler):
-    """Per creation, success when the next pay at or after it is within ``limit`` seconds."""
+class FollowedBy(OrderedHandler):
+    """Paths of a key's rows that satisfy caller-supplied steps one after the other, skipping rows in between.
 
-    columns = ["order_id", "ts_s", "event_type"]
-    order = ["ts_s", "event_type"]
-    output = StructType([StructField("order_id", LongType()), StructField("create_ts", LongType()),
-                         StructField("status", StringType()), StructField("pay_ts", LongType())])
+    ``steps`` maps a name to a condition on a row (a dict of ``columns``).  A
+    path starts at each distinct time of a row satisfying the first step.  It
+    goes on to the earliest row satisfying the next step, at the same time or
+    later, and so forth, each less than ``within`` seconds after the start; a row
+    may serve several paths.  Rows of a path are equal in the columns ``same``.
+    An output row has the key, ``same``, the time of each step under its name
+    (null if not reached) and ``status``: the first of ``statuses`` for a
+    complete path, the second once event time has passed its limit.
+    """
 
-    def __init__(self, limit: int = 900):
-        self.limit = limit
+    order = ["ts_s"]
+
+    def __init__(self, keys: list[StructField], steps: dict, within: int, columns: list[str],
+                 same: Sequence[StructField] = (), statuses: tuple[str, str] = ("complete", "timeout")):
+        self.keys, self.same = [k.name for k in keys], [s.name for s in same]
+        self.names, self.steps, self.within, self.statuses = list(steps), list(steps.values()), within, statuses
+        self.columns = list(dict.fromkeys([self.time_col, *self.same, *columns]))
+        self.output = StructType([*keys, *same, *(StructField(n, LongType()) for n in self.names),
+                                  StructField("status", StringType())])
+
+    def _row(self, key, same, times):
+        complete = len(times) == len(self.names)
+        return {**dict(zip(self.keys, key)), **dict(zip(self.same, same)), **dict.fromkeys(self.names),
+                **dict(zip(self.names, times)), "status": self.statuses[0 if complete else 1]}
 
     def release(self, key, rows, carry, until):
-        creates = set(carry.get("creates", []))
-        pays = set(carry.get("pays", []))
-        for t, kind in zip(rows["ts_s"], rows["event_type"]):
-            (creates if kind == "create" else pays).add(int(t))
-        out = []
-        for c in sorted(creates):
-            if c + self.limit > until:
-                continue
-            nxt = min((p for p in pays if p >= c), default=None)
-            ok = nxt is not None and nxt - c < self.limit
-            out.append({"order_id": key[0], "create_ts": c, "status": "success" if ok else "timeout",
-                        "pay_ts": nxt if ok else None})
-            creates.discard(c)
-        floor = min(creates) if creates else until
-        pays = {p for p in pays if p >= floor}
-        return out or None, {"creates": sorted(creates), "pays": sorted(pays)}
+        # Open paths by the values they share and the number of steps they have reached.
+        open_ = {(tuple(same), n): paths for same, n, paths in carry.get("open", [])}
+        out, last = [], {}
+        for row in rows.dicts():
+            last.setdefault(row[self.time_col], []).append(row)
+        for t, together in last.items():
+            # Steps in order, so that a path may take several in one second.
+            for n, step in enumerate(self.steps):
+                for same in dict.fromkeys(tuple(r[c] for c in self.same) for r in together if step(r)):
+                    paths = [[t]] if n == 0 else [[*p, t] for p in open_.get((same, n), []) if t - p[0] < self.within]
+                    if n:
+                        out += [self._row(key, same, p) for p in open_.pop((same, n), []) if t - p[0] >= self.within]
+                    if n + 1 == len(self.steps):
+                        out += [self._row(key, same, p) for p in paths]
+                    elif paths:
+                        open_.setdefault((same, n + 1), []).extend(paths)
+        left = []
+        for (same, n), paths in open_.items():
+            out += [self._row(key, same, p) for p in paths if p[0] + self.within <= until]
+            paths = [p for p in paths if p[0] + self.within > until]
+            if paths:
+                left.append([list(same), n, paths])
+        return out or None, {"open": left} if left else {}
 
     def wake(self, carry):
-        creates = carry.get("creates", [])
-        return min(creates) + self.limit if creates else None
+        return min(p[0] for _, _, paths in carry["open"] for p in paths) + self.within if carry else None
 
     def idle(self, carry, until):
-        return not carry.get("creates") and not carry.get("pays")
+        return not carry
 
 
 class TimeoutAlert(OrderedHandler):

@@ -20,13 +20,14 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from eventide.functions.time import utc_day
 from eventide.operators import ranking
+from eventide.operators.reconcile import reconcile
 from eventide.session import run_dir, use_utc
 from eventide.sources.access_log import drop_static_assets, parse_access_log
 from eventide.sources.sensors import parse_sensor_messages
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import text_values
 from eventide.streaming import handlers
-from eventide.streaming.keyed_table import KeyedTable
+from eventide.streaming.keyed_table import ChangeStream, KeyedTable
 from eventide.streaming.runner import (
     FAR_FUTURE_S, batch_writer, bounded, data_rows, drain, read_batches, read_split, split_batch_writer,
 )
@@ -206,6 +207,87 @@ def hot_urls_stream(spark: SparkSession, folder: str, work: str | None = None,
     return hot_urls_job(job, stream_table(spark, folder, "access_log"), finish=work is None)
 
 
+def traffic_board_job(job: Job, behavior: DataFrame, delay_s: int = 0) -> DataFrame:
+    """window_start, views, visitors of each hour so far, stored after every micro-batch that changes them.
+
+    Visitors are exact: an hour's user ids are bits in bitmaps of 32,768 ids, of
+    which Spark keeps and publishes only the changed ones.
+    """
+    user = F.col("user_id")
+    stream = behavior.withColumn(ET, F.timestamp_seconds("ts_s")).withWatermark(ET, f"{delay_s} seconds 1 millisecond")
+    parts = (stream.where((F.col("behavior") == "pv") & F.col("ts_s").isNotNull())
+             .groupBy(F.window(ET, "1 hour").alias("hour"), F.shiftright(user, 15).alias("part"))
+             .agg(F.count(F.lit(1)).alias("views"), F.bitmap_construct_agg(F.pmod(user, F.lit(32768))).alias("users"))
+             .select(F.col("hour.start").alias("window_start"), "part", "views", F.bitmap_count("users").alias("visitors")))
+    # Parts of an hour share a bucket.
+    held = KeyedTable(job.spark, job.path("parts"), parts.schema, ["window_start"])
+    board = KeyedTable(job.spark, job.path("board"), "window_start timestamp, views bigint, visitors bigint", ["window_start"])
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        held.merge(batch, batch_id, lambda table, rows: held.upsert(table, rows, ["window_start", "part"]))
+        hours = held.read(batch_id + 1).join(batch.select("window_start").distinct(), "window_start", "left_semi")
+        board.merge(hours.groupBy("window_start").agg(F.sum("views").alias("views"), F.sum("visitors").alias("visitors")),
+                    batch_id, board.upsert)
+
+    job.run([job.batch_sink(parts, "board", lambda b, i: None if b.isEmpty() else publish(b, i), mode="update")])
+    return board.read()
+
+
+def live_traffic_board_stream(spark: SparkSession, folder: str, work: str | None = None,
+                              every: str | None = None) -> DataFrame:
+    """Live board of page views and distinct visitors per hour, whose numbers grow while the hour runs."""
+    job = Job(spark, "live_traffic_board_stream", work, every)
+    return traffic_board_job(job, stream_table(spark, folder, "user_behavior"))
+
+
+def buyer_frequency_job(job: Job, behavior: DataFrame) -> DataFrame:
+    """purchases, users: how many users have bought how often, published as retractions and additions.
+
+    A stream of each buyer's purchases feeds a stream of users per number of
+    purchases; the latter's changes lie in ``frequency/changes``.
+    """
+    buyers = ChangeStream(job.spark, job.path("buyers"), "user_id bigint, purchases bigint", ["user_id"])
+    frequency = ChangeStream(job.spark, job.path("frequency"), "purchases bigint, users bigint", ["purchases"], "users > 0")
+    totals = behavior.where(F.col("behavior") == "buy").groupBy("user_id").agg(F.count(F.lit(1)).alias("purchases"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        if not batch.isEmpty():
+            frequency.publish_counts(buyers.publish(batch, batch_id), "users", batch_id)
+
+    job.run([job.batch_sink(totals, "buyers", publish, mode="update")])
+    return frequency.read()
+
+
+def buyer_frequency_stream(spark: SparkSession, folder: str, work: str | None = None,
+                           every: str | None = None) -> DataFrame:
+    """Live number of users who have bought once, twice and so on, as a change stream and its result."""
+    job = Job(spark, "buyer_frequency_stream", work, every)
+    return buyer_frequency_job(job, stream_table(spark, folder, "user_behavior"))
+
+
+SHOPPING_PATH = {"view_ts": lambda r: r["behavior"] == "pv", "cart_ts": lambda r: r["behavior"] == "cart",
+                 "buy_ts": lambda r: r["behavior"] == "buy"}
+
+
+def shopping_path_job(job: Job, behavior: DataFrame, steps: dict = SHOPPING_PATH, limit: int = 86_400,
+                      delay_s: int = 0, finish: bool = True) -> DataFrame:
+    """user_id, item_id, the time of each of ``steps``, and status of every path; a folder for each status."""
+    src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
+    rows = data_rows(src, ET, F.col("ts_s").isNotNull() & F.col("behavior").isNotNull())
+    handler = handlers.FollowedBy([rows.schema["user_id"]], steps, limit, ["behavior"], [rows.schema["item_id"]])
+    paths = ordered_process(rows, ["user_id"], handler)
+    job.run([lambda: job.file_sink(paths, "out")().partitionBy("status")], [ctl], finish)
+    return job.spark.read.schema(handler.output).parquet(job.path("out"))
+
+
+def shopping_path_stream(spark: SparkSession, folder: str, work: str | None = None,
+                         every: str | None = None) -> DataFrame:
+    """Each item view followed to cart and purchase within a day, other actions skipped; open paths time out."""
+    job = Job(spark, "shopping_path_stream", work, every)
+    return shopping_path_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None).select(
+        "user_id", "item_id", "view_ts", "cart_ts", "buy_ts", "status")
+
+
 # -------------------------------------------------------------- marketing
 
 def marketing_job(job: Job, events: DataFrame, delay_ms: int = 0, finish: bool = True) -> DataFrame:
@@ -231,7 +313,8 @@ def app_users_job(job: Job, events: DataFrame) -> DataFrame:
     Users who left stay in the stored table, marked ``gone`` and without a
     channel, so that an older action that arrives late doesn't bring them back.
     """
-    table = KeyedTable(job.spark, job.path("users"), "user_id bigint, last_ms bigint, gone boolean, channel string")
+    table = KeyedTable(job.spark, job.path("users"), "user_id bigint, last_ms bigint, gone boolean, channel string",
+                       ["user_id"])
 
     def latest(users: DataFrame) -> DataFrame:
         # Per user and time first; the latest time then decides.
@@ -379,7 +462,9 @@ def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
                    limit: int = 900, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
     rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
-    decided = ordered_process(rows, ["order_id"], handlers.PayStatus(limit))
+    steps = {"create_ts": lambda r: r["event_type"] == "create", "pay_ts": lambda r: r["event_type"] == "pay"}
+    decided = ordered_process(rows, ["order_id"], handlers.FollowedBy(
+        [rows.schema["order_id"]], steps, limit, ["event_type"], statuses=tuple(PAY_STATUSES)))
     route = split_batch_writer(job.path("out"), "status", PAY_STATUSES)
     job.run([job.batch_sink(decided, "out", route)], [ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", PAY_STATUSES,
@@ -431,13 +516,31 @@ def receipt_side(receipts: DataFrame) -> DataFrame:
 
 def reconcile_job(job: Job, order_events: DataFrame, receipts: DataFrame, delay_s: int = 0,
                   before: int = 900, after: int = 900, finish: bool = True) -> DataFrame:
+    """Pairs and unmatched sides, each once both inputs' watermarks have passed the tolerance.
+
+    Rows of a tx_id that could match form a session, which Spark keeps as the
+    latest payment and receipt and closes after the tolerance.
+    """
     # A row is late only by its own input's time, however far the other input is ahead.
     pays, pay_ctl = _watermarked(job, payment_side(order_events), "ts_s", 1, f"{delay_s} seconds", "control_pays")
     rcs, receipt_ctl = _watermarked(job, receipt_side(receipts), "ts_s", 1, f"{delay_s} seconds", "control_receipts")
     rows = data_rows(pays, ET).unionByName(data_rows(rcs, ET))
-    decided = ordered_process(rows, ["tx_id"], handlers.ReceiptMatch(before, after))
+    is_pay = F.col("side") == "pay"
+    gap = f"{max(before, after)} seconds 1 millisecond"
+    sides = rows.groupBy("tx_id", F.session_window(ET, gap)).agg(
+        F.max(F.when(is_pay, F.struct(F.col("ts_s").alias("pay_ts"), "order_id"))).alias("pay"),
+        F.min(F.when(~is_pay, F.struct((-F.col("ts_s")).alias("falling"), "pay_channel"))).alias("receipt"))
     route = split_batch_writer(job.path("out"), "status", TX_STATUSES)
-    job.run([job.batch_sink(decided, "out", route)], [pay_ctl, receipt_ctl], finish)
+
+    def decide(batch: DataFrame, batch_id: int) -> None:
+        # Sessions of one tx_id that close together count as one.
+        latest = batch.groupBy("tx_id").agg(F.max("pay").alias("pay"), F.min("receipt").alias("receipt"))
+        paid = latest.where("pay IS NOT NULL").select("tx_id", "pay.order_id", "pay.pay_ts")
+        received = latest.where("receipt IS NOT NULL").select(
+            "tx_id", (-F.col("receipt.falling")).alias("receipt_ts"), "receipt.pay_channel")
+        route(reconcile(paid, received, before, after), batch_id)
+
+    job.run([job.batch_sink(sides, "out", decide)], [pay_ctl, receipt_ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", TX_STATUSES, _ddl_schema(
         job.spark, "tx_id string, order_id bigint, pay_ts bigint, receipt_ts bigint, pay_channel string"))
     return out.select("tx_id", "status", "order_id", "pay_ts", "receipt_ts", "pay_channel")
@@ -482,40 +585,27 @@ def keyed_state_udf(spark: SparkSession, folder: str, work: str | None = None,
 def order_counts_job(job: Job, events: DataFrame) -> DataFrame:
     """Orders per creation day and payment status, published as retractions and additions.
 
-    Each micro-batch is merged into a table of orders; only the days and
-    statuses whose number changes are published, to ``changes``.  Returns the
-    numbers left after all changes.
+    Each micro-batch changes the status of some orders; these changes move the
+    numbers per day and status, whose own changes lie in ``counts/changes``.
+    Returns the numbers left after all changes.
     """
-    spark = job.spark
-    orders = KeyedTable(spark, job.path("orders"), "order_id bigint, create_ts bigint, paid boolean")
-    counts = KeyedTable(spark, job.path("counts"), "day date, status string, orders bigint")
+    orders = ChangeStream(job.spark, job.path("orders"), "order_id bigint, create_ts bigint, paid boolean", ["order_id"])
+    counts = ChangeStream(job.spark, job.path("counts"), "day date, status string, orders bigint", ["day", "status"], "orders > 0")
     kind = F.col("event_type")
-    group = [utc_day(F.col("create_ts")).alias("day"),
-             F.when(F.col("paid"), F.lit("paid")).otherwise(F.lit("unpaid")).alias("status")]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         seen = batch.groupBy("order_id").agg(F.min(F.when(kind == "create", F.col("ts_s"))).alias("create_ts"),
                                              F.max(kind == "pay").alias("paid"))
-        before = orders.read(batch_id)
-        after = before.unionByName(seen).groupBy("order_id").agg(F.min("create_ts").alias("create_ts"),
-                                                                 F.max("paid").alias("paid"))
-        orders.replace(after, batch_id)
-        after = orders.read(batch_id + 1)
-        moved = (after.withColumn("n", F.lit(1)).unionByName(before.withColumn("n", F.lit(-1)))
-                 .where(F.col("create_ts").isNotNull()).groupBy(*group).agg(F.sum("n").alias("n")))
-        old = counts.read(batch_id)
-        new = (old.select("day", "status", F.col("orders").alias("old"), F.col("orders").alias("new"))
-               .unionByName(moved.select("day", "status", F.lit(0).cast("bigint").alias("old"), F.col("n").alias("new")))
-               .groupBy("day", "status").agg(F.sum("old").alias("old"), F.sum("new").alias("new")))
-        changes = new.where(F.col("old") != F.col("new")).select("day", "status", F.inline(F.array(
-            F.struct(F.lit(0).alias("step"), F.lit(False).alias("is_add"), F.col("old").alias("orders")),
-            F.struct(F.lit(1).alias("step"), F.lit(True).alias("is_add"), F.col("new").alias("orders")))))
-        (changes.where(F.col("orders") > 0).orderBy("day", "status", "step").drop("step")
-         .write.mode("overwrite").parquet(f"{job.path('changes')}/batch_id={batch_id}"))
-        counts.replace(new.where(F.col("new") > 0).select("day", "status", F.col("new").alias("orders")), batch_id)
+        before = orders.table.read(batch_id)
+        now = (before.join(seen, "order_id", "left_semi").unionByName(seen).groupBy("order_id")
+               .agg(F.min("create_ts").alias("create_ts"), F.max("paid").alias("paid")))
+        moved = orders.publish(now, batch_id).where(F.col("create_ts").isNotNull()).select(
+            utc_day(F.col("create_ts")).alias("day"),
+            F.when(F.col("paid"), F.lit("paid")).otherwise(F.lit("unpaid")).alias("status"), "is_add")
+        counts.publish_counts(moved, "orders", batch_id)
 
     rows = events.where(kind.isin("create", "pay"))
-    job.run([job.batch_sink(rows, "changes", lambda b, i: None if b.isEmpty() else publish(b, i))])
+    job.run([job.batch_sink(rows, "orders", lambda b, i: None if b.isEmpty() else publish(b, i))])
     return counts.read()
 
 
@@ -601,8 +691,8 @@ def sensor_silence_stream(spark: SparkSession, folder: str, work: str | None = N
 def sensor_upsert_job(job: Job, records: DataFrame) -> DataFrame:
     readings, _ = parse_sensor_messages(records)
     counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("cnt"))
-    table = KeyedTable(job.spark, job.path("table"), counts.schema)
-    job.run([job.batch_sink(counts, "table", table.upserts("id"), mode="update")])
+    table = KeyedTable(job.spark, job.path("table"), counts.schema, ["id"])
+    job.run([job.batch_sink(counts, "table", table.upserts(), mode="update")])
     return table.read()
 
 
@@ -618,8 +708,8 @@ def word_count_job(job: Job, lines: DataFrame) -> DataFrame:
 
     words = lines.where(F.col("value").isNotNull()).select(F.explode(tokens(F.col("value"))).alias("word"))
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    table = KeyedTable(job.spark, job.path("table"), counts.schema)
-    job.run([job.batch_sink(counts, "table", table.upserts("word"), mode="update")])
+    table = KeyedTable(job.spark, job.path("table"), counts.schema, ["word"])
+    job.run([job.batch_sink(counts, "table", table.upserts(), mode="update")])
     return table.read()
 
 

@@ -10,7 +10,7 @@ import time
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from eventide.plans import marketing, orders, sensors
+from eventide.plans import behavior, marketing, orders, sensors, traffic
 from eventide.schemas import TABLES
 from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import handlers, jobs
@@ -44,7 +44,7 @@ def test_order_changes_replay_to_the_counts(spark, odd):
                           lambda work, src: jobs.order_counts_job(jobs.Job(spark, "order_counts", work), src))
     expected = duck(odd).sql(orders.ORDER_STATUS_COUNTS_SQL).df()
     assert_same(out.toPandas(), expected)
-    changes = spark.read.parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/counts/changes")
     assert changes.where(~F.col("is_add")).count() > 0
     left = (changes.groupBy("day", "status", "orders").agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n"))
             .where("n <> 0"))
@@ -59,7 +59,7 @@ def test_upserted_counts_keep_one_row_per_key(spark, odd):
 
 
 def test_replayed_merge_changes_nothing(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path / "t"), "k string, n bigint")
+    table = KeyedTable(spark, str(tmp_path / "t"), "k string, n bigint", ["k"])
     add = table.merger(lambda old, new: old.unionByName(new).groupBy("k").agg(F.sum("n").alias("n")))
     assert table.read().collect() == []
     for batch_id, key in [(0, "a"), (1, "a"), (1, "a"), (2, "b"), (2, "b")]:
@@ -67,6 +67,51 @@ def test_replayed_merge_changes_nothing(spark, tmp_path):
     assert sorted(map(tuple, table.read().collect())) == [("a", 2), ("b", 1)]
 
 
+def test_a_merge_leaves_other_buckets_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path / "t"), "k bigint, n bigint", ["k"], buckets=8)
+    write = table.merger(lambda old, new: table.upsert(old, new).where("n >= 0"))
+    frame = lambda rows: spark.createDataFrame(rows, "k bigint, n bigint")
+    write(frame([(k, 0) for k in range(50)] + [(None, 0)]), 0)
+    first = set((tmp_path / "t" / "rows").glob("**/*.parquet"))
+    write(frame([(7, 1), (None, 1)]), 1)
+    write(frame([(7, -1)]), 2)
+    assert sorted(map(tuple, table.read().collect()), key=str) == sorted([(k, 0) for k in range(50) if k != 7] + [(None, 1)], key=str)
+    assert len(first & set((tmp_path / "t" / "rows").glob("**/*.parquet"))) >= len(first) - 2
+
+
+def _replayed(spark, changes, columns):
+    """Rows left after the changes, each once."""
+    left = changes.groupBy(*columns).agg(F.sum(F.when(F.col("is_add"), 1).otherwise(-1)).alias("n")).where("n <> 0")
+    assert left.where("n <> 1").isEmpty()
+    return left.select(*columns).toPandas()
+
+
+def test_buyer_frequency_changes_replay(spark, odd):
+    out, work = _in_parts(spark, odd, "user_behavior",
+                          lambda work, src: jobs.buyer_frequency_job(jobs.Job(spark, "buyers", work), src))
+    expected = duck(odd).sql(behavior.BUYER_FREQUENCY_SQL).df()
+    assert_same(out.toPandas(), expected)
+    assert_same(_replayed(spark, spark.read.parquet(f"{work}/frequency/changes"), ["purchases", "users"]), expected)
+
+
+def test_traffic_board_grows_with_the_log(spark, odd):
+    out, _ = _in_parts(spark, odd, "user_behavior",
+                       lambda work, src: jobs.traffic_board_job(jobs.Job(spark, "board", work), src, 10 ** 6))
+    assert_same(out.toPandas(), duck(odd).sql(traffic.TRAFFIC_BOARD_SQL).df())
+
+
+def test_paths_skip_other_rows_and_time_out(spark):
+    """Two views of one item, a cart in the same second, another item between, a purchase at the limit."""
+    rows = [(1, 5, "pv", 10), (1, 5, "cart", 10), (1, 6, "buy", 11), (1, 5, "pv", 50), (1, 5, "buy", 110), (1, 5, "cart", 120),
+            (1, 5, "buy", 149), (1, 5, "buy", 150), (2, 5, "buy", 10), (2, 5, "pv", 20), (2, 5, "pv", 20)]
+    folder = tempfile.mkdtemp(prefix="paths-")
+    (spark.createDataFrame(rows, "user_id long, item_id long, behavior string, ts_s long")
+     .selectExpr("user_id", "item_id", "cast(null as int) category_id", "behavior", "ts_s").write.parquet(f"{folder}/user_behavior.parquet"))
+    out = jobs.shopping_path_job(jobs.Job(spark, "paths"), stream_table(spark, folder, "user_behavior"), limit=100)
+    assert sorted(map(tuple, out.select("user_id", "view_ts", "cart_ts", "buy_ts", "status").collect())) == [
+        (1, 10, 10, None, "timeout"), (1, 50, 120, 149, "complete"), (2, 20, None, None, "timeout")]
+
+
 def test_user_function_with_state_and_timer(spark, sf0001):
     """Counts an order's events and gives them out once it has been quiet for an hour."""
     output = StructType([StructField("order_id", LongType()), StructField("events", LongType())])

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.plans import ads, logins, marketing, orders, sensors, text, traffic
+from eventide.plans import ads, behavior, logins, marketing, orders, sensors, text, traffic
 from eventide.schemas import TABLES
 from eventide.streaming import jobs
 from tests.compare import assert_same
@@ -35,6 +35,9 @@ CASES = [
     (jobs.login_takeover_stream, logins.LOGIN_TAKEOVER_SQL),
     (jobs.order_status_counts_stream, orders.ORDER_STATUS_COUNTS_SQL),
     (jobs.sensor_silence_stream, sensors.SENSOR_SILENCE_SQL),
+    (jobs.live_traffic_board_stream, traffic.TRAFFIC_BOARD_SQL),
+    (jobs.buyer_frequency_stream, behavior.BUYER_FREQUENCY_SQL),
+    (jobs.shopping_path_stream, behavior.SHOPPING_PATH_SQL),
 ]
 
 
