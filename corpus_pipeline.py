@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.llm import decontaminate, secrets, segmentation, simhash, toxicity
-from eventide.llm.scratch import Scratch
+from eventide.scratch import Scratch
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

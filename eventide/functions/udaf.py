@@ -4,16 +4,15 @@ An aggregate is a small class with an accumulator schema and vectorised
 methods over pandas frames keyed by the grouping columns:
 
 * ``create()``: the accumulator of an empty group (one row, no keys);
-* ``add(rows)``: accumulators per key for a chunk of rows;
-* ``merge(accs)``: combine accumulator rows that share a key;
-* ``result(accs)``: output columns per key.
-
-``aggregate_by`` runs it the way Spark runs its own aggregates: each task
-folds its rows into one accumulator per key, the accumulators are
-shuffled by key, and each task then merges the partials of its keys and
-emits results.  A hot key costs at most one accumulator per task, never
-its whole row set in one place, and Python is called per chunk of rows,
-not per key.
+* ``add(rows, keys)``: accumulators per key for a chunk of rows;
+* ``merge(accs, keys)``: combine accumulator rows that share a key;
+* ``result(accs, keys)``: output columns per key.
+
+It runs the way Spark runs its own aggregates: each task folds its rows into
+accumulators, these are shuffled and sorted by key, and each key is merged and
+given out as it ends.  A hot key costs a few accumulators per task, never its
+whole row set in one place, no task holds more than a bounded number of
+accumulators, and Python is called per chunk of rows, not per key.
 """
 
 from __future__ import annotations
@@ -22,11 +21,14 @@ from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from eventide.functions.udf import ship_by_value
+from eventide.operators.windows import pane_of
 
-MERGE_MIN_ROWS = 100_000
+# Accumulators that a task holds at most before it merges them or gives them out.
+MOST_HELD = 100_000
 
 
 class MergeableAggregate:
@@ -48,92 +50,80 @@ class MergeableAggregate:
         raise NotImplementedError
 
 
-def aggregate_by(df: DataFrame, keys: Sequence[str], agg: MergeableAggregate) -> DataFrame:
-    """``keys`` plus the aggregate's output columns, one row per key."""
-    ship_by_value()
-    keys = list(keys)
-    key_fields = [df.schema[k] for k in keys]
-    partial_schema = StructType(key_fields + list(agg.accumulator.fields))
-    final_schema = StructType(key_fields + list(agg.output.fields))
-    acc_cols = keys + [f.name for f in agg.accumulator.fields]
-    out_cols = keys + [f.name for f in agg.output.fields]
-
-    def fold(frames: Iterator[pd.DataFrame], step) -> pd.DataFrame | None:
-        # Partials are merged into the state only once they outgrow it, so each
-        # accumulator row is merged O(log n) times rather than once per chunk.
-        state, pending, size = None, [], 0
-        for frame in frames:
-            if frame.empty:
-                continue
-            part = step(frame)
-            pending.append(part)
-            size += len(part)
-            if size >= max(MERGE_MIN_ROWS, 0 if state is None else len(state)):
-                state = agg.merge(pd.concat(([state] if state is not None else []) + pending), keys)
-                pending, size = [], 0
-        if pending:
-            state = agg.merge(pd.concat(([state] if state is not None else []) + pending), keys)
-        return state
+def _partials(df: DataFrame, keys: list[str], agg: MergeableAggregate) -> DataFrame:
+    """Accumulators per key from each task's rows; a task gives out what it holds when that is too much."""
+    columns = keys + agg.accumulator.fieldNames()
 
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = fold(batches, lambda b: agg.add(b, keys))
-        if state is not None:
-            yield state[acc_cols]
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state = fold(batches, lambda b: agg.merge(b, keys))
-        if state is not None:
-            yield agg.result(state, keys)[out_cols]
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, size = [], 0
+        for batch in batches:
+            if batch.empty:
+                continue
+            held.append(agg.add(batch, keys))
+            size += len(held[-1])
+            if size >= MOST_HELD:
+                held = [agg.merge(pd.concat(held), keys)]
+                size = len(held[0])
+                if size >= MOST_HELD // 2:
+                    yield held[0][columns]
+                    held, size = [], 0
+        if held:
+            yield agg.merge(pd.concat(held), keys)[columns]
+
+    return df.mapInPandas(run, StructType([df.schema[k] for k in keys] + list(agg.accumulator.fields)))
+
+
+def _of_key(frame: pd.DataFrame, key: pd.Series) -> pd.Series:
+    """Which rows have the key, a null being equal to a null."""
+    same = pd.Series(True, frame.index)
+    for name, value in key.items():
+        same &= frame[name].isna() if pd.isna(value) else frame[name] == value
+    return same
+
+
+def _merged(partials: DataFrame, keys: list[str], agg: MergeableAggregate, always: bool = False) -> DataFrame:
+    """The aggregate's output per key; with ``always`` a group without rows has one, too (for one group)."""
+    columns = keys + agg.output.fieldNames()
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Keys come in order, so that only the last one of a batch can go on in the next.
+        held = agg.create().assign(**dict.fromkeys(keys, 0)) if always else None
+        for batch in batches:
+            if batch.empty:
+                continue
+            merged = agg.merge(batch if held is None else pd.concat([held, batch]), keys)
+            last = _of_key(merged, batch[keys].iloc[-1])
+            if not last.all():
+                yield agg.result(merged[~last], keys)[columns]
+            held = merged[last]
+        if held is not None:
+            yield agg.result(held, keys)[columns]
 
-    partials = df.mapInPandas(partial, partial_schema)
-    return _finish(partials, keys, final, final_schema)
+    dealt = partials.coalesce(1) if always else partials.repartition(*keys).sortWithinPartitions(*keys)
+    return dealt.mapInPandas(run, StructType([partials.schema[k] for k in keys] + list(agg.output.fields)))
 
 
-def _finish(partials: DataFrame, keys: list[str], final, schema: StructType) -> DataFrame:
-    return partials.repartition(*keys).mapInPandas(final, schema)
+def aggregate_by(df: DataFrame, keys: Sequence[str], agg: MergeableAggregate) -> DataFrame:
+    """``keys`` plus the aggregate's output columns, one row per key; without keys one row, even of no rows."""
+    ship_by_value()
+    if keys:
+        return _merged(_partials(df, list(keys), agg), list(keys), agg)
+    return _merged(_partials(df.withColumn("_all", F.lit(0)), ["_all"], agg), ["_all"], agg, always=True).drop("_all")
 
 
 def aggregate_windows(df: DataFrame, keys: Sequence[str], t: str, size: int, slide: int,
                       agg: MergeableAggregate) -> DataFrame:
     """``keys``, ``window_end`` and the aggregate's output per hopping window of integer time ``t``.
 
-    Rows are added once, into one accumulator per key and pane (a
-    ``slide``-long bucket) per task; only accumulators are copied into the
-    ``size / slide`` windows that contain their pane, then merged per key
-    and window.  Python thus sees each row once, not once per window.
+    Rows are added once, into accumulators per key and pane (a ``slide``-long
+    bucket); only accumulators are copied into the ``size / slide`` windows that
+    contain their pane, then merged per key and window.  Python thus sees each
+    row once, not once per window.
     """
-    from pyspark.sql import functions as F
-
-    from eventide.operators.windows import pane_of
-
+    ship_by_value()
     keys = list(keys)
     paned = df.where(F.col(t).isNotNull()).withColumn("_pane", pane_of(F.col(t), slide))
-    ship_by_value()
-    pane_keys = keys + ["_pane"]
-    key_fields = [paned.schema[k] for k in pane_keys]
-    acc_fields = list(agg.accumulator.fields)
-    acc_cols = pane_keys + [f.name for f in acc_fields]
-
-    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state, pending = None, []
-        for b in batches:
-            if len(b):
-                pending.append(agg.add(b, pane_keys))
-        if pending:
-            state = agg.merge(pd.concat(pending), pane_keys)
-            yield state[acc_cols]
-
-    partials = paned.mapInPandas(partial, StructType(key_fields + acc_fields))
     ends = F.sequence(F.col("_pane") + F.lit(slide), F.col("_pane") + F.lit(size), F.lit(slide))
-    windowed = partials.select(*keys, F.explode(ends).alias("window_end"),
-                               *[f.name for f in acc_fields])
-    win_keys = keys + ["window_end"]
-    out_schema = StructType([windowed.schema[k] for k in win_keys] + list(agg.output.fields))
-    out_cols = win_keys + [f.name for f in agg.output.fields]
-
-    def final(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts = [agg.merge(b, win_keys) for b in batches if len(b)]
-        if parts:
-            yield agg.result(agg.merge(pd.concat(parts), win_keys), win_keys)[out_cols]
-
-    return windowed.repartition(*win_keys).mapInPandas(final, out_schema)
+    windowed = _partials(paned, [*keys, "_pane"], agg).select(
+        *keys, F.explode(ends).alias("window_end"), *agg.accumulator.fieldNames())
+    return _merged(windowed, [*keys, "window_end"], agg)

@@ -74,15 +74,20 @@ FROM p, range(1, 3601) r(i) GROUP BY ALL
 """
 
 
-def window_summary(key: tuple, start: int, end: int, rows):
-    """A window function over a window's complete rows: counts, users and time span."""
+def window_summary(key: tuple, start: int, end: int, frames):
+    """A window function over a window's complete rows, frame by frame: counts, users and time span."""
     import pandas as pd
 
+    count, users, first, last = 0, set(), [], []
+    for rows in frames:
+        count += len(rows)
+        users.update(rows["user_id"].dropna().unique().tolist())
+        first.append(int(rows["ts_ms"].min()))
+        last.append(int(rows["ts_ms"].max()))
     channel, behavior = key
-    return pd.DataFrame([{
+    yield pd.DataFrame([{
         "channel": channel, "behavior": behavior, "window_start": start, "window_end": end,
-        "cnt": len(rows), "users": int(rows["user_id"].nunique()),
-        "first_ms": int(rows["ts_ms"].min()), "last_ms": int(rows["ts_ms"].max()),
+        "cnt": count, "users": len(users), "first_ms": min(first), "last_ms": max(last),
     }])
 
 

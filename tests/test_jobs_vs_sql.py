@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from eventide.plans import ads, behavior, customers, logins, marketing, orders, sensors, text, traffic
+from eventide.plans import ads, behavior, customers, logins, marketing, orders, reports, sensors, text, traffic
 from tests.compare import assert_same
 from tests.conftest import data_root, duck
 
@@ -38,6 +38,10 @@ CASES = [
     (customers.item_conversion_funnel, customers.ITEM_CONVERSION_FUNNEL_SQL),
     (customers.channel_retention, customers.CHANNEL_RETENTION_SQL),
     (customers.ad_click_sessions, customers.AD_CLICK_SESSIONS_SQL),
+    (reports.daily_shop_report, reports.DAILY_SHOP_REPORT_SQL),
+    (reports.visitor_cohorts, reports.VISITOR_COHORTS_SQL),
+    (reports.landing_page_report, reports.LANDING_PAGE_REPORT_SQL),
+    (reports.linked_accounts, reports.LINKED_ACCOUNTS_SQL),
     (logins.login_fail_burst, logins.LOGIN_FAIL_BURST_SQL),
     (logins.login_fail_consecutive, logins.LOGIN_FAIL_CONSECUTIVE_SQL),
     (logins.login_fail_pattern, logins.LOGIN_FAIL_PATTERN_SQL),

@@ -31,6 +31,22 @@ def test_custom_aggregate_equals_builtin(spark, folder):
     assert_same(got, expected)
 
 
+def test_aggregate_by_key_and_of_no_rows(spark, monkeypatch):
+    from eventide.functions import udaf
+    monkeypatch.setattr(udaf, "MOST_HELD", 50)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "40")
+    rows = [(None if i % 7 == 0 else i % 90, i) for i in range(2000)]
+    frame = spark.createDataFrame(rows, "k long, ts_s long")
+    try:
+        got = udaf.aggregate_by(frame, ["k"], behavior.ViewStats()).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert_same(got, frame.groupBy("k").agg(F.count("*").alias("views"), F.min("ts_s").alias("first_view"),
+                                            F.max("ts_s").alias("last_view")).toPandas())
+    assert [tuple(r) for r in udaf.aggregate_by(frame, [], behavior.ViewStats()).collect()] == [(2000, 0, 1999)]
+    assert [tuple(r) for r in udaf.aggregate_by(frame.where("k = -1"), [], behavior.ViewStats()).collect()] == [(0, None, None)]
+
+
 def test_window_function_udf_equals_builtin(spark, folder):
     got = marketing.window_function_udf(spark, folder).toPandas()
     expected = duck(folder).sql("""
