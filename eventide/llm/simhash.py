@@ -9,7 +9,7 @@ distance then verifies them.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
 
 import numpy as np
@@ -47,15 +47,15 @@ def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and its 64-bit ``fingerprint``; null texts and texts without words get zero."""
+def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns ``keep`` and each text's 64-bit ``fingerprint``; null texts and texts without words get zero."""
     def make():
         def work(texts: pa.Array) -> list[pa.Array]:
             values = [simhash(t or b"", shingle_words) for t in texts.cast(pa.binary()).to_pylist()]
             return [pa.array(np.array(values, np.uint64).view(np.int64))]
         return work
 
-    return map_text(docs, make, [StructField("fingerprint", LongType())], ["doc_id"])
+    return map_text(docs, make, [StructField("fingerprint", LongType())], keep)
 
 
 def _masks(max_bits: int) -> list[int]:
@@ -189,23 +189,29 @@ def links(prints: DataFrame, scratch: Scratch, max_bits: int = MAX_BITS, tile: i
     return near.union(scratch.write(compared(tiles, 2 * tile + 1)).where("choice < 0").select("a", "b"))
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
+def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS,
+                    keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Columns ``keep``, ``fingerprint`` (16 hex digits) and ``component_id`` of every document.
 
     Documents whose fingerprints differ in at most ``max_bits`` bits are
     linked; the component is the smallest doc_id that a document reaches.
     Texts without words share the fingerprint zero.  Rows without a doc_id
     join their fingerprint's component; it is null if no such row has an id.
+    Different texts that share a doc_id are not linked by that.
     """
     spark = docs.sparkSession
     scratch = Scratch(spark, "near_duplicates")
-    rows = scratch.write(fingerprints(docs, shingle_words))
+    rows = scratch.write(fingerprints(docs, shingle_words, keep))
     classes = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id"))
-    linked = components(links(classes.where("doc_id IS NOT NULL"), scratch, max_bits), scratch)
-    labels = (classes.join(linked, F.col("doc_id") == F.col("node"), "left")
-              .select("fingerprint", F.coalesce("component", "doc_id").alias("component_id")))
+    # The nodes are fingerprints; only those with links are named after their component's smallest doc_id.
+    nodes = classes.where("doc_id IS NOT NULL").select("fingerprint", F.col("fingerprint").alias("doc_id"))
+    linked = components(links(nodes, scratch, max_bits), scratch)
+    linked = linked.union(linked.select("component", "component").distinct())
+    least = linked.join(classes, F.col("node") == F.col("fingerprint")).groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    labels = (classes.join(linked.join(least, "component").select("node", "component_id"), F.col("fingerprint") == F.col("node"), "left")
+              .select("fingerprint", F.coalesce("component_id", "doc_id").alias("component_id")))
     return (rows.join(labels, "fingerprint")
-            .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
+            .select(*keep, F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"))
 
 
 def document_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +222,10 @@ def document_components(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one(docs: DataFrame) -> DataFrame:
     """Filter stage: the document with the smallest doc_id of each component stays.
 
-    Rows without a doc_id stay, since nothing tells them apart.
+    Rows without a doc_id stay, since nothing tells them apart, and so do all
+    that share a component's smallest doc_id.
     """
-    surplus = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(surplus, "doc_id", "left_anti").select(docs.columns)
+    same = F.xxhash64("text")
+    found = near_duplicates(docs.select("doc_id", "text", same.alias("same")), keep=["doc_id", "same"])
+    surplus = found.where("doc_id <> component_id").select(F.col("doc_id").alias("_id"), F.col("same").alias("_same"))
+    return docs.join(surplus, (F.col("doc_id") == F.col("_id")) & (same == F.col("_same")), "left_anti").select(docs.columns)

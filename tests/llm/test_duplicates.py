@@ -176,3 +176,9 @@ def test_rows_without_id_stay(spark):
     docs = documents(spark).selectExpr("if(doc_id % 2 = 0, null, doc_id) AS doc_id", "text", "lang")
     assert simhash.keep_one(docs).where("doc_id IS NULL").count() == docs.where("doc_id IS NULL").count()
     assert repeats.remove_repeats(docs).where("doc_id IS NULL AND n_removed > 0").count() == 0
+
+
+def test_a_unique_text_with_a_shared_id_stays(spark):
+    copied, alone = prose(1, 80), prose(2, 80)
+    docs = spark.createDataFrame([(1, copied), (5, copied), (5, alone), (7, copied)], "doc_id long, text string")
+    assert sorted(map(tuple, simhash.keep_one(docs).collect())) == sorted([(1, copied), (5, alone)])
