@@ -6,6 +6,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import time
+from pathlib import Path
 
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -168,3 +169,17 @@ def test_hot_user_is_split_over_blocks(spark):
     assert sorted((r.first_fail_ts, r.second_fail_ts) for r in got) == expected
     fail = F.col("event_type") == "fail"
     assert sorted((r.first_ts, r.ts_s) for r in adjacent_pattern(events, [fail, fail], 2).collect()) == expected
+
+
+def test_replayed_clicks_count_once(spark):
+    """The click cap's last commit is taken back, as after a crash; the counts do not change."""
+    folder, work = tempfile.mkdtemp(prefix="clicks-"), tempfile.mkdtemp(prefix="work-")
+    rows = [(i, 1, "North", "Town", 1_709_510_400 + 600 * i) for i in range(6)]
+    spark.createDataFrame(rows, TABLES["ad_clicks"]).write.parquet(f"{folder}/ad_clicks.parquet")
+    before = jobs.ad_geo_statistics_stream(spark, folder, work).toPandas()
+    assert len(before)
+    commits = Path(work) / "checkpoints" / "capped" / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    assert_same(jobs.ad_geo_statistics_stream(spark, folder, work).toPandas(), before)
