@@ -183,3 +183,14 @@ def test_replayed_clicks_count_once(spark):
     last.unlink()
     (commits / f".{last.name}.crc").unlink(missing_ok=True)
     assert_same(jobs.ad_geo_statistics_stream(spark, folder, work).toPandas(), before)
+
+
+def test_capped_clicks_give_one_warning(spark):
+    folder = tempfile.mkdtemp(prefix="clicks-")
+    rows = [(1, 1, "North", "Town", 1_709_510_400 + i) for i in range(6)] + [(2, 1, "North", "Town", 1_709_510_400)]
+    spark.createDataFrame(rows, TABLES["ad_clicks"]).write.parquet(f"{folder}/ad_clicks.parquet")
+    job = jobs.Job(spark, "capped")
+    passed = jobs.ad_click_cap_job(job, stream_table(spark, folder, "ad_clicks"), max_clicks=2)
+    assert sorted((r.user_id, r.click_no) for r in passed.collect()) == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    assert [(r.user_id, r.first_dropped_ts, r.msg) for r in jobs.ad_click_warnings(job).collect()] == [
+        (1, 1_709_510_403, "Click over 2 times today.")]
