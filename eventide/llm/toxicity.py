@@ -26,9 +26,11 @@ PREFIXES = (None, 4, 6)
 DIMENSIONS = 8
 WIDTHS = (1, 2, 3)
 FILTERS = 8
-# Labelled texts of each class to learn from, and the longest one in words.
+# Labelled texts of each class to learn from, and the most words of one text.
 PER_CLASS = 4000
 LONGEST = 5000
+# A longer text is learned from in stretches of so many words.
+STRETCH = 100
 CUT = 0.3
 _GAP = max(WIDTHS)
 
@@ -43,6 +45,14 @@ def word_features(finder: WordFinder, raw: np.ndarray, offsets: np.ndarray) -> t
     return np.stack([(c & np.uint64(BUCKETS - 1)).astype(np.uint16) for c in columns], 1), words.first
 
 
+def excerpt(features: np.ndarray) -> np.ndarray:
+    """At most ``LONGEST`` words of a text, in stretches spread evenly from its start to its end."""
+    if len(features) <= LONGEST:
+        return features
+    starts = np.linspace(0, len(features) - STRETCH, LONGEST // STRETCH).astype(np.int64)
+    return features[(starts[:, None] + np.arange(STRETCH)).ravel()]
+
+
 @dataclass
 class ToxicityModel:
     """Weights of the classifier and of the language guess, and each language's cut-off."""
@@ -190,7 +200,7 @@ def _cut(logits: np.ndarray, toxic: np.ndarray, prior: float) -> float:
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> ToxicityModel | None:
     """Train on at most ``per_class`` texts of each class of ``labels`` (doc_id, toxic, and lang if known).
 
-    Longer texts than ``LONGEST`` words are not learned from.  None if a class is missing.
+    Texts of more than ``LONGEST`` words are learned from in an excerpt.  None if a class is missing.
     """
     labels = labels.where("toxic IN (0, 1)")
     sizes = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
@@ -204,7 +214,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
             rows = []
             for _, _, raw, offsets in slices(texts):
                 features, first = word_features(finder, raw, offsets)
-                rows += [features[a:b].tobytes() if 0 < b - a <= LONGEST else None for a, b in zip(first, first[1:])]
+                rows += [excerpt(features[a:b]).tobytes() for a, b in zip(first, first[1:])]
             return [pa.array(rows, pa.binary())]
         return work
 

@@ -6,6 +6,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from eventide.llm import language, language_model, toxicity
@@ -96,3 +97,16 @@ def test_empty_training_and_empty_input(spark):
     got = language_model.score_texts(documents(spark), no_documents(spark)).collect()
     assert len(got) == len(texts()) and all(r.n_known == 0 and r.train_tokens == 0 for r in got)
     assert language_model.score_texts(no_documents(spark), documents(spark)).count() == 0
+
+
+def test_long_texts_are_learned_from_in_excerpts(spark):
+    words = np.arange(20_000 * 3, dtype=np.uint16).reshape(-1, 3)
+    part = toxicity.excerpt(words)
+    assert len(part) == toxicity.LONGEST and (part[0] == words[0]).all() and (part[-1] == words[-1]).all()
+    assert len(toxicity.excerpt(words[:50])) == 50
+    # Made-up texts; "vile" marks the toxic ones.
+    docs = spark.createDataFrame([(i, ("vile day " if i % 2 else "fine day ") * 3_000) for i in range(12)],
+                                 "doc_id long, text string")
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 2 as int) AS toxic")
+    got = toxicity.score(docs, toxicity.fit(docs, labels)).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in got)
