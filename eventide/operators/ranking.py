@@ -26,6 +26,25 @@ def top_n(df: DataFrame, group: Sequence[str], order: Sequence[Column], n: int |
     return ranked
 
 
+def top_counts(counts: DataFrame, group: str, count_col: str, key: str, n: int | None) -> DataFrame:
+    """``top_n`` of ``counts`` (one row per ``group`` and ``key``) by falling count, then by ``key``.
+
+    Keys are dealt to slots, and each group's n-th best slot gives a count that
+    its n best keys reach at least.  Lower counts are left out before anything is
+    sorted, so a task needs memory for few rows however many keys a group has.
+    ``counts`` is computed twice; groups must be few enough to broadcast one row of each.
+    """
+    order = [F.desc(count_col), F.asc(key)]
+    if n is None:
+        return top_n(counts, [group], order, n)
+    slot = F.pmod(F.xxhash64(key), F.lit(max(16, 4 * n))).alias("_slot")
+    best = counts.groupBy(group, slot).agg(F.max(count_col).alias("_least"))
+    least = top_n(best, [group], [F.desc("_least")], n, "_place").where(F.col("_place") == n).select(group, "_least")
+    reached = counts.join(F.broadcast(least), group, "left").where(
+        F.col("_least").isNull() | (F.col(count_col) >= F.col("_least"))).drop("_least")
+    return top_n(reached, [group], order, n)
+
+
 def ranking_report(ranked: DataFrame, group_col: str, rank_col: str,
                    header: Callable[[Column], Column],
                    line: Callable[[], Column], report_col: str = "report") -> DataFrame:

@@ -9,7 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, IntegerType, LongType, StringType, StructField, StructType,
 )
@@ -92,58 +95,69 @@ class FailureBursts(OrderedHandler):
 class FollowedBy(OrderedHandler):
     """Paths of a key's rows that satisfy caller-supplied steps one after the other, skipping rows in between.
 
-    ``steps`` maps a name to a condition on a row (a dict of ``columns``).  A
-    path starts at each distinct time of a row satisfying the first step.  It
-    goes on to the earliest row satisfying the next step, at the same time or
-    later, and so forth, each less than ``within`` seconds after the start; a row
-    may serve several paths.  Rows of a path are equal in the columns ``same``.
-    An output row has the key, ``same``, the time of each step under its name
-    (null if not reached) and ``status``: the first of ``statuses`` for a
-    complete path, the second once event time has passed its limit.
+    ``steps`` maps a name to a condition on a row (a column expression, which
+    ``prepare`` evaluates).  A path starts at each distinct time of a row
+    satisfying the first step.  It goes on to the earliest row satisfying the next
+    step, at the same time or later, and so forth, each less than ``within``
+    seconds after the start; a row may serve several paths.  Rows of a path are
+    equal in the columns ``same``.  An output row has the key, ``same``, the time
+    of each step under its name (null if not reached) and ``status``: the first of
+    ``statuses`` for a complete path, the second once event time has passed its limit.
     """
 
     order = ["ts_s"]
+    copies = False
 
-    def __init__(self, keys: list[StructField], steps: dict, within: int, columns: list[str],
+    def __init__(self, keys: list[StructField], steps: Sequence[str], within: int,
                  same: Sequence[StructField] = (), statuses: tuple[str, str] = ("complete", "timeout")):
-        self.keys, self.same = [k.name for k in keys], [s.name for s in same]
-        self.names, self.steps, self.within, self.statuses = list(steps), list(steps.values()), within, statuses
-        self.columns = list(dict.fromkeys([self.time_col, *self.same, *columns]))
+        self.names, self.within, self.statuses = list(steps), within, statuses
+        self.columns = [self.time_col, "steps", *(s.name for s in same)]
         self.output = StructType([*keys, *same, *(StructField(n, LongType()) for n in self.names),
                                   StructField("status", StringType())])
+        self.fields = self.output.fieldNames()
+
+    @staticmethod
+    def prepare(rows: DataFrame, steps: dict[str, Column]) -> DataFrame:
+        """Rows that satisfy any step, with ``steps``: a bit for each step that the row satisfies."""
+        bits = [F.when(condition, F.lit(1 << i)).otherwise(F.lit(0)) for i, condition in enumerate(steps.values())]
+        return rows.withColumn("steps", reduce(Column.bitwiseOR, bits)).where(F.col("steps") > 0)
 
     def _row(self, key, same, times):
-        complete = len(times) == len(self.names)
-        return {**dict(zip(self.keys, key)), **dict(zip(self.same, same)), **dict.fromkeys(self.names),
-                **dict(zip(self.names, times)), "status": self.statuses[0 if complete else 1]}
+        missing = len(self.names) - len(times)
+        return dict(zip(self.fields, (*key, *same, *times, *[None] * missing, self.statuses[1 if missing else 0])))
 
     def release(self, key, rows, carry, until):
-        # Open paths by the values they share and the number of steps they have reached.
-        open_ = {(tuple(same), n): paths for same, n, paths in carry.get("open", [])}
-        out, last = [], {}
-        for row in rows.dicts():
-            last.setdefault(row[self.time_col], []).append(row)
-        for t, together in last.items():
-            # Steps in order, so that a path may take several in one second.
-            for n, step in enumerate(self.steps):
-                for same in dict.fromkeys(tuple(r[c] for c in self.same) for r in together if step(r)):
-                    paths = [[t]] if n == 0 else [[*p, t] for p in open_.get((same, n), []) if t - p[0] < self.within]
+        # Per values that a path's rows share: open paths by the number of steps they have reached, and new steps by time.
+        open_ = {tuple(same): reached for same, reached in carry.get("open", [])}
+        new: dict[tuple, dict] = {same: {} for same in open_}
+        for t, steps, *same in rows.records:
+            times = new.setdefault(tuple(same), {})
+            times[t] = times.get(t, 0) | steps
+        out, left, most = [], [], len(self.names)
+        for same, times in new.items():
+            reached = open_.get(same) or [[] for _ in range(most)]
+            for t, steps in times.items():
+                # Steps in order, so that a path may take several in one second.
+                for n in range(most):
+                    if not steps >> n & 1:
+                        continue
+                    paths = [[t]]
                     if n:
-                        out += [self._row(key, same, p) for p in open_.pop((same, n), []) if t - p[0] >= self.within]
-                    if n + 1 == len(self.steps):
+                        waiting, reached[n - 1] = reached[n - 1], []
+                        paths = [[*p, t] for p in waiting if t - p[0] < self.within]
+                        out += [self._row(key, same, p) for p in waiting if t - p[0] >= self.within]
+                    if n + 1 == most:
                         out += [self._row(key, same, p) for p in paths]
-                    elif paths:
-                        open_.setdefault((same, n + 1), []).extend(paths)
-        left = []
-        for (same, n), paths in open_.items():
-            out += [self._row(key, same, p) for p in paths if p[0] + self.within <= until]
-            paths = [p for p in paths if p[0] + self.within > until]
-            if paths:
-                left.append([list(same), n, paths])
+                    else:
+                        reached[n] += paths
+            out += [self._row(key, same, p) for paths in reached for p in paths if p[0] + self.within <= until]
+            reached = [[p for p in paths if p[0] + self.within > until] for paths in reached]
+            if any(reached):
+                left.append([list(same), reached])
         return out or None, {"open": left} if left else {}
 
     def wake(self, carry):
-        return min(p[0] for _, _, paths in carry["open"] for p in paths) + self.within if carry else None
+        return min(p[0] for _, reached in carry["open"] for paths in reached for p in paths) + self.within if carry else None
 
     def idle(self, carry, until):
         return not carry
@@ -194,9 +208,12 @@ class TimeoutAlert(OrderedHandler):
 
 
 class ClickCap(OrderedHandler):
-    """Per (user, ad, day): pass the first ``max + 1`` clicks, warn once on the next."""
+    """Per user: pass the first ``max + 1`` clicks on each ad and day, warn once on the next.
 
-    columns = ["user_id", "ad_id", "province", "city", "ts_s"]
+    The carry counts the user's clicks per ad for the days that are still open.
+    """
+
+    columns = ["ad_id", "province", "city", "ts_s"]
     order = ["ts_s", "province", "city"]
     output = StructType([
         StructField("kind", StringType()), StructField("user_id", LongType()),
@@ -209,28 +226,27 @@ class ClickCap(OrderedHandler):
         self.max = max_clicks
 
     def release(self, key, rows, carry, until):
-        seen = int(carry.get("n", 0))
-        if not len(rows):
-            return None, carry
-        day_number = int(rows["ts_s"][0]) // SECONDS_PER_DAY
-        day = EPOCH_DAY + dt.timedelta(days=day_number)
+        days = carry.get("days", {})
         out = []
-        for no, row in enumerate(rows.dicts(), start=seen + 1):
-            if no <= self.max + 1:
-                out.append({**row, "kind": "click", "day": day, "click_no": no, "msg": None})
-            elif no == self.max + 2:
-                out.append({**row, "kind": "warning", "day": day, "click_no": no,
-                            "msg": f"Click over {self.max} times today."})
-            else:
-                break
-        day_end = (day_number + 1) * SECONDS_PER_DAY
-        return out or None, {"n": seen + len(rows), "day_end": day_end}
+        for ad, province, city, t in rows.records:
+            number = t // SECONDS_PER_DAY
+            seen = days.setdefault(str(number), {})
+            no = seen.get(str(ad), 0) + 1
+            if no > self.max + 2:
+                continue
+            seen[str(ad)] = no
+            warn = no == self.max + 2
+            out.append({"kind": "warning" if warn else "click", "user_id": key[0], "ad_id": ad, "province": province,
+                        "city": city, "ts_s": t, "day": EPOCH_DAY + dt.timedelta(days=number), "click_no": no,
+                        "msg": f"Click over {self.max} times today." if warn else None})
+        days = {day: seen for day, seen in days.items() if (int(day) + 1) * SECONDS_PER_DAY > until}
+        return out or None, {"days": days} if days else {}
 
     def wake(self, carry):
-        return carry.get("day_end")
+        return (min(map(int, carry["days"])) + 1) * SECONDS_PER_DAY if carry else None
 
     def idle(self, carry, until):
-        return carry.get("day_end") is None or until >= carry["day_end"]
+        return not carry
 
 
 class ReceiptMatch(OrderedHandler):
@@ -243,7 +259,6 @@ class ReceiptMatch(OrderedHandler):
     """
 
     columns = ["tx_id", "side", "ts_s", "order_id", "pay_channel"]
-    whole = True
     order = ["ts_s", "side", "order_id", "pay_channel"]
     output = StructType([
         StructField("tx_id", StringType()), StructField("status", StringType()),

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from eventide.functions.time import utc_day
 from eventide.operators import ranking
 from eventide.operators.reconcile import reconcile
+from eventide.operators.windows import sliding_count
 from eventide.session import run_dir, use_utc
 from eventide.sources.access_log import drop_static_assets, parse_access_log
 from eventide.sources.sensors import parse_sensor_messages
@@ -142,29 +143,72 @@ def unique_visitors_stream(spark: SparkSession, folder: str, work: str | None =
     return unique_visitors_job(job, stream_table(spark, folder, "user_behavior"), finish=work is None)
 
 
-def _rank_batches(job: Job, key: str, count_col: str, n: int):
-    def rank(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.select(F.col("window.end").alias("window_end"), key, count_col)
-        top = ranking.top_n(counts, ["window_end"], [F.desc(count_col), F.asc(key)], n)
-        (top.select("window_end", F.col("rank").cast("int").alias("rank"), key, count_col)
-         .write.mode("overwrite").parquet(f"{job.path('out')}/batch_id={batch_id}"))
-    return rank
-
-
 def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0,
                   n: int = 3, finish: bool = True) -> DataFrame:
+    """Top items per hour sliding by five minutes.
+
+    Spark's state holds counts per item and five minutes only.  Closed counts are
+    stored, and each micro-batch ranks the hours that end with what it closed.
+    """
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     views = data_rows(src, ET, F.col("behavior") == "pv")
-    # Closed five-minute counts feed the hours, so that no row is copied into its twelve windows.
-    parts = views.groupBy(F.window(ET, "5 minutes").alias("part"), "item_id").agg(F.count(F.lit(1)).alias("n"))
-    counts = parts.groupBy(F.window(F.window_time("part"), "1 hour", "5 minutes"), "item_id").agg(
-        F.sum("n").alias("views"))
-    ranked = _rank_batches(job, "item_id", "views", n)
-    job.run([job.batch_sink(counts, "out", ranked)], [ctl], finish)
+    parts = views.groupBy(F.window(ET, "5 minutes").alias("part"), "item_id").agg(F.count(F.lit(1)).alias("n")).select(
+        F.unix_seconds("part.end").alias("part_end"), "item_id", "n")
+    ranker = HourRanker(job, n)
+    job.run([job.batch_sink(parts, "out", ranker.publish)], [ctl], finish)
+    if finish and job.every is None:
+        ranker.finish()
     return _read_out(job, ["window_end", "rank", "item_id", "views"],
                      "window_end timestamp, rank int, item_id bigint, views bigint")
 
 
+class HourRanker:
+    """Ranks items per hour from closed five-minute counts (``part_end, item_id, n``), each hour once.
+
+    The counts of a micro-batch are kept until no later hour needs them.
+    """
+
+    SIZE, SLIDE = 3600, 300
+
+    def __init__(self, job: Job, n: int):
+        self.job, self.n, self.path = job, n, job.path("parts")
+        self.kept: dict[int, int] = {}
+
+    def _parts(self) -> DataFrame:
+        return self.job.spark.read.schema("part_end bigint, item_id bigint, n bigint, batch_id bigint").parquet(self.path)
+
+    def publish(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        parts, of_batch = self._parts().where(F.col("batch_id") <= batch_id), F.col("batch_id") == batch_id
+        before, last = parts.agg(F.max(F.when(~of_batch, F.col("part_end"))), F.max(F.when(of_batch, F.col("part_end")))).first()
+        if last is None:
+            return
+        self._rank(parts, before, last, batch_id)
+        self.kept[batch_id] = last
+        for old in [i for i, end in self.kept.items() if end <= last - self.SIZE]:
+            path = self.job.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={old}")
+            path.getFileSystem(self.job.spark._jsc.hadoopConfiguration()).delete(path, True)
+            del self.kept[old]
+
+    def finish(self) -> None:
+        """Rank the hours that were still open when the input ended."""
+        last, batch_id = self._parts().agg(F.max("part_end"), F.max("batch_id")).first()
+        if last is not None:
+            self._rank(self._parts(), last, last + self.SIZE, batch_id + 1)
+
+    def _rank(self, parts: DataFrame, before: int | None, last: int, batch_id: int) -> None:
+        """Publish the hours that end after ``before`` and up to ``last``."""
+        if before is not None:
+            parts = parts.where(F.col("part_end") > before + self.SLIDE - self.SIZE)
+        counts = sliding_count(parts.withColumn("t", F.col("part_end") - self.SLIDE), "t", ["item_id"], self.SIZE,
+                               self.SLIDE, count_col="views", weight="n")
+        ends = F.col("window_end")
+        counts = counts.where((ends <= last) if before is None else (ends > before) & (ends <= last))
+        top = ranking.top_counts(counts, "window_end", "views", "item_id", self.n)
+        (top.select(F.timestamp_seconds("window_end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "item_id", "views")
+         .write.mode("overwrite").parquet(f"{self.job.path('out')}/batch_id={batch_id}"))
+
+
 def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None,
                      every: str | None = None) -> DataFrame:
     """Top 3 items per one-hour window sliding by five minutes, each window published once closed."""
@@ -265,16 +309,18 @@ def buyer_frequency_stream(spark: SparkSession, folder: str, work: str | None =
     return buyer_frequency_job(job, stream_table(spark, folder, "user_behavior"))
 
 
-SHOPPING_PATH = {"view_ts": lambda r: r["behavior"] == "pv", "cart_ts": lambda r: r["behavior"] == "cart",
-                 "buy_ts": lambda r: r["behavior"] == "buy"}
+def shopping_steps() -> dict[str, Column]:
+    """A view, then the cart, then a purchase."""
+    return {name: F.col("behavior") == kind for name, kind in (("view_ts", "pv"), ("cart_ts", "cart"), ("buy_ts", "buy"))}
 
 
-def shopping_path_job(job: Job, behavior: DataFrame, steps: dict = SHOPPING_PATH, limit: int = 86_400,
+def shopping_path_job(job: Job, behavior: DataFrame, steps: dict[str, Column] | None = None, limit: int = 86_400,
                       delay_s: int = 0, finish: bool = True) -> DataFrame:
     """user_id, item_id, the time of each of ``steps``, and status of every path; a folder for each status."""
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
-    rows = data_rows(src, ET, F.col("ts_s").isNotNull() & F.col("behavior").isNotNull())
-    handler = handlers.FollowedBy([rows.schema["user_id"]], steps, limit, ["behavior"], [rows.schema["item_id"]])
+    steps = steps or shopping_steps()
+    rows = handlers.FollowedBy.prepare(data_rows(src, ET, F.col("ts_s").isNotNull()), steps)
+    handler = handlers.FollowedBy([rows.schema["user_id"]], steps, limit, [rows.schema["item_id"]])
     paths = ordered_process(rows, ["user_id"], handler)
     job.run([lambda: job.file_sink(paths, "out")().partitionBy("status")], [ctl], finish)
     return job.spark.read.schema(handler.output).parquet(job.path("out"))
@@ -345,8 +391,7 @@ WARNING_COLUMNS = ["user_id", "ad_id", "day", "first_dropped_ts", "msg"]
 
 def _capped(job: Job, clicks: DataFrame, delay_s: int, max_clicks: int):
     src, ctl = _watermarked(job, clicks, "ts_s", 1, f"{delay_s} seconds")
-    rows = data_rows(src, ET).withColumn("day", utc_day(F.col("ts_s")))
-    decided = ordered_process(rows, ["user_id", "ad_id", "day"], handlers.ClickCap(max_clicks))
+    decided = ordered_process(data_rows(src, ET), ["user_id"], handlers.ClickCap(max_clicks))
 
     # The file sink logs which files hold committed rows; whoever reads the folder sees each click once.
     return lambda: job.file_sink(decided, "capped")().partitionBy("kind"), ctl
@@ -461,10 +506,10 @@ def login_takeover_stream(spark: SparkSession, folder: str, work: str | None = N
 def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
                    limit: int = 900, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
-    rows = data_rows(src, ET, F.col("event_type").isin("create", "pay"))
-    steps = {"create_ts": lambda r: r["event_type"] == "create", "pay_ts": lambda r: r["event_type"] == "pay"}
+    steps = {"create_ts": F.col("event_type") == "create", "pay_ts": F.col("event_type") == "pay"}
+    rows = handlers.FollowedBy.prepare(data_rows(src, ET), steps)
     decided = ordered_process(rows, ["order_id"], handlers.FollowedBy(
-        [rows.schema["order_id"]], steps, limit, ["event_type"], statuses=tuple(PAY_STATUSES)))
+        [rows.schema["order_id"]], steps, limit, statuses=tuple(PAY_STATUSES)))
     route = split_batch_writer(job.path("out"), "status", PAY_STATUSES)
     job.run([job.batch_sink(decided, "out", route)], [ctl], finish)
     out = read_split(job.spark, job.path("out"), "status", PAY_STATUSES,
