@@ -118,9 +118,14 @@ class FollowedBy(OrderedHandler):
 
     @staticmethod
     def prepare(rows: DataFrame, steps: dict[str, Column]) -> DataFrame:
-        """Rows that satisfy any step, with ``steps``: a bit for each step that the row satisfies."""
+        """Add ``steps``: a bit for each step that the row satisfies."""
         bits = [F.when(condition, F.lit(1 << i)).otherwise(F.lit(0)) for i, condition in enumerate(steps.values())]
-        return rows.withColumn("steps", reduce(Column.bitwiseOR, bits)).where(F.col("steps") > 0)
+        return rows.withColumn("steps", reduce(Column.bitwiseOR, bits))
+
+    @staticmethod
+    def any_step(steps: dict[str, Column]) -> Column:
+        """Whether a row satisfies any step; a condition for ``data_rows``, so that it stays above the watermark."""
+        return reduce(Column.__or__, [F.coalesce(condition, F.lit(False)) for condition in steps.values()])
 
     def _row(self, key, same, times):
         missing = len(self.names) - len(times)

@@ -319,7 +319,8 @@ def shopping_path_job(job: Job, behavior: DataFrame, steps: dict[str, Column] |
     """user_id, item_id, the time of each of ``steps``, and status of every path; a folder for each status."""
     src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     steps = steps or shopping_steps()
-    rows = handlers.FollowedBy.prepare(data_rows(src, ET, F.col("ts_s").isNotNull()), steps)
+    rows = handlers.FollowedBy.prepare(
+        data_rows(src, ET, F.col("ts_s").isNotNull() & handlers.FollowedBy.any_step(steps)), steps)
     handler = handlers.FollowedBy([rows.schema["user_id"]], steps, limit, [rows.schema["item_id"]])
     paths = ordered_process(rows, ["user_id"], handler)
     job.run([lambda: job.file_sink(paths, "out")().partitionBy("status")], [ctl], finish)
@@ -507,7 +508,7 @@ def pay_status_job(job: Job, events: DataFrame, delay_s: int = 0,
                    limit: int = 900, finish: bool = True) -> DataFrame:
     src, ctl = _watermarked(job, events, "ts_s", 1, f"{delay_s} seconds")
     steps = {"create_ts": F.col("event_type") == "create", "pay_ts": F.col("event_type") == "pay"}
-    rows = handlers.FollowedBy.prepare(data_rows(src, ET), steps)
+    rows = handlers.FollowedBy.prepare(data_rows(src, ET, handlers.FollowedBy.any_step(steps)), steps)
     decided = ordered_process(rows, ["order_id"], handlers.FollowedBy(
         [rows.schema["order_id"]], steps, limit, statuses=tuple(PAY_STATUSES)))
     route = split_batch_writer(job.path("out"), "status", PAY_STATUSES)

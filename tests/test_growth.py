@@ -106,3 +106,11 @@ def test_user_aggregates_are_shuffled_before_they_are_copied(spark):
     expected = views.select("k", "ts_s", ends.alias("e")).groupBy("k", "e").agg(F.count("*"), F.min("ts_s"), F.max("ts_s"))
     assert got == sorted(map(tuple, expected.collect()))
     assert "Generate" not in stats._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_paths_still_open_when_the_log_ends_time_out(spark):
+    folder = tempfile.mkdtemp(prefix="open-")
+    rows = [(1, 5, 1, "pv", 1000), (2, 5, 1, "pv", 3000)]
+    spark.createDataFrame(rows, TABLES["user_behavior"]).write.parquet(f"{folder}/user_behavior.parquet")
+    out = jobs.shopping_path_job(jobs.Job(spark, "open"), stream_table(spark, folder, "user_behavior"))
+    assert sorted((r.user_id, r.view_ts, r.status) for r in out.collect()) == [(1, 1000, "timeout"), (2, 3000, "timeout")]
