@@ -32,7 +32,7 @@ def top_items(views: DataFrame, n: int | None = TOP_ITEMS, size: int = HOUR,
               slide: int = ITEM_SLIDE) -> DataFrame:
     """window_end, rank, item_id, views: the n most viewed items per window, ties by item_id."""
     counts = item_view_counts(views, size, slide)
-    top = ranking.top_n(counts, ["window_end"], [F.desc("views"), F.asc("item_id")], n)
+    top = ranking.top_counts(counts, "window_end", "views", "item_id", n)
     return top.select(seconds_to_ts("window_end").alias("window_end"),
                       F.col("rank").cast("int").alias("rank"), "item_id", "views")
 
