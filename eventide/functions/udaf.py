@@ -22,7 +22,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from eventide.functions.udf import ship_by_value
 from eventide.operators.windows import pane_of
@@ -116,14 +116,31 @@ def aggregate_windows(df: DataFrame, keys: Sequence[str], t: str, size: int, sli
     """``keys``, ``window_end`` and the aggregate's output per hopping window of integer time ``t``.
 
     Rows are added once, into accumulators per key and pane (a ``slide``-long
-    bucket); only accumulators are copied into the ``size / slide`` windows that
-    contain their pane, then merged per key and window.  Python thus sees each
-    row once, not once per window.
+    bucket), and only these are shuffled.  A key's panes then come in order and are
+    copied into the ``size / slide`` windows that contain them; a window is given
+    out as soon as no later pane can belong to it.
     """
     ship_by_value()
     keys = list(keys)
     paned = df.where(F.col(t).isNotNull()).withColumn("_pane", pane_of(F.col(t), slide))
-    ends = F.sequence(F.col("_pane") + F.lit(slide), F.col("_pane") + F.lit(size), F.lit(slide))
-    windowed = _partials(paned, [*keys, "_pane"], agg).select(
-        *keys, F.explode(ends).alias("window_end"), *agg.accumulator.fieldNames())
-    return _merged(windowed, [*keys, "window_end"], agg)
+    partials = _partials(paned, [*keys, "_pane"], agg)
+    by, columns = [*keys, "window_end"], [*keys, "window_end", *agg.output.fieldNames()]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for batch in batches:
+            if batch.empty:
+                continue
+            copies = [batch.drop(columns="_pane").assign(window_end=batch["_pane"] + end)
+                      for end in range(slide, size + slide, slide)]
+            merged = agg.merge(pd.concat(copies if held is None else [held, *copies]), by)
+            last = batch.iloc[-1:]
+            going_on = _of_key(merged, last[keys].iloc[0]) & (merged["window_end"] > last["_pane"].iloc[0])
+            if not going_on.all():
+                yield agg.result(merged[~going_on], by)[columns]
+            held = merged[going_on]
+        if held is not None and len(held):
+            yield agg.result(held, by)[columns]
+
+    fields = [partials.schema[k] for k in keys] + [StructField("window_end", LongType()), *agg.output.fields]
+    return partials.repartition(*keys).sortWithinPartitions(*keys, "_pane").mapInPandas(run, StructType(fields))
