@@ -12,7 +12,7 @@ from eventide.plans.behavior import ViewStats
 from eventide.schemas import TABLES
 from eventide.sources.tables import stream_table
 from eventide.streaming import handlers, jobs
-from eventide.streaming.keyed import OrderedProcessor, Rows
+from eventide.streaming.keyed import OrderedProcessor
 
 
 class Calls:
