@@ -21,13 +21,14 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from eventide.functions.time import utc_day
 from eventide.operators import ranking
 from eventide.operators.reconcile import reconcile
-from eventide.operators.windows import sliding_count
+from eventide.operators.windows import pane_of, sliding_count
 from eventide.session import run_dir, use_utc
 from eventide.sources.access_log import drop_static_assets, parse_access_log
 from eventide.sources.sensors import parse_sensor_messages
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import text_values
 from eventide.streaming import handlers
+from eventide.streaming.event_log import EventLog
 from eventide.streaming.keyed_table import ChangeStream, KeyedTable
 from eventide.streaming.runner import (
     FAR_FUTURE_S, batch_writer, bounded, data_rows, drain, read_batches, read_split, split_batch_writer,
@@ -147,66 +148,30 @@ def hot_items_job(job: Job, behavior: DataFrame, delay_s: int = 0,
                   n: int = 3, finish: bool = True) -> DataFrame:
     """Top items per hour sliding by five minutes.
 
-    Spark's state holds counts per item and five minutes only.  Closed counts are
-    stored, and each micro-batch ranks the hours that end with what it closed.
-    """
-    src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
-    views = data_rows(src, ET, F.col("behavior") == "pv")
-    parts = views.groupBy(F.window(ET, "5 minutes").alias("part"), "item_id").agg(F.count(F.lit(1)).alias("n")).select(
-        F.unix_seconds("part.end").alias("part_end"), "item_id", "n")
-    ranker = HourRanker(job, n)
-    job.run([job.batch_sink(parts, "out", ranker.publish)], [ctl], finish)
-    if finish and job.every is None:
-        ranker.finish()
-    return _read_out(job, ["window_end", "rank", "item_id", "views"],
-                     "window_end timestamp, rank int, item_id bigint, views bigint")
-
-
-class HourRanker:
-    """Ranks items per hour from closed five-minute counts (``part_end, item_id, n``), each hour once.
-
-    The counts of a micro-batch are kept until no later hour needs them.
+    Each micro-batch stores its views as counts per item and five minutes, and
+    ranks the hours that it closes.
     """
+    size, slide = 3600, 300
+    src, ctl = bounded(job.spark, behavior.select("item_id", "behavior", "ts_s"), job.path("control"), "ts_s")
+    # A count has the time of its first second, so it may be that much older than its last view.
+    log = EventLog(job.spark, job.path("parts"), "ts_s", delay_s, size + slide)
 
-    SIZE, SLIDE = 3600, 300
+    def count(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("behavior") == "pv").groupBy("item_id", pane_of(F.col("ts_s"), slide).alias("ts_s")).agg(
+            F.count(F.lit(1)).alias("n"))
 
-    def __init__(self, job: Job, n: int):
-        self.job, self.n, self.path = job, n, job.path("parts")
-        self.kept: dict[int, int] = {}
-
-    def _parts(self) -> DataFrame:
-        return self.job.spark.read.schema("part_end bigint, item_id bigint, n bigint, batch_id bigint").parquet(self.path)
-
-    def publish(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        parts, of_batch = self._parts().where(F.col("batch_id") <= batch_id), F.col("batch_id") == batch_id
-        before, last = parts.agg(F.max(F.when(~of_batch, F.col("part_end"))), F.max(F.when(of_batch, F.col("part_end")))).first()
-        if last is None:
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        span = log.add(batch, batch_id, count)
+        if span is None:
             return
-        self._rank(parts, before, last, batch_id)
-        self.kept[batch_id] = last
-        for old in [i for i, end in self.kept.items() if end <= last - self.SIZE]:
-            path = self.job.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/batch_id={old}")
-            path.getFileSystem(self.job.spark._jsc.hadoopConfiguration()).delete(path, True)
-            del self.kept[old]
-
-    def finish(self) -> None:
-        """Rank the hours that were still open when the input ended."""
-        last, batch_id = self._parts().agg(F.max("part_end"), F.max("batch_id")).first()
-        if last is not None:
-            self._rank(self._parts(), last, last + self.SIZE, batch_id + 1)
-
-    def _rank(self, parts: DataFrame, before: int | None, last: int, batch_id: int) -> None:
-        """Publish the hours that end after ``before`` and up to ``last``."""
-        if before is not None:
-            parts = parts.where(F.col("part_end") > before + self.SLIDE - self.SIZE)
-        counts = sliding_count(parts.withColumn("t", F.col("part_end") - self.SLIDE), "t", ["item_id"], self.SIZE,
-                               self.SLIDE, count_col="views", weight="n")
-        ends = F.col("window_end")
-        counts = counts.where((ends <= last) if before is None else (ends > before) & (ends <= last))
-        top = ranking.top_counts(counts, "window_end", "views", "item_id", self.n)
+        counts = sliding_count(span.rows, "ts_s", ["item_id"], size, slide, count_col="views", weight="n")
+        top = ranking.top_counts(counts.where(span.closes(F.col("window_end"))), "window_end", "views", "item_id", n)
         (top.select(F.timestamp_seconds("window_end").alias("window_end"), F.col("rank").cast("int").alias("rank"), "item_id", "views")
-         .write.mode("overwrite").parquet(f"{self.job.path('out')}/batch_id={batch_id}"))
+         .write.mode("overwrite").parquet(f"{job.path('out')}/batch_id={batch_id}"))
+
+    job.run([job.batch_sink(src, "out", publish)], [ctl], finish)
+    return _read_out(job, ["window_end", "rank", "item_id", "views"],
+                     "window_end timestamp, rank int, item_id bigint, views bigint")
 
 
 def hot_items_stream(spark: SparkSession, folder: str, work: str | None = None,

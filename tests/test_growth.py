@@ -70,7 +70,7 @@ def test_decided_paths_and_receipts_leave_no_state(spark):
 
 
 def test_hot_items_state_holds_each_count_once(spark):
-    """The one stateful step keeps a row per item and five minutes, not one for each of twelve hours."""
+    """No step keeps its counts in the state store, and the stored ones are per item and five minutes."""
     folder = tempfile.mkdtemp(prefix="views-")
     rows = [(1, item, 1, "pv", 1_709_510_400 + 300 * i) for item in range(20) for i in range(5)]
     spark.createDataFrame(rows, TABLES["user_behavior"]).write.parquet(f"{folder}/user_behavior.parquet")
@@ -82,7 +82,7 @@ def test_hot_items_state_holds_each_count_once(spark):
             return super().batch_sink(df, name, fn, mode)
 
     out = jobs.hot_items_job(Watched(spark, "views"), stream_table(spark, folder, "user_behavior"))
-    assert most == [1]
+    assert most == [0]
     assert out.count() == 3 * 16 and out.agg(F.max("views")).first()[0] == 5
 
 
