@@ -20,6 +20,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from eventide.functions.time import utc_day
 from eventide.operators import ranking
+from eventide.operators.ads import number_clicks
 from eventide.operators.reconcile import reconcile
 from eventide.operators.windows import pane_of, sliding_count
 from eventide.session import run_dir, use_utc
@@ -28,7 +29,7 @@ from eventide.sources.sensors import parse_sensor_messages
 from eventide.sources.tables import stream_table
 from eventide.sources.topics import text_values
 from eventide.streaming import handlers
-from eventide.streaming.event_log import EventLog
+from eventide.streaming.event_log import EventLog, Span
 from eventide.streaming.keyed_table import ChangeStream, KeyedTable
 from eventide.streaming.runner import (
     FAR_FUTURE_S, batch_writer, bounded, data_rows, drain, read_batches, read_split, split_batch_writer,
@@ -355,16 +356,40 @@ CLICK_COLUMNS = ["user_id", "ad_id", "province", "city", "ts_s", "day", "click_n
 WARNING_COLUMNS = ["user_id", "ad_id", "day", "first_dropped_ts", "msg"]
 
 
-def _capped(job: Job, clicks: DataFrame, delay_s: int, max_clicks: int):
-    src, ctl = _watermarked(job, clicks, "ts_s", 1, f"{delay_s} seconds")
-    decided = ordered_process(data_rows(src, ET), ["user_id"], handlers.ClickCap(max_clicks))
+def _capped(job: Job, clicks: DataFrame, delay_s: int, max_clicks: int, follow=None):
+    """A sink that stores passed clicks and warnings apart, and hands each closed span to ``follow``.
 
-    # The file sink logs which files hold committed rows; whoever reads the folder sees each click once.
-    return lambda: job.file_sink(decided, "capped")().partitionBy("kind"), ctl
+    A span's clicks are numbered together with the earlier ones of their day.
+    """
+    src, ctl = bounded(job.spark, clicks, job.path("control"), "ts_s")
+    log = EventLog(job.spark, job.path("clicks"), "ts_s", delay_s, handlers.SECONDS_PER_DAY)
+    t, no = F.col("ts_s"), F.col("click_no")
+
+    def cap(batch: DataFrame, batch_id: int) -> None:
+        span = log.add(batch, batch_id, lambda rows: rows)
+        if span is None:
+            return
+        closed = span.rows.where(t < span.until)
+        if span.before is not None:
+            new = closed.where(t >= span.before).select("user_id", "ad_id").distinct()
+            closed = closed.join(new, ["user_id", "ad_id"], "left_semi")
+        numbered = number_clicks(closed, max_clicks + 2)
+        if span.before is not None:
+            numbered = numbered.where(t >= span.before)
+        warned = no == max_clicks + 2
+        decided = numbered.select(F.when(warned, "warning").otherwise("click").alias("kind"), *CLICK_COLUMNS,
+                                  F.when(warned, f"Click over {max_clicks} times today.").alias("msg"))
+        decided.write.mode("overwrite").partitionBy("kind").parquet(f"{job.path('capped')}/batch_id={batch_id}")
+        if follow:
+            follow(span, batch_id)
+
+    return job.batch_sink(src, "capped", cap), ctl
 
 
 def _capped_rows(job: Job, kind: str) -> DataFrame:
-    return job.spark.read.schema(handlers.ClickCap.output).parquet(job.path("capped")).where(F.col("kind") == kind)
+    schema = handlers.ClickCap.output
+    job.spark.createDataFrame([], schema).write.mode("append").partitionBy("kind").parquet(f"{job.path('capped')}/batch_id=-1")
+    return job.spark.read.schema(schema).parquet(job.path("capped")).where(F.col("kind") == kind)
 
 
 def ad_click_warnings(job: Job) -> DataFrame:
@@ -388,18 +413,21 @@ def ad_click_cap_stream(spark: SparkSession, folder: str, work: str | None = Non
 
 def ad_geo_job(job: Job, clicks: DataFrame, delay_s: int = 0,
                max_clicks: int = 100, finish: bool = True) -> DataFrame:
-    """Two chained streams: the cap writes passed clicks to a table in the work
-    folder; a second stream follows that table's log and counts per province."""
-    sink, ctl = _capped(job, clicks, delay_s, max_clicks)
-    job.run([sink], [ctl], finish, wait=False)
-    passed = job.spark.readStream.schema(handlers.ClickCap.output).parquet(job.path("capped")).where(F.col("kind") == "click")
-    src, ctl2 = _watermarked(job, passed.select("province", "ts_s"), "ts_s", 1, f"{delay_s} seconds",
-                             control="control_counts")
-    counts = sliding_counts(data_rows(src, ET), ET, ["province"], 3600, 5)
-    text = counts.select(F.date_format(F.timestamp_seconds("window_end"), "yyyy/MM/dd-HH:mm:ss")
-                         .alias("window_end"), "province", F.col("cnt").alias("clicks"))
-    job.run([job.file_sink(text, "out")], [ctl2], finish)
-    return job.spark.read.parquet(job.path("out"))
+    """Caps clicks and counts those passed per province in the windows that each micro-batch closes."""
+    size, slide = 3600, 5
+
+    def count(span: Span, batch_id: int) -> None:
+        passed = _capped_rows(job, "click").where(F.col("ts_s") < span.until)
+        if span.before is not None:
+            passed = passed.where(F.col("ts_s") >= span.before - size - slide)
+        counts = sliding_count(passed, "ts_s", ["province"], size, slide, count_col="clicks")
+        (counts.where(span.closes(F.col("window_end")))
+         .select(F.date_format(F.timestamp_seconds("window_end"), "yyyy/MM/dd-HH:mm:ss").alias("window_end"), "province", "clicks")
+         .write.mode("overwrite").parquet(f"{job.path('out')}/batch_id={batch_id}"))
+
+    sink, ctl = _capped(job, clicks, delay_s, max_clicks, count)
+    job.run([sink], [ctl], finish)
+    return _read_out(job, ["window_end", "province", "clicks"], "window_end string, province string, clicks bigint")
 
 
 def ad_geo_statistics_stream(spark: SparkSession, folder: str, work: str | None = None,

@@ -4,6 +4,7 @@ restart from the checkpoint loses and repeats nothing."""
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,3 +177,16 @@ def test_burst_sorts_disordered_input(spark):
     out = _run_in_batches(spark, "logins", files, lambda src: jobs.login_burst_job(
         jobs.Job(spark, "login_fail_burst_stream"), src, delay_s=3))
     assert_same(out.toPandas(), duck(folder).sql(logins.LOGIN_FAIL_BURST_SQL).df())
+
+
+def _stateless(job):
+    """No micro-batch left rows in Spark's state store."""
+    return not list(Path(job.work).glob("checkpoints/*/state"))
+
+
+def test_geo_counts_restart_without_the_state_store(spark):
+    runs = []
+    out = _restart(spark, "ad_clicks", "ts_s", lambda w: runs.append(jobs.Job(spark, "ad_geo", w)) or runs[-1],
+                   lambda job, src, fin: jobs.ad_geo_job(job, src, finish=fin))
+    assert_same(out.toPandas(), duck(f"{data_root()}/sf0.001").sql(ads.AD_GEO_STATISTICS_SQL).df())
+    assert _stateless(runs[-1])
