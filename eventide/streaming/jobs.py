@@ -21,6 +21,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 from eventide.functions.time import utc_day
 from eventide.operators import ranking
 from eventide.operators.ads import number_clicks
+from eventide.operators.paths import follow_paths
 from eventide.operators.reconcile import reconcile
 from eventide.operators.windows import pane_of, sliding_count
 from eventide.session import run_dir, use_utc
@@ -283,14 +284,34 @@ def shopping_steps() -> dict[str, Column]:
 def shopping_path_job(job: Job, behavior: DataFrame, steps: dict[str, Column] | None = None, limit: int = 86_400,
                       delay_s: int = 0, finish: bool = True) -> DataFrame:
     """user_id, item_id, the time of each of ``steps``, and status of every path; a folder for each status."""
-    src, ctl = _watermarked(job, behavior, "ts_s", 1, f"{delay_s} seconds")
     steps = steps or shopping_steps()
-    rows = handlers.FollowedBy.prepare(
-        data_rows(src, ET, F.col("ts_s").isNotNull() & handlers.FollowedBy.any_step(steps)), steps)
-    handler = handlers.FollowedBy([rows.schema["user_id"]], steps, limit, [rows.schema["item_id"]])
-    paths = ordered_process(rows, ["user_id"], handler)
-    job.run([lambda: job.file_sink(paths, "out")().partitionBy("status")], [ctl], finish)
-    return job.spark.read.schema(handler.output).parquet(job.path("out"))
+    keys, t = ["user_id", "item_id"], F.col("ts_s")
+    src, ctl = bounded(job.spark, behavior, job.path("control"), "ts_s")
+    log = EventLog(job.spark, job.path("actions"), "ts_s", delay_s, limit)
+    output = StructType([*(behavior.schema[k] for k in keys), *(StructField(n, LongType()) for n in steps),
+                         StructField("status", StringType())])
+    flagged = lambda rows: handlers.FollowedBy.prepare(rows.where(handlers.FollowedBy.any_step(steps)), steps).select(*keys, "ts_s", "steps")
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        span = log.add(batch, batch_id, flagged)
+        if span is None:
+            return
+        closed, first, last = span.rows.where(t < span.until), *(F.col(list(steps)[i]) for i in (0, -1))
+        ended = span.closes(first + limit)
+        if span.before is not None:
+            # Only users' items with new rows or a path that is due can give a result.
+            due = closed.where((t >= span.before) | span.closes(t + limit)).select(*keys).distinct()
+            closed = closed.join(due, keys, "left_semi")
+            decided = F.when(last.isNotNull(), last >= span.before).otherwise(ended)
+        else:
+            decided = last.isNotNull() | ended
+        paths = follow_paths(closed, keys, list(steps), limit).where(decided)
+        (paths.withColumn("status", F.when(last.isNotNull(), "complete").otherwise("timeout"))
+         .write.mode("overwrite").partitionBy("status").parquet(f"{job.path('out')}/batch_id={batch_id}"))
+
+    job.run([job.batch_sink(src, "out", publish)], [ctl], finish)
+    job.spark.createDataFrame([], output).write.mode("append").partitionBy("status").parquet(f"{job.path('out')}/batch_id=-1")
+    return job.spark.read.schema(output).parquet(job.path("out")).select(*output.fieldNames())
 
 
 def shopping_path_stream(spark: SparkSession, folder: str, work: str | None = None,

@@ -190,3 +190,11 @@ def test_geo_counts_restart_without_the_state_store(spark):
                    lambda job, src, fin: jobs.ad_geo_job(job, src, finish=fin))
     assert_same(out.toPandas(), duck(f"{data_root()}/sf0.001").sql(ads.AD_GEO_STATISTICS_SQL).df())
     assert _stateless(runs[-1])
+
+
+def test_shopping_paths_restart_without_the_state_store(spark):
+    runs = []
+    out = _restart(spark, "user_behavior", "ts_s", lambda w: runs.append(jobs.Job(spark, "paths", w)) or runs[-1],
+                   lambda job, src, fin: jobs.shopping_path_job(job, src, finish=fin))
+    assert_same(out.toPandas(), duck(f"{data_root()}/sf0.001").sql(behavior.SHOPPING_PATH_SQL).df())
+    assert _stateless(runs[-1])
