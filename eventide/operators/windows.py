@@ -28,6 +28,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.operators.spread import spread
+
 BLOCK_WINDOWS = 4
 
 
@@ -47,11 +49,12 @@ def tumbling_count(df: DataFrame, t: str, keys: Sequence[str], size: int,
 
 
 def pane_counts(df: DataFrame, t: str, keys: Sequence[str], slide: int,
-                weight: str | None = None) -> DataFrame:
+                weight: str | None = None, rows: int = 0) -> DataFrame:
     """Rows (or summed ``weight``) per key and pane: ``*keys, pane, c``."""
     measure = F.sum(weight) if weight else F.count(F.lit(1))
-    return (df.where(F.col(t).isNotNull())
-            .groupBy(*keys, pane_of(F.col(t), slide).alias("pane"))
+    timed = df.where(F.col(t).isNotNull()).withColumn("pane", pane_of(F.col(t), slide))
+    return (spread(timed.select(*keys, "pane", *([weight] if weight else [])), rows, *keys, "pane")
+            .groupBy(*keys, "pane")
             .agg(measure.cast("bigint").alias("c")))
 
 
@@ -68,7 +71,7 @@ def _block_length(size: int, slide: int, block: int | None) -> int:
 
 
 def _running_panes(panes: DataFrame, keys: Sequence[str], size: int, slide: int,
-                   block: int | None) -> DataFrame:
+                   block: int | None, rows: int = 0) -> DataFrame:
     B = _block_length(size, slide, block)
     first_end = F.col("pane") + F.lit(slide)
     last_end = F.col("pane") + F.lit(size)
@@ -84,7 +87,7 @@ def _running_panes(panes: DataFrame, keys: Sequence[str], size: int, slide: int,
         ),
         lambda x: x["e"] < hi,
     )
-    deltas = per_block.select(*keys, "b", F.inline(changes))
+    deltas = spread(per_block.select(*keys, "b", F.inline(changes)), rows, *keys, "b")
     # A range frame sums all changes up to and including an end; of the rows
     # sharing an end only the last (whose successor has a later end) is kept,
     # so no separate aggregation (and shuffle) of the changes is needed.
@@ -101,7 +104,7 @@ def _running_panes(panes: DataFrame, keys: Sequence[str], size: int, slide: int,
 
 def sliding_count(df: DataFrame, t: str, keys: Sequence[str], size: int, slide: int,
                   count_col: str = "cnt", method: str = "running",
-                  block: int | None = None, weight: str | None = None) -> DataFrame:
+                  block: int | None = None, weight: str | None = None, rows: int = 0) -> DataFrame:
     """Rows per key and hopping window over integer time column ``t``.
 
     Returns ``*keys, window_start, window_end, <count_col>`` with integer
@@ -110,16 +113,17 @@ def sliding_count(df: DataFrame, t: str, keys: Sequence[str], size: int, slide:
     ``method`` is 'running' (sums over changes) or 'explode' (a copy for each
     window), with equal results.  ``block`` is the time span of a
     running-sum partition (default four window lengths).  ``weight`` sums a
-    column instead of counting rows.
+    column instead of counting rows.  ``rows``, if known, is how many rows
+    ``df`` has; large inputs are then dealt to more tasks.
     """
     if size <= 0 or slide <= 0 or size % slide:
         raise ValueError("size must be a positive multiple of slide")
     keys = list(keys)
-    panes = pane_counts(df, t, keys, slide, weight)
+    panes = pane_counts(df, t, keys, slide, weight, rows)
     if method == "explode":
         counted = _explode_panes(panes, keys, size, slide)
     elif method == "running":
-        counted = _running_panes(panes, keys, size, slide, block)
+        counted = _running_panes(panes, keys, size, slide, block, rows)
     else:
         raise ValueError(f"unknown method {method!r}")
     return counted.select(

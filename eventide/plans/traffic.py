@@ -25,7 +25,7 @@ REPORT_TIME = "yyyy-MM-dd HH:mm:ss"
 
 def item_view_counts(views: DataFrame, size: int = HOUR, slide: int = ITEM_SLIDE) -> DataFrame:
     """window_end (epoch s), item_id, views per hopping window."""
-    return windows.sliding_count(views, "ts_s", ["item_id"], size, slide, count_col="views")
+    return windows.sliding_count(views, "ts_s", ["item_id"], size, slide, count_col="views", rows=views.count())
 
 
 def top_items(views: DataFrame, n: int | None = TOP_ITEMS, size: int = HOUR,

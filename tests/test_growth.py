@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.udaf import aggregate_windows
 from eventide.operators import ranking
+from eventide.operators.windows import sliding_count
 from eventide.plans.behavior import ViewStats
 from eventide.schemas import TABLES
 from eventide.sources.tables import stream_table
@@ -114,3 +115,11 @@ def test_paths_still_open_when_the_log_ends_time_out(spark):
     spark.createDataFrame(rows, TABLES["user_behavior"]).write.parquet(f"{folder}/user_behavior.parquet")
     out = jobs.shopping_path_job(jobs.Job(spark, "open"), stream_table(spark, folder, "user_behavior"))
     assert sorted((r.user_id, r.view_ts, r.status) for r in out.collect()) == [(1, 1000, "timeout"), (2, 3000, "timeout")]
+
+
+def test_large_inputs_are_dealt_to_more_tasks(spark):
+    """Windows give the same counts, in partitions that grow with the rows announced."""
+    views = spark.range(3_000).select((F.col("id") % 7).alias("k"), (F.col("id") * 37 % 20_000).alias("t"))
+    few, many = (sliding_count(views, "t", ["k"], 3600, 300, rows=n) for n in (3_000, 40_000_000))
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
+    assert many.rdd.getNumPartitions() == 40 > few.rdd.getNumPartitions()
