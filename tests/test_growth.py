@@ -7,11 +7,12 @@ import tempfile
 from pyspark.sql import functions as F
 
 from eventide.functions.udaf import aggregate_windows
-from eventide.operators import ranking
+from eventide.operators import ranking, spread
 from eventide.operators.windows import sliding_count
+from eventide.plans import customers
 from eventide.plans.behavior import ViewStats
 from eventide.schemas import TABLES
-from eventide.sources.tables import stream_table
+from eventide.sources.tables import read_table, stream_table
 from eventide.streaming import handlers, jobs
 from eventide.streaming.keyed import OrderedProcessor
 
@@ -123,3 +124,12 @@ def test_large_inputs_are_dealt_to_more_tasks(spark):
     few, many = (sliding_count(views, "t", ["k"], 3600, 300, rows=n) for n in (3_000, 40_000_000))
     assert sorted(map(tuple, few.collect())) == sorted(map(tuple, many.collect()))
     assert many.rdd.getNumPartitions() == 40 > few.rdd.getNumPartitions()
+
+
+def test_profiles_of_large_logs_are_dealt_to_more_tasks(spark, odd, monkeypatch):
+    logs = [read_table(spark, odd, t) for t in ("user_behavior", "marketing_events", "ad_clicks", "logins")]
+    few = customers.user_profiles(*logs)
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    many = customers.user_profiles(*logs)
+    assert sorted(map(str, few.collect())) == sorted(map(str, many.collect()))
+    assert many._jdf.queryExecution().optimizedPlan().toString().count("RepartitionByExpression") == 2
